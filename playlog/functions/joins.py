@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+
+    The bound is checked with a bounded ``limit().count()``, so a large input is
+    never scanned in full here; beyond the bound the join stays a shuffle join
+    that adaptive execution may still convert at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
