@@ -19,7 +19,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": NTZ_FORMAT,
     "lineSep": "\n",
 }
@@ -52,9 +51,21 @@ def export_csv(sessions: DataFrame, root: str) -> str:
     return write_version(ordered, root, fmt="csv", **CSV_OPTIONS)
 
 
+# Marks a quoted empty field while reading, so that it can come back as ''
+# while an unquoted empty field comes back as NULL.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Read a CSV export back with the session types."""
-    return read_current(spark, root, SESSION_SCHEMA, fmt="csv", multiLine="true", **CSV_OPTIONS)
+    df = read_current(
+        spark, root, SESSION_SCHEMA, fmt="csv", multiLine="true", emptyValue=_EMPTY_MARK, **CSV_OPTIONS
+    )
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name)
+        for f in SESSION_SCHEMA.fields
+    ])
 
 
 def export_parquet(sessions: DataFrame, root: str) -> str:
