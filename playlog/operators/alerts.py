@@ -17,6 +17,28 @@ from pyspark.sql import functions as F
 from playlog.functions.expressions import MICROS_PER_MINUTE, epoch_micros
 from playlog.schemas import ALERT_COLUMNS, ALERT_SCHEMA
 
+# Consecutive failures per device at every poll, stated with one window per
+# device; the tests compare failure_streaks with it.
+FAILURE_STREAKS_SQL = """
+WITH ordered AS (
+    SELECT device_name, ts, ok,
+           SUM(CASE WHEN ok THEN 0 ELSE 1 END) OVER (
+               PARTITION BY device_name ORDER BY ts, ok DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS failures_so_far
+    FROM poll_outcomes
+    WHERE kind = 'device'
+), marked AS (
+    SELECT *,
+           MAX(CASE WHEN ok THEN failures_so_far END) OVER (
+               PARTITION BY device_name ORDER BY ts, ok DESC
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS failures_at_last_success
+    FROM ordered
+)
+SELECT device_name, ts, ok,
+       CAST(failures_so_far - COALESCE(failures_at_last_success, 0) AS BIGINT) AS consecutive_failures
+FROM marked
+"""
+
 DEFAULT_THRESHOLD = 3
 DEFAULT_COOLDOWN_MINUTES = 60
 DEFAULT_BUCKET_MINUTES = 60

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlog.schemas import SNAPSHOT_SCHEMA
-from playlog.sources.snapshots import append_snapshots, conform, conform_columns, read_batch
+from playlog.sources.snapshots import append_snapshots, conform, conform_columns, read_batch, read_store
 from playlog.sources.storage import has_data_files
 
 
@@ -29,7 +29,7 @@ class SnapshotLog:
     def _stored(self) -> DataFrame | None:
         if not has_data_files(self.spark, self.store):
             return None
-        return self.spark.read.parquet(self.store)
+        return read_store(self.spark, self.store, self.schema)
 
     def read(self) -> DataFrame:
         """All rows of the log in the log's columns."""
@@ -60,4 +60,4 @@ class SnapshotLog:
         return append_snapshots(df, self.store, batch_id, self.schema)
 
     def read_batch(self, batch_id: str) -> DataFrame:
-        return conform(read_batch(self.spark, self.store, batch_id), self.schema)
+        return read_batch(self.spark, self.store, batch_id, self.schema)

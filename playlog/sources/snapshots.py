@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from playlog.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from playlog.sources.storage import has_data_files, path_exists
@@ -89,10 +89,22 @@ def _batch_value(batch_id: str) -> str:
     return f"b-{batch_id}"
 
 
-def read_batch(spark: SparkSession, path: str, batch_id: str) -> DataFrame:
-    """The rows one append wrote, in the 16 log columns."""
-    df = spark.read.parquet(path)
-    return conform(df.where(F.col("batch") == F.lit(_batch_value(batch_id))))
+def store_schema(schema: StructType = SNAPSHOT_SCHEMA) -> StructType:
+    """Schema of a log store: the log columns plus its ``day`` and ``batch`` partitions."""
+    return StructType(schema.fields + [StructField("day", DateType()), StructField("batch", StringType())])
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType = SNAPSHOT_SCHEMA) -> DataFrame:
+    """A log store read with its declared schema; a store without files reads as empty."""
+    if not has_data_files(spark, path):
+        return spark.createDataFrame([], store_schema(schema))
+    return spark.read.schema(store_schema(schema)).parquet(path)
+
+
+def read_batch(spark: SparkSession, path: str, batch_id: str, schema: StructType = SNAPSHOT_SCHEMA) -> DataFrame:
+    """The rows one append wrote, in the log columns."""
+    df = read_store(spark, path, schema)
+    return conform(df.where(F.col("batch") == F.lit(_batch_value(batch_id))), schema)
 
 
 __all__ = [

@@ -29,7 +29,7 @@ from playlog.schemas import (
     SNAPSHOT_SCHEMA,
 )
 from playlog.sources.sinks import read_sessions
-from playlog.sources.snapshots import append_snapshots, conform, read_batch
+from playlog.sources.snapshots import append_snapshots, conform, read_batch, read_store
 from playlog.sources.storage import has_data_files, path_exists, read_current, write_version
 from playlog.streaming import state as ST
 
@@ -229,7 +229,7 @@ def session_stream(
             return
         append_snapshots(batch, segment, f"{batch_id:012d}")
         new_rows = read_batch(spark, segment, f"{batch_id:012d}")
-        history = conform(spark.read.parquet(segment))
+        history = conform(read_store(spark, segment))
         stored = read_sessions(spark, tables)
         key = F.struct(*[F.col(c) for c in MEDIA_KEY]).alias("_mk")
         touched = S.filter_active(new_rows).select(key).distinct()

@@ -81,3 +81,14 @@ def test_streaks_and_alerts_match_brute_force(spark, request, folder):
     assert got_alerts == alerts
     saved = {r.device_name: (r.consecutive_failures, r.last_notified) for r in A.alert_state(outcomes).collect()}
     assert saved == {k: (s, last.to_pydatetime() if last is not None else None) for k, (s, last) in state.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_failure_streaks_match_reference_sql(spark, request, folder):
+    from tests.helpers import assert_same_rows, duck
+
+    data_dir = request.getfixturevalue(folder)
+    expected = duck(data_dir, ["poll_outcomes"]).execute(A.FAILURE_STREAKS_SQL).df()
+    got = A.failure_streaks(table(spark, data_dir, "poll_outcomes")).select(
+        "device_name", "ts", "ok", "consecutive_failures")
+    assert_same_rows(got, expected, got.columns)

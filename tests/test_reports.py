@@ -98,3 +98,14 @@ def test_sessions_in_range_keep_full_numbering(sessions, pdf):
     got = R.sessions_in_range(sessions, start, end).toPandas()
     expected = pdf[(pdf.session_start >= start) & (pdf.session_start < end)]
     assert len(got) == len(expected) and set(got.session_id) == set(expected.session_id)
+
+
+def test_watch_time_by_device_matches_reference_sql(sessions, pdf):
+    import duckdb
+
+    from tests.helpers import assert_same_rows
+
+    con = duckdb.connect()
+    con.register("sessions", pdf)
+    expected = con.execute(R.WATCH_TIME_BY_DEVICE_SQL).df()
+    assert_same_rows(R.watch_time_by_device(sessions), expected, ["device_name", "total_hours", "num_sessions"])
