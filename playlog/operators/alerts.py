@@ -118,6 +118,28 @@ def _cooldown(threshold_minutes: int):
     return fold
 
 
+def _bursts(candidates: DataFrame, cooldown_minutes: int) -> DataFrame:
+    """Number the bursts of each device's candidates.
+
+    With buckets as wide as the cooldown, an alert in one bucket can only hold
+    back candidates of the next bucket. So when a bucket has no candidate, the
+    next bucket starts with no cooldown in force and its candidates can be
+    decided without looking further back. A burst is a run of consecutive
+    non-empty buckets; the per-device window runs over one row per bucket.
+    """
+    width_us = int(cooldown_minutes) * MICROS_PER_MINUTE
+    with_bucket = candidates.withColumn("_cb", F.expr(f"_us div {width_us}"))
+    w = Window.partitionBy("device_name").orderBy("_cb")
+    buckets = (
+        with_bucket.select("device_name", "_cb")
+        .distinct()
+        .withColumn("_gap", F.coalesce(F.col("_cb") - F.lag("_cb").over(w), F.lit(2)) > 1)
+        .withColumn("_burst", F.sum(F.col("_gap").cast("long")).over(w))
+        .select("device_name", "_cb", "_burst")
+    )
+    return with_bucket.join(buckets, ["device_name", "_cb"])
+
+
 def device_alerts(
     outcomes: DataFrame,
     threshold: int = DEFAULT_THRESHOLD,
@@ -127,20 +149,21 @@ def device_alerts(
     """Alerts as ``device_name, ts, consecutive_failures, error, subject, delivered``.
 
     Only failures whose streak reaches ``threshold`` are candidates. The
-    cooldown is a recurrence over a device's candidates (each delivered alert
-    moves the reference point), so candidates are folded in time order per
-    device with ``applyInPandas``; all earlier work is partitioned by device
-    and time bucket. ``delivered`` NULL means the mail went out.
+    cooldown is a recurrence (each delivered alert moves the reference point),
+    so candidates are folded in time order, one burst at a time, with
+    ``applyInPandas``; bursts are separated by a cooldown-wide bucket without
+    candidates, so each starts with no cooldown in force. ``delivered`` NULL
+    means the mail went out.
     """
     streaks = streaks if streaks is not None else failure_streaks(outcomes)
     candidates = (
         streaks.where(~F.col("ok") & (F.col("consecutive_failures") >= threshold))
         .withColumn("delivered", F.coalesce(F.col("delivered"), F.lit(True)))
-        # Position among equal times, for a repeatable fold order.
+        # Among equal times a longer streak is a later poll.
         .withColumn("_o", F.col("consecutive_failures"))
         .select("device_name", "ts", "_us", "_o", "consecutive_failures", "error", "delivered")
     )
-    fired = candidates.groupBy("device_name").applyInPandas(
+    fired = _bursts(candidates, cooldown_minutes).groupBy("device_name", "_burst").applyInPandas(
         _cooldown(cooldown_minutes),
         "device_name string, ts timestamp_ntz, consecutive_failures bigint, error string, delivered boolean",
     )
