@@ -87,19 +87,24 @@ def infer_media_type(df: DataFrame) -> DataFrame:
     return df.select(*[value.alias(c) if c == "media_type" else F.col(c) for c in df.columns])
 
 
+def json_text(payload: Column) -> Column:
+    """The payload without surrounding JSON whitespace (blank, tab, line feed, carriage return)."""
+    return F.regexp_replace(payload, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
+
+
 def payload_is_object(payload: Column) -> Column:
-    """True when the text is one well-formed JSON object (surrounding blanks allowed).
+    """True when the text is one well-formed JSON object (surrounding whitespace allowed).
 
     The parser stops at the object's closing brace, so text after it is
     rejected separately.
     """
-    text = F.trim(payload)
+    text = json_text(payload)
     return F.json_object_keys(text).isNotNull() & text.endswith("}")
 
 
 def payload_has_item(payload: Column) -> Column:
     """True when the reply's ``item`` is a JSON object with at least one key."""
-    keys = F.json_object_keys(F.get_json_object(F.trim(payload), "$.item"))
+    keys = F.json_object_keys(F.get_json_object(json_text(payload), "$.item"))
     return F.coalesce(F.size(keys), F.lit(0)) > 0
 
 
@@ -122,7 +127,7 @@ def normalize_account_polls(raw: DataFrame) -> DataFrame:
     ok = F.col("payload").isNotNull() & payload_is_object(F.col("payload")) & payload_has_item(F.col("payload"))
     p = F.col("_p")
     artists = F.filter(p["item"]["artists"]["name"], lambda x: x.isNotNull())
-    rows = raw.where(ok).withColumn("_p", F.from_json(F.trim(F.col("payload")), PAYLOAD_SCHEMA))
+    rows = raw.where(ok).withColumn("_p", F.from_json(json_text(F.col("payload")), PAYLOAD_SCHEMA))
     return rows.select(
         F.col("ts"),
         F.coalesce(p["device"]["name"], F.lit(UNKNOWN_DEVICE_NAME)).alias("device_name"),

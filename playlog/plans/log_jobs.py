@@ -124,7 +124,10 @@ def merged_poll_rows(
     merged = device.withColumn("_device", F.lit(True)).unionByName(
         kept_accounts.withColumn("_device", F.lit(False))
     )
-    kept = I.suppress_paused_merged(merged, "_device", seeds=_device_seeds(log_rows, merged))
+    # Seed every name of either feed; naming them before the account pause
+    # rule keeps that rule from being evaluated a second time for the seeds.
+    names = device.select("device_name").unionByName(accounts.select("device_name"))
+    kept = I.suppress_paused_merged(merged, "_device", seeds=_device_seeds(log_rows, names))
     return kept.select(*SNAPSHOT_COLUMNS)
 
 
