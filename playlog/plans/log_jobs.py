@@ -101,7 +101,7 @@ def _account_seeds(log_rows: DataFrame, batch: DataFrame) -> DataFrame:
 def ingest_device_polls(polls: DataFrame, devices: DataFrame, log: SnapshotLog, batch_id: str) -> DataFrame:
     """Device polls into the log; returns the appended rows read back."""
     batch = I.device_rows(polls, devices)
-    kept = I.suppress_paused_device(batch, seeds=_device_seeds(log.read(), batch))
+    kept = I.suppress_paused_device(batch, seeds=_device_seeds(log.read(without_batch=batch_id), batch))
     log.append(kept, batch_id)
     return log.read_batch(batch_id)
 
@@ -109,7 +109,7 @@ def ingest_device_polls(polls: DataFrame, devices: DataFrame, log: SnapshotLog,
 def ingest_account_polls(raw: DataFrame, log: SnapshotLog, batch_id: str) -> DataFrame:
     """Account polls into the log; returns the appended rows read back."""
     batch = I.account_rows(raw)
-    kept = I.suppress_paused_account(batch, seeds=_account_seeds(log.read(), batch))
+    kept = I.suppress_paused_account(batch, seeds=_account_seeds(log.read(without_batch=batch_id), batch))
     log.append(kept, batch_id)
     return log.read_batch(batch_id)
 
@@ -135,7 +135,7 @@ def ingest_polls(
     polls: DataFrame, devices: DataFrame, raw: DataFrame, log: SnapshotLog, batch_id: str
 ) -> DataFrame:
     """Device and account polls of one cycle appended as one batch; rerunning replaces it."""
-    kept = merged_poll_rows(polls, devices, raw, log.read())
+    kept = merged_poll_rows(polls, devices, raw, log.read(without_batch=batch_id))
     log.append(kept, batch_id)
     return log.read_batch(batch_id)
 
@@ -167,7 +167,7 @@ def poll_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_ingest(polls: DataFrame, log: SnapshotLog, device: str, batch_id: str) -> DataFrame:
     """The single-device poller: one device's polls into the 14-column log, no inference."""
     rows = filter_active(I.normalize_device_polls(polls.where(F.col("device_name") == device)))
-    stored = conform(log.read()).where(F.col("device_name") == device)
+    stored = conform(log.read(without_batch=batch_id)).where(F.col("device_name") == device)
     kept = I.suppress_paused_device(rows, seeds=I.latest_snapshot(stored))
     log.append(kept, batch_id)
     return log.read_batch(batch_id).select(*V1_COLUMNS)

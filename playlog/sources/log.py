@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlog.schemas import SNAPSHOT_SCHEMA
-from playlog.sources.snapshots import append_snapshots, conform, conform_columns, read_batch, read_store
+from playlog.sources.snapshots import (
+    append_snapshots,
+    batch_value,
+    conform,
+    conform_columns,
+    read_batch,
+    read_store,
+)
 from playlog.sources.storage import has_data_files
 
 
@@ -31,11 +38,17 @@ class SnapshotLog:
             return None
         return read_store(self.spark, self.store, self.schema)
 
-    def read(self) -> DataFrame:
-        """All rows of the log in the log's columns."""
+    def read(self, without_batch: str | None = None) -> DataFrame:
+        """All rows of the log in the log's columns, optionally leaving out one batch.
+
+        Leaving out the batch being written makes a rerun of that batch see the
+        same log as its first run.
+        """
         parts = [conform(b, self.schema) for b in self.base]
         stored = self._stored()
         if stored is not None:
+            if without_batch is not None:
+                stored = stored.where(F.col("batch") != F.lit(batch_value(without_batch)))
             parts.append(conform(stored, self.schema))
         if not parts:
             return self.spark.createDataFrame([], self.schema)

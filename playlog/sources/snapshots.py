@@ -74,7 +74,7 @@ def append_snapshots(
     replaces that batch instead of adding it twice. Returns the batch id.
     """
     batch_id = batch_id or uuid.uuid4().hex
-    out = conform(df, schema).withColumn("day", F.to_date("ts")).withColumn("batch", F.lit(_batch_value(batch_id)))
+    out = conform(df, schema).withColumn("day", F.to_date("ts")).withColumn("batch", F.lit(batch_value(batch_id)))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -84,8 +84,8 @@ def append_snapshots(
     return batch_id
 
 
-def _batch_value(batch_id: str) -> str:
-    # A letter prefix keeps partition discovery from reading ids as numbers.
+def batch_value(batch_id: str) -> str:
+    """The stored ``batch`` partition value of a batch id (a prefix keeps it textual)."""
     return f"b-{batch_id}"
 
 
@@ -104,7 +104,7 @@ def read_store(spark: SparkSession, path: str, schema: StructType = SNAPSHOT_SCH
 def read_batch(spark: SparkSession, path: str, batch_id: str, schema: StructType = SNAPSHOT_SCHEMA) -> DataFrame:
     """The rows one append wrote, in the log columns."""
     df = read_store(spark, path, schema)
-    return conform(df.where(F.col("batch") == F.lit(_batch_value(batch_id))), schema)
+    return conform(df.where(F.col("batch") == F.lit(batch_value(batch_id))), schema)
 
 
 __all__ = [
