@@ -106,15 +106,18 @@ def _bucket_rows(df: DataFrame, rules: GapRules, bucket_minutes: int) -> DataFra
     )
 
 
-def _partial_sessions(df: DataFrame, rules: GapRules, bucket_minutes: int) -> DataFrame:
-    """Partial sessions per ``(K, bucket, media_type, local number)`` with global numbers.
+def bucket_partials(
+    df: DataFrame, rules: GapRules = DEFAULT_RULES, bucket_minutes: int = DEFAULT_BUCKET_MINUTES
+) -> DataFrame:
+    """Partial sessions per ``(K, bucket, media_type, local number)``.
 
-    A break needs a gap longer than the smallest threshold, so a media key has
-    at most a handful of partial sessions per bucket and the per-key window
-    below is bounded by the length of the history, not by the key's row count.
+    A partial depends only on the rows of its own key and bucket, so a stored
+    set of partials can be refreshed bucket by bucket (:func:`refresh_partials`).
+    Columns: ``_mk`` (the media key as a struct), ``_b``, ``media_type``,
+    ``_lsid`` and the partial aggregates.
     """
     rows = _bucket_rows(df, rules, bucket_minutes)
-    partial = rows.groupBy("_mk", "_b", "media_type", "_lsid").agg(
+    return rows.groupBy("_mk", "_b", "media_type", "_lsid").agg(
         F.min("ts").alias("_start"),
         F.max("ts").alias("_end"),
         F.min("_us").alias("_start_us"),
@@ -127,6 +130,15 @@ def _partial_sessions(df: DataFrame, rules: GapRules, bucket_minutes: int) -> Da
         F.max(F.when(F.col("_prev_us").isNull(), F.col("_thr"))).alias("_first_thr"),
         *[latest_non_null(c).alias(f"_l_{c}") for c in LATEST_ATTRIBUTES],
     )
+
+
+def number_partials(partial: DataFrame) -> DataFrame:
+    """Give partial sessions their global session numbers.
+
+    A break needs a gap longer than the smallest threshold, so a media key has
+    at most a handful of partial sessions per bucket and this per-key window is
+    bounded by the length of the history, not by the key's row count.
+    """
     by_bucket = Window.partitionBy("_mk").orderBy("_b")
     earlier = by_bucket.rangeBetween(Window.unboundedPreceding, -1)
     same = by_bucket.rangeBetween(0, 0)
@@ -152,6 +164,80 @@ def _partial_sessions(df: DataFrame, rules: GapRules, bucket_minutes: int) -> Da
     )
 
 
+def _partial_sessions(df: DataFrame, rules: GapRules, bucket_minutes: int) -> DataFrame:
+    return number_partials(bucket_partials(df, rules, bucket_minutes))
+
+
+def media_key() -> Column:
+    """The media key of a log or session row as one struct (NULL parts compare equal)."""
+    return F.struct(*[F.col(c) for c in MEDIA_KEY])
+
+
+def touched_buckets(rows: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MINUTES) -> DataFrame:
+    """Distinct ``(_mk, _b)`` of the active rows in ``rows``."""
+    bucket_us = int(bucket_minutes) * MICROS_PER_MINUTE
+    return (
+        filter_active(rows)
+        .select(media_key().alias("_mk"), F.expr(f"{_micros_sql()} div {bucket_us}").alias("_b"))
+        .distinct()
+    )
+
+
+def _micros_sql() -> str:
+    return "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)"
+
+
+def refresh_partials(
+    stored: DataFrame,
+    log_rows: DataFrame,
+    new_rows: DataFrame,
+    rules: GapRules = DEFAULT_RULES,
+    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+) -> DataFrame:
+    """Stored partials with every bucket that ``new_rows`` touch rebuilt from ``log_rows``.
+
+    ``log_rows`` must already hold ``new_rows``. Only rows of touched buckets
+    are read back and re-partialized; other partials are kept as stored.
+    """
+    bucket_us = int(bucket_minutes) * MICROS_PER_MINUTE
+    touched = touched_buckets(new_rows, bucket_minutes)
+    history = (
+        filter_active(log_rows)
+        .withColumn("_mk", media_key())
+        .withColumn("_b", F.expr(f"{_micros_sql()} div {bucket_us}"))
+        .join(touched, ["_mk", "_b"], "left_semi")
+        .drop("_mk", "_b")
+    )
+    fresh = bucket_partials(history, rules, bucket_minutes)
+    kept = stored.join(touched, ["_mk", "_b"], "left_anti")
+    return kept.unionByName(fresh.select(*kept.columns))
+
+
+def sessions_from_partials(
+    partials: DataFrame, min_watch_seconds: float | None = DEFAULT_MIN_WATCH_SECONDS
+) -> DataFrame:
+    """The session table of a set of partial sessions (all partials of each key present)."""
+    sessions = _with_metrics(_merge(number_partials(partials)))
+    if min_watch_seconds is not None:
+        sessions = sessions.where(F.col("watch_time_seconds") >= F.lit(float(min_watch_seconds)))
+    return sessions.select(*_session_columns())
+
+
+def refresh_sessions(
+    stored_sessions: DataFrame, partials: DataFrame, new_rows: DataFrame,
+    min_watch_seconds: float | None = DEFAULT_MIN_WATCH_SECONDS,
+    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+) -> DataFrame:
+    """Sessions after new rows: keys they touch are renumbered from their (refreshed) partials.
+
+    Sessions of keys without new active rows are kept as stored.
+    """
+    keys = touched_buckets(new_rows, bucket_minutes).select("_mk").distinct()
+    renewed = sessions_from_partials(partials.join(keys, "_mk", "left_semi"), min_watch_seconds)
+    kept = stored_sessions.withColumn("_mk", media_key()).join(keys, "_mk", "left_anti").drop("_mk")
+    return kept.unionByName(renewed)
+
+
 def _numbered_rows(df: DataFrame, rules: GapRules, bucket_minutes: int) -> DataFrame:
     """Every active row with its previous timestamp, break flag and session number."""
     rows = _bucket_rows(df, rules, bucket_minutes)
@@ -212,8 +298,12 @@ def _gap_minutes() -> Column:
 
 def _merged_sessions(df: DataFrame, rules: GapRules, bucket_minutes: int) -> DataFrame:
     """One row per ``(K, media_type, session_id)`` with internal aggregate columns."""
+    return _merge(_partial_sessions(df, rules, bucket_minutes))
+
+
+def _merge(numbered: DataFrame) -> DataFrame:
     return (
-        _partial_sessions(df, rules, bucket_minutes)
+        numbered
         .groupBy("_mk", "media_type", "_sid")
         .agg(
             F.min("_start").alias("session_start"),

@@ -12,8 +12,8 @@ from playlog.operators import sessions as S
 from playlog.operators.repair import repair_chain
 from playlog.plans.log_jobs import conform_schema_job, log_over, batch_id_for
 from playlog.plans.tables import table
-from playlog.schemas import MEDIA_KEY
 from playlog.sources import sinks
+from playlog.sources.session_store import SessionStore
 from playlog.sources.storage import new_work_dir, write_version
 
 DAILY_AS_OF = dt.date(2024, 5, 31)
@@ -142,26 +142,11 @@ def session_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_sessions(conform_schema_job(spark, data_dir), run, DAILY_AS_OF, PUBLISHED_AT)
 
 
-def refresh_sessions(stored: DataFrame, log_rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """Sessions after ``batch`` joined the log, recomputing only the media keys it touches.
-
-    Keys without new active rows keep their stored sessions; touched keys are
-    sessionized again over their whole history, since new rows can split,
-    merge or renumber any of their sessions.
-    """
-    key = F.struct(*[F.col(c) for c in MEDIA_KEY]).alias("_mk")
-    touched = S.filter_active(batch).select(key).distinct()
-    history = log_rows.select("*", key).join(touched, "_mk", "left_semi").drop("_mk")
-    kept = stored.select("*", key).join(touched, "_mk", "left_anti").drop("_mk")
-    return kept.unionByName(S.sessionize(history))
-
-
 def incremental_session_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sessions of the log, append a batch, then refresh only what the batch touches."""
     log = log_over(spark, data_dir, "incremental_refresh_log")
-    root = new_work_dir(spark, "incremental_refresh_sessions")
-    stored = sinks.materialize_sessions(S.sessionize(log.read()), root)
-    batch = table(spark, data_dir, "now_playing_v2")
+    store = SessionStore(spark, new_work_dir(spark, "incremental_refresh_sessions"))
+    store.rebuild(log.read())
     batch_id = batch_id_for(data_dir, "now_playing_v2")
-    log.append(batch, batch_id)
-    refreshed = refresh_sessions(stored, log.read(), log.read_batch(batch_id))
-    return sinks.materialize_sessions(refreshed, root)
+    log.append(table(spark, data_dir, "now_playing_v2"), batch_id)
+    return store.refresh(log.read(), log.read_batch(batch_id))

@@ -110,10 +110,19 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def read_current(
-    spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet", **options
+    spark: SparkSession, root: str, schema: StructType | str | None, fmt: str = "parquet", **options
 ) -> DataFrame:
-    """Read the newest committed version of the table at ``root``; empty if none."""
+    """Read the newest committed version of the table at ``root``; empty if none.
+
+    With ``schema`` None the stored schema is used, and a table without a
+    committed version is an error.
+    """
     path = current_version(spark, root)
     if path is None:
+        if schema is None:
+            raise FileNotFoundError(f"no committed version under {root}")
         return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).options(**options).load(path)
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)

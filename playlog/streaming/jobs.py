@@ -16,19 +16,17 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from playlog.functions.expressions import MICROS_PER_MINUTE, epoch_micros
 from playlog.operators import ingest as I
 from playlog.operators import reports as R
-from playlog.operators import sessions as S
 from playlog.operators.alerts import DEFAULT_COOLDOWN_MINUTES, DEFAULT_THRESHOLD
 from playlog.schemas import (
     ACCOUNT_POLL_SCHEMA,
     ALERT_SCHEMA,
     DEVICE_POLL_SCHEMA,
-    MEDIA_KEY,
     POLL_OUTCOME_SCHEMA,
     SESSION_SCHEMA,
     SNAPSHOT_COLUMNS,
     SNAPSHOT_SCHEMA,
 )
-from playlog.sources.sinks import read_sessions
+from playlog.sources.session_store import SessionStore
 from playlog.sources.snapshots import append_snapshots, conform, read_batch, read_store
 from playlog.sources.storage import has_data_files, path_exists, read_current, write_version
 from playlog.streaming import state as ST
@@ -215,13 +213,13 @@ def session_stream(
 ) -> DataFrame:
     """Keep the session table current as log rows arrive, late rows included.
 
-    Every micro-batch is appended to a log segment under its batch id, then the
-    media keys it touches are sessionized again over their whole history and
-    swapped into a new version of the session table. Replaying a batch after a
-    restart rewrites the same segment and produces the same table.
+    Every micro-batch is appended to a log segment under its batch id; the
+    session store then rebuilds the buckets and renumbers the media keys that
+    the batch touches. Replaying a batch after a restart rewrites the same
+    segment and produces the same table.
     """
     segment = f"{out}/log"
-    tables = f"{out}/sessions"
+    store = SessionStore(spark, f"{out}/store")
     report = f"{out}/watch_time_by_device"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -229,15 +227,9 @@ def session_stream(
             return
         append_snapshots(batch, segment, f"{batch_id:012d}")
         new_rows = read_batch(spark, segment, f"{batch_id:012d}")
-        history = conform(read_store(spark, segment))
-        stored = read_sessions(spark, tables)
-        key = F.struct(*[F.col(c) for c in MEDIA_KEY]).alias("_mk")
-        touched = S.filter_active(new_rows).select(key).distinct()
-        affected = history.select("*", key).join(touched, "_mk", "left_semi").drop("_mk")
-        kept = stored.select("*", key).join(touched, "_mk", "left_anti").drop("_mk")
-        write_version(kept.unionByName(S.sessionize(affected)), tables)
+        store.refresh(conform(read_store(spark, segment)), new_rows)
         if with_device_report:
-            write_version(R.watch_time_by_device(read_sessions(spark, tables)), report)
+            write_version(R.watch_time_by_device(store.sessions()), report)
 
     run_until_caught_up(
         read_stream(spark, log, SNAPSHOT_SCHEMA, max_files)
@@ -246,4 +238,4 @@ def session_stream(
     )
     if with_device_report:
         return read_current(spark, report, "device_name string, total_hours double, num_sessions bigint")
-    return read_current(spark, tables, SESSION_SCHEMA)
+    return store.sessions() if store.exists() else spark.createDataFrame([], SESSION_SCHEMA)

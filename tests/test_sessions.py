@@ -118,3 +118,21 @@ def test_gap_and_break_columns(spark):
     assert [r.gap_minutes for r in out] == [None, 10.0, 601 / 60]
     assert [r.is_new_session for r in out] == [1, 0, 1]
     assert [r.threshold_minutes for r in out] == [10, 10, 10]
+
+
+def test_refresh_merges_and_renumbers(spark):
+    from playlog.sources.session_store import SessionStore
+    from playlog.sources.storage import new_work_dir
+
+    def row(s, title="T"):
+        return {"ts": s, "device_name": "D", "title": title, "state": "Playing", "position": float(s),
+                "duration": 9000.0, "media_type": "Music", "app": "A"}
+
+    old = snapshots(spark, [row(0), row(60), row(1200), row(1260), row(4000, "U"), row(4100, "U")])
+    store = SessionStore(spark, new_work_dir(spark, "test_refresh"))
+    before = store.rebuild(old)
+    assert sorted((r.title, r.session_id) for r in before.collect()) == [("T", 1), ("T", 2), ("U", 1)]
+    late = snapshots(spark, [row(600)])
+    after = store.refresh(old.unionByName(late), late)
+    assert sorted((r.title, r.session_id, r.num_entries) for r in after.collect()) == [("T", 1, 5), ("U", 1, 2)]
+    assert_same_rows(after, S.sessionize(old.unionByName(late)).toPandas())
