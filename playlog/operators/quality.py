@@ -57,73 +57,56 @@ def repair_audit(df: DataFrame, mapping: DataFrame) -> DataFrame:
     model after the backfill, for every mapped name and every speaker-like name.
     The three media rules count rows that carry their outcome after the chain.
     Counts are matches, not changes.
+
+    One pass: each rule's match is a flag computed where the chain reaches it,
+    and a single aggregate per ``(device_name, device_model)`` after the chain
+    yields both the global counts and the per-name counts.
     """
-    base = df.select(*SNAPSHOT_COLUMNS)
-    step1 = extract_user_name(base)
-    step2 = strip_device_prefix(step1)
-    step3 = strip_model_prefix(step2)
-    step4 = disambiguate_devices(step3)
-    # The first three rules read columns that no earlier step changes, so
-    # they are counted on the input.
-    pre = base.select(
-        ((F.col("app") == ACCOUNT_APP) & F.col("user_name").isNull()).alias("f_user"),
-        F.col("device_name").like(LEGACY_ACCOUNT_LIKE).alias("f_prefix"),
-        F.col("device_model").startswith(LEGACY_MODEL_PREFIX).alias("f_model"),
-    )
-    counts_pre = pre.agg(
-        F.count_if(F.col("f_user")).alias("extract_user_name"),
-        F.count_if(F.col("f_prefix")).alias("strip_device_prefix"),
-        F.count_if(F.col("f_model")).alias("strip_model_prefix"),
-    )
-    counts_generic = step3.agg(
-        F.count_if(F.col("device_name").isin(*GENERIC_DEVICE_NAMES) & F.col("user_name").isNotNull()).alias(
-            "disambiguate_devices"
+    flags = {
+        "extract_user_name": (F.col("app") == ACCOUNT_APP) & F.col("user_name").isNull(),
+        "strip_device_prefix": F.col("device_name").like(LEGACY_ACCOUNT_LIKE),
+        "strip_model_prefix": F.col("device_model").startswith(LEGACY_MODEL_PREFIX),
+    }
+    flagged = df.select(*SNAPSHOT_COLUMNS, *[F.coalesce(c, F.lit(False)).alias(f"_f_{n}") for n, c in flags.items()])
+    step3 = flagged.transform(extract_user_name).transform(strip_device_prefix).transform(strip_model_prefix)
+    generic = F.col("device_name").isin(*GENERIC_DEVICE_NAMES) & F.col("user_name").isNotNull()
+    step4 = disambiguate_devices(step3.withColumn("_f_disambiguate_devices", F.coalesce(generic, F.lit(False))))
+    repaired = repair_media_type(backfill_device_model(step4, mapping, keep_extra=True))
+    media = {
+        "music_from_homepod": (F.col("media_type") == "Music") & F.col("device_model").contains(SPEAKER_NAME_PART),
+        "music_from_artist": (F.col("media_type") == "Music") & F.col("artist").isNotNull(),
+        "video_from_series": (F.col("media_type") == "Video") & F.col("series_name").isNotNull(),
+    }
+    rules = list(flags) + ["disambiguate_devices"] + list(media)
+    per_model = (
+        repaired.select(
+            "device_name", "device_model",
+            *[F.col(f"_f_{n}") for n in list(flags) + ["disambiguate_devices"]],
+            *[F.coalesce(c, F.lit(False)).alias(f"_f_{n}") for n, c in media.items()],
         )
+        .groupBy("device_name", "device_model")
+        .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(f"_f_{n}")).alias(n) for n in rules])
     )
-    filled = backfill_device_model(step4, mapping)
-    repaired = repair_media_type(filled)
-    counts_media = repaired.agg(
-        F.count_if((F.col("media_type") == "Music") & F.col("device_model").contains(SPEAKER_NAME_PART)).alias(
-            "music_from_homepod"
-        ),
-        F.count_if((F.col("media_type") == "Music") & F.col("artist").isNotNull()).alias("music_from_artist"),
-        F.count_if((F.col("media_type") == "Video") & F.col("series_name").isNotNull()).alias("video_from_series"),
-    )
-    fixed = [
-        counts_pre.select(F.expr(
-            "stack(3, 'extract_user_name', extract_user_name, 'strip_device_prefix', strip_device_prefix, "
-            "'strip_model_prefix', strip_model_prefix) as (rule, rows)"
-        )),
-        counts_generic.select(F.expr("stack(1, 'disambiguate_devices', disambiguate_devices) as (rule, rows)")),
-        counts_media.select(F.expr(
-            "stack(3, 'music_from_homepod', music_from_homepod, 'music_from_artist', music_from_artist, "
-            "'video_from_series', video_from_series) as (rule, rows)"
-        )),
-    ]
-    per_name = filled.groupBy("device_name", "device_model").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_model.agg(*[F.sum(n).alias(n) for n in rules])
+    stack = ", ".join(f"'{n}', {n}" for n in rules)
+    fixed = totals.select(F.expr(f"stack({len(rules)}, {stack}) as (rule, rows)"))
     speakers = (
-        per_name.where(F.col("device_name").contains(SPEAKER_NAME_PART))
+        per_model.where(F.col("device_name").contains(SPEAKER_NAME_PART))
         .groupBy("device_name")
         .agg(F.sum(F.when(F.col("device_model") == SPEAKER_MODEL, F.col("n")).otherwise(0)).alias("rows"))
     )
     mapped = (
         model_mapping(mapping)
         .where(~F.col("device_name").contains(SPEAKER_NAME_PART))
-        .join(
-            per_name.withColumnRenamed("device_model", "_mapped_model"),
-            ["device_name", "_mapped_model"],
-            "left",
-        )
+        .join(per_model.select("device_name", F.col("device_model").alias("_mapped_model"), "n"),
+              ["device_name", "_mapped_model"], "left")
         .groupBy("device_name")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
     )
     names = speakers.unionByName(mapped).select(
-        F.concat(F.lit("device_model:"), F.col("device_name")).alias("rule"), F.col("rows").cast("long")
+        F.concat(F.lit("device_model:"), F.col("device_name")).alias("rule"), F.col("rows")
     )
-    out = names
-    for part in fixed:
-        out = part.select("rule", F.col("rows").cast("long")).unionByName(out)
-    return out
+    return fixed.unionByName(names).select("rule", F.col("rows").cast("long").alias("rows"))
 
 
 def generic_device_counts(df: DataFrame) -> DataFrame:

@@ -77,11 +77,14 @@ def model_mapping(mapping: DataFrame) -> DataFrame:
     )
 
 
-def backfill_device_model(df: DataFrame, mapping: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def backfill_device_model(
+    df: DataFrame, mapping: DataFrame, max_broadcast_rows: int = 1_000_000, keep_extra: bool = False
+) -> DataFrame:
     """Fill only NULL models: speaker-like names get ``HomePodMini``, else the mapping's model.
 
     The mapping is joined by exact name; it is broadcast when its row count is
-    within ``max_broadcast_rows`` and shuffled otherwise.
+    within ``max_broadcast_rows`` and shuffled otherwise. With ``keep_extra``
+    columns beyond the 16 log columns are passed through.
     """
     names = broadcast_if_small(model_mapping(mapping), max_broadcast_rows)
     joined = df.join(names, "device_name", "left")
@@ -90,7 +93,8 @@ def backfill_device_model(df: DataFrame, mapping: DataFrame, max_broadcast_rows:
         .when(F.col("device_name").contains(SPEAKER_NAME_PART), F.lit(SPEAKER_MODEL))
         .otherwise(F.col("_mapped_model"))
     )
-    return joined.select(*[value.alias(c) if c == "device_model" else F.col(c) for c in SNAPSHOT_COLUMNS])
+    extra = [c for c in df.columns if c not in SNAPSHOT_COLUMNS] if keep_extra else []
+    return joined.select(*[value.alias(c) if c == "device_model" else F.col(c) for c in SNAPSHOT_COLUMNS + extra])
 
 
 def repair_media_type(df: DataFrame) -> DataFrame:
