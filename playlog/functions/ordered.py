@@ -43,17 +43,19 @@ def with_previous(
         .withColumn("_b", F.expr(f"_us div {bucket_us}"))
     )
     w = Window.partitionBy("_pk", "_b").orderBy("_us", *[F.col(c).asc_nulls_first() for c in tiebreak])
-    rows = base.withColumn("_prev", F.lag(carry_struct).over(w)).withColumn(
-        "_first", F.lag(F.lit(True)).over(w).isNull()
-    )
-    # Last row of every bucket, in the same order as the window above (struct
-    # comparison is field by field with NULLs first).
-    lasts = base.groupBy("_pk", "_b").agg(
-        F.max(F.struct("_us", *[F.col(c) for c in tiebreak], carry_struct.alias("_c"))).alias("_last")
+    rows = (
+        base.withColumn("_prev", F.lag(carry_struct).over(w))
+        .withColumn("_first", F.lag(F.lit(True)).over(w).isNull())
+        .withColumn("_last", F.lead(F.lit(True)).over(w).isNull())
     )
+    # The last row of every bucket comes out of the same window, so both uses
+    # below read one shuffle of the input.
     wk = Window.partitionBy("_pk").orderBy("_b")
-    lasts = lasts.withColumn("_prev_last", F.lag(F.col("_last._c")).over(wk)).withColumn(
-        "_first_bucket", F.lag(F.lit(True)).over(wk).isNull()
+    lasts = (
+        rows.where(F.col("_last"))
+        .select("_pk", "_b", carry_struct.alias("_c"))
+        .withColumn("_prev_last", F.lag("_c").over(wk))
+        .withColumn("_first_bucket", F.lag(F.lit(True)).over(wk).isNull())
     )
     if seeds is not None:
         seed = seeds.select(F.struct(*[F.col(c) for c in key]).alias("_pk"), carry_struct.alias("_seed"))
@@ -61,11 +63,8 @@ def with_previous(
             "_prev_last", F.when(F.col("_first_bucket"), F.col("_seed")).otherwise(F.col("_prev_last"))
         )
     boundary = lasts.select("_pk", "_b", "_prev_last")
-    firsts = (
-        rows.where(F.col("_first"))
-        .drop("_prev")
-        .join(boundary, ["_pk", "_b"])
-        .withColumnRenamed("_prev_last", "_prev")
+    return (
+        rows.join(boundary, ["_pk", "_b"], "left")
+        .withColumn("_prev", F.when(F.col("_first"), F.col("_prev_last")).otherwise(F.col("_prev")))
+        .drop("_prev_last", "_last")
     )
-    inner = rows.where(~F.col("_first"))
-    return inner.unionByName(firsts.select(*inner.columns))

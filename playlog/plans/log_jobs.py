@@ -13,7 +13,7 @@ from playlog.plans.tables import table, table_path
 from playlog.schemas import DEVICE_POLL_COLUMNS, SNAPSHOT_COLUMNS, V1_COLUMNS, V1_SCHEMA
 from playlog.sources.log import SnapshotLog
 from playlog.sources.snapshots import conform, conform_schema, read_snapshots
-from playlog.sources.storage import new_work_dir
+from playlog.sources.storage import new_work_dir, stage
 
 LEGACY_DEVICE = "Living Room"
 
@@ -86,30 +86,42 @@ def latest_account_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame
     return I.latest_account_snapshot(table(spark, data_dir, "now_playing"))
 
 
-def _device_seeds(log_rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each batch device's newest stored row (every kind and state)."""
-    names = batch.select("device_name").where(F.col("device_name").isNotNull()).distinct()
-    return I.latest_snapshot(log_rows.join(names, "device_name", "left_semi"))
+SEED_FIELDS = ["state", "app", "title", "series_name", "season", "episode", "media_type", "artist", "album"]
+
 
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Newest row per key, keeping only the fields the pause rules compare."""
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("ts", *SEED_FIELDS)).alias("_s"))
+    return newest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in SEED_FIELDS], F.col("_s.ts").alias("ts"))
 
-def _account_seeds(log_rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """Each batch (device, user) pair's newest stored row."""
-    pairs = batch.select("device_name", "user_name").where(F.col("user_name").isNotNull()).distinct()
-    return I.latest_account_snapshot(log_rows.join(pairs, ["device_name", "user_name"], "left_semi"))
+
+def pause_seeds(log_rows: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Seeds for both pause rules from one pass over the stored log.
+
+    Returns the newest stored row per batch ``device_name`` (any kind) and per
+    batch ``(device_name, user_name)`` with a user. The log is first narrowed
+    to the batch's device names; the per-pair maxima are then combined into
+    the per-device maxima.
+    """
+    names = batch.select("device_name").where(F.col("device_name").isNotNull()).distinct()
+    per_pair = _newest(log_rows.join(names, "device_name", "left_semi"), ["device_name", "user_name"])
+    per_device = _newest(per_pair, ["device_name"])
+    accounts = per_pair.where(F.col("user_name").isNotNull())
+    return per_device, accounts
 
 
 def ingest_device_polls(polls: DataFrame, devices: DataFrame, log: SnapshotLog, batch_id: str) -> DataFrame:
     """Device polls into the log; returns the appended rows read back."""
-    batch = I.device_rows(polls, devices)
-    kept = I.suppress_paused_device(batch, seeds=_device_seeds(log.read(without_batch=batch_id), batch))
+    batch = stage(I.device_rows(polls, devices))
+    kept = I.suppress_paused_device(batch, seeds=pause_seeds(log.read(without_batch=batch_id), batch)[0])
     log.append(kept, batch_id)
     return log.read_batch(batch_id)
 
 
 def ingest_account_polls(raw: DataFrame, log: SnapshotLog, batch_id: str) -> DataFrame:
     """Account polls into the log; returns the appended rows read back."""
-    batch = I.account_rows(raw)
-    kept = I.suppress_paused_account(batch, seeds=_account_seeds(log.read(without_batch=batch_id), batch))
+    batch = stage(I.account_rows(raw))
+    kept = I.suppress_paused_account(batch, seeds=pause_seeds(log.read(without_batch=batch_id), batch)[1])
     log.append(kept, batch_id)
     return log.read_batch(batch_id)
 
@@ -118,16 +130,17 @@ def merged_poll_rows(
     polls: DataFrame, devices: DataFrame, raw: DataFrame, log_rows: DataFrame
 ) -> DataFrame:
     """One polling cycle's kept rows: account rows, then the device pause rule over both feeds."""
-    accounts = I.account_rows(raw)
-    kept_accounts = I.suppress_paused_account(accounts, seeds=_account_seeds(log_rows, accounts))
-    device = I.device_rows(polls, devices)
+    accounts = stage(I.account_rows(raw))
+    device = stage(I.device_rows(polls, devices))
+    # Seed every name of either feed, named before the account pause rule so
+    # that the rule is not evaluated a second time for the seeds.
+    names = device.select("device_name").unionByName(accounts.select("device_name"))
+    device_seeds, account_seeds = pause_seeds(log_rows, names)
+    kept_accounts = I.suppress_paused_account(accounts, seeds=account_seeds)
     merged = device.withColumn("_device", F.lit(True)).unionByName(
         kept_accounts.withColumn("_device", F.lit(False))
     )
-    # Seed every name of either feed; naming them before the account pause
-    # rule keeps that rule from being evaluated a second time for the seeds.
-    names = device.select("device_name").unionByName(accounts.select("device_name"))
-    kept = I.suppress_paused_merged(merged, "_device", seeds=_device_seeds(log_rows, names))
+    kept = I.suppress_paused_merged(merged, "_device", seeds=device_seeds)
     return kept.select(*SNAPSHOT_COLUMNS)
 
 
@@ -194,7 +207,7 @@ def device_poll_rejects(polls: DataFrame, devices: DataFrame, log_rows: DataFram
     )
     active = I.infer_media_type(filter_active(norm))
     marked = I.mark_repeated_pauses(
-        active, ["device_name"], I.DEVICE_PAUSE_IDENTITY, seeds=_device_seeds(log_rows, active)
+        active, ["device_name"], I.DEVICE_PAUSE_IDENTITY, seeds=pause_seeds(log_rows, active)[0]
     )
     repeated = marked.where(F.col("repeated_pause")).withColumn("reason", F.lit("repeated_pause"))
     out = [d.select(*[F.col(f"_orig.{c}").alias(c) for c in DEVICE_POLL_COLUMNS], "reason")

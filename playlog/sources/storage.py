@@ -126,3 +126,16 @@ def read_current(
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used for a batch that several later branches read, so that its parsing
+    runs once and a lost executor does not force it to run again.
+    """
+    spark = df.sparkSession
+    root = work_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{root}/playlog/rdd-checkpoints")
+    return df.checkpoint(eager=True)

@@ -34,7 +34,7 @@ def test_account_ingest_equals_merged_account_rows(spark, odd):
     appended = log_jobs.account_poll_ingest_job(spark, odd)
     raw, log = table(spark, odd, "account_polls"), table(spark, odd, "now_playing")
     rows = I.account_rows(raw)
-    expected = I.suppress_paused_account(rows, seeds=log_jobs._account_seeds(log, rows))
+    expected = I.suppress_paused_account(rows, seeds=log_jobs.pause_seeds(log, rows)[1])
     assert_same_rows(appended, expected.toPandas(), SNAPSHOT_COLUMNS)
 
 
