@@ -373,6 +373,20 @@ def session_metrics(
     return _with_metrics(_merged_sessions(df, rules, bucket_minutes)).select(*_session_columns())
 
 
+def metrics_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Watch time and completion for :func:`session_rollup` rows, in the 20 session columns."""
+    measured = rollup.withColumn("_start_us", epoch_micros("session_start")).withColumn(
+        "_end_us", epoch_micros("session_end")
+    )
+    return _with_metrics(measured).select(
+        "device_name", "title", "artist", "album", "series_name", "season", "episode", "media_type",
+        *LATEST_ATTRIBUTES, "session_start", "session_end",
+        F.col("max_position").alias("max_position_reached"),
+        F.col("max_duration").alias("media_duration"),
+        "watch_time_seconds", "completion_pct", "num_entries", "session_id",
+    )
+
+
 def sessionize(
     df: DataFrame,
     rules: GapRules = DEFAULT_RULES,

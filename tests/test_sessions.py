@@ -136,3 +136,19 @@ def test_refresh_merges_and_renumbers(spark):
     after = store.refresh(old.unionByName(late), late)
     assert sorted((r.title, r.session_id, r.num_entries) for r in after.collect()) == [("T", 1, 5), ("U", 1, 2)]
     assert_same_rows(after, S.sessionize(old.unionByName(late)).toPandas())
+
+
+def test_metrics_from_rollup_equal_session_metrics(spark, odd):
+    log = table(spark, odd, "now_playing")
+    assert_same_rows(S.metrics_from_rollup(S.session_rollup(log)), S.session_metrics(log).toPandas())
+
+
+def test_sessions_do_not_depend_on_row_order_or_partitions(spark, odd):
+    log = table(spark, odd, "now_playing")
+    expected = S.sessionize(log).toPandas()
+    shuffled = log.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        assert_same_rows(S.sessionize(shuffled), expected)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
