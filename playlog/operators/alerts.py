@@ -10,12 +10,12 @@ does not reset the cooldown. Script failures alert at once.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.expressions import MICROS_PER_MINUTE, epoch_micros
 from playlog.schemas import ALERT_COLUMNS, ALERT_SCHEMA
+from playlog.sources.storage import stage
 
 # Consecutive failures per device at every poll, stated with one window per
 # device; the tests compare failure_streaks with it.
@@ -100,44 +100,99 @@ def failure_streaks(outcomes: DataFrame, bucket_minutes: int = DEFAULT_BUCKET_MI
     )
 
 
-def _cooldown(threshold_minutes: int):
-    cooldown_us = int(threshold_minutes) * MICROS_PER_MINUTE
+def _bucket_anchors(candidates: DataFrame, width_us: int) -> DataFrame:
+    """The delivered alert that starts a cooldown in each bucket, per device.
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_us", "_o"], kind="stable")
-        fire = []
-        last_delivered = None
-        for us, delivered in zip(pdf["_us"].tolist(), pdf["delivered"].tolist()):
-            ok = last_delivered is None or us - last_delivered >= cooldown_us
-            fire.append(ok)
-            if ok and delivered is not False:
-                last_delivered = us
-        out = pdf.loc[fire]
-        return out[["device_name", "ts", "consecutive_failures", "error", "delivered"]]
+    Buckets are as wide as the cooldown, so a bucket holds at most one such
+    anchor and the cooldown entering bucket ``i`` can only come from the anchor
+    of bucket ``i - 1``. The anchor of bucket ``i`` is therefore a function
+    ``f_i`` of the anchor of bucket ``i - 1``: the first delivered candidate at
+    least one cooldown after it (the bucket's first delivered candidate when
+    there is none). Within a run of consecutive buckets with delivered
+    candidates the anchors are ``f_i(...f_r0(none))``; the compositions are
+    built by doubling, ``log2`` of the longest run in rounds, each a join keyed
+    by device and bucket. No step groups a whole device.
 
-    return fold
+    Returns ``device_name, _cb, _anchor`` with ``_anchor`` a ``struct(us, o)``
+    or NULL.
+    """
+    anchor_type = "struct<us:bigint,o:bigint>"
+    delivered = candidates.where(F.col("delivered")).select("device_name", "_cb", "_us", "_o")
+    w = Window.partitionBy("device_name").orderBy("_cb")
+    buckets = (
+        delivered.select("device_name", "_cb").distinct()
+        .withColumn("_start", F.when(
+            F.lag("_cb").over(w).isNull() | (F.col("_cb") - F.lag("_cb").over(w) > 1), F.col("_cb")))
+        .withColumn("_r0", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .select("device_name", "_cb", "_r0")
+    )
+    member = F.struct(F.col("_us").cast("long").alias("us"), F.col("_o").cast("long").alias("o"))
+    # f_i with no anchor before: the bucket's first delivered candidate.
+    from_none = delivered.groupBy("device_name", "_cb").agg(F.min(member).alias("_y")).withColumn(
+        "_x", F.lit(None).cast(anchor_type))
+    # f_i at each delivered candidate x of bucket i - 1: the first member of
+    # bucket i at or after x + cooldown, found by an ordered scan of bucket i.
+    probes = delivered.select(
+        "device_name", (F.col("_cb") + 1).alias("_cb"), (F.col("_us") + F.lit(width_us)).alias("_t"),
+        F.lit(0).alias("_kind"), member.alias("_x"), F.lit(None).cast(anchor_type).alias("_m"))
+    members = delivered.select(
+        "device_name", "_cb", F.col("_us").alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(anchor_type).alias("_x"), member.alias("_m"))
+    scan = (
+        Window.partitionBy("device_name", "_cb")
+        .orderBy("_t", "_kind", "_m")
+        .rowsBetween(0, Window.unboundedFollowing)
+    )
+    from_anchor = (
+        probes.unionByName(members)
+        .withColumn("_y", F.first("_m", ignorenulls=True).over(scan))
+        .where(F.col("_kind") == 0)
+        .select("device_name", "_cb", "_x", "_y")
+    )
+    # Probes into a bucket without delivered candidates are dropped here.
+    table = from_none.select("device_name", "_cb", "_x", "_y").unionByName(from_anchor).join(
+        buckets, ["device_name", "_cb"])
+    longest = buckets.groupBy("device_name", "_r0").count().agg(F.max("count")).first()[0] or 1
+    step = 1
+    while step < longest:
+        earlier = table.select(
+            "device_name", (F.col("_cb") + F.lit(step)).alias("_cb"), "_x", F.col("_y").alias("_mid"))
+        later = table.select(
+            F.col("device_name").alias("_d2"), F.col("_cb").alias("_cb2"), F.col("_x").alias("_mid2"),
+            F.col("_y").alias("_y2"), F.col("_r0").alias("_r02"))
+        composed = (
+            earlier.join(
+                later,
+                (F.col("device_name") == F.col("_d2")) & (F.col("_cb") == F.col("_cb2"))
+                & F.col("_mid").eqNullSafe(F.col("_mid2")),
+            )
+            .where(F.col("_cb") - F.lit(step) >= F.col("_r02"))
+            .select("device_name", "_cb", "_x", F.col("_y2").alias("_y"), F.col("_r02").alias("_r0"))
+        )
+        done = table.where(F.col("_cb") - F.lit(step) < F.col("_r0"))
+        table = stage(done.unionByName(composed))
+        step *= 2
+    return table.where(F.col("_x").isNull()).select("device_name", "_cb", F.col("_y").alias("_anchor"))
 
 
-def _bursts(candidates: DataFrame, cooldown_minutes: int) -> DataFrame:
-    """Number the bursts of each device's candidates.
+def _fired(candidates: DataFrame, cooldown_minutes: int) -> DataFrame:
+    """Candidates that raise an alert, decided bucket by bucket from the anchors.
 
-    With buckets as wide as the cooldown, an alert in one bucket can only hold
-    back candidates of the next bucket. So when a bucket has no candidate, the
-    next bucket starts with no cooldown in force and its candidates can be
-    decided without looking further back. A burst is a run of consecutive
-    non-empty buckets; the per-device window runs over one row per bucket.
+    A candidate fires when it is its bucket's anchor, or when it comes before
+    that anchor (or the bucket has none) and at least one cooldown after the
+    previous bucket's anchor (or that bucket has none).
     """
     width_us = int(cooldown_minutes) * MICROS_PER_MINUTE
-    with_bucket = candidates.withColumn("_cb", F.expr(f"_us div {width_us}"))
-    w = Window.partitionBy("device_name").orderBy("_cb")
-    buckets = (
-        with_bucket.select("device_name", "_cb")
-        .distinct()
-        .withColumn("_gap", F.coalesce(F.col("_cb") - F.lag("_cb").over(w), F.lit(2)) > 1)
-        .withColumn("_burst", F.sum(F.col("_gap").cast("long")).over(w))
-        .select("device_name", "_cb", "_burst")
-    )
-    return with_bucket.join(buckets, ["device_name", "_cb"])
+    cands = candidates.withColumn("_cb", F.expr(f"_us div {width_us}"))
+    anchors = _bucket_anchors(cands, width_us)
+    previous = anchors.select("device_name", (F.col("_cb") + 1).alias("_cb"), F.col("_anchor").alias("_prev"))
+    me = F.struct(F.col("_us").cast("long").alias("us"), F.col("_o").cast("long").alias("o"))
+    joined = cands.join(anchors, ["device_name", "_cb"], "left").join(previous, ["device_name", "_cb"], "left")
+    is_anchor = F.col("_anchor").isNotNull() & (me == F.col("_anchor"))
+    after_anchor = F.col("_anchor").isNotNull() & (me > F.col("_anchor"))
+    free = F.col("_prev").isNull() | (F.col("_us") - F.col("_prev.us") >= F.lit(width_us))
+    return joined.where(is_anchor | (~after_anchor & free)).select(
+        "device_name", "ts", "consecutive_failures", "error", "delivered")
 
 
 def device_alerts(
@@ -149,11 +204,10 @@ def device_alerts(
     """Alerts as ``device_name, ts, consecutive_failures, error, subject, delivered``.
 
     Only failures whose streak reaches ``threshold`` are candidates. The
-    cooldown is a recurrence (each delivered alert moves the reference point),
-    so candidates are folded in time order, one burst at a time, with
-    ``applyInPandas``; bursts are separated by a cooldown-wide bucket without
-    candidates, so each starts with no cooldown in force. ``delivered`` NULL
-    means the mail went out.
+    cooldown is a recurrence (each delivered alert moves the reference point);
+    it is resolved per cooldown-wide time bucket by :func:`_bucket_anchors`,
+    so a device that fails without end is still spread over many tasks.
+    ``delivered`` NULL means the mail went out.
     """
     streaks = streaks if streaks is not None else failure_streaks(outcomes)
     candidates = (
@@ -163,10 +217,7 @@ def device_alerts(
         .withColumn("_o", F.col("consecutive_failures"))
         .select("device_name", "ts", "_us", "_o", "consecutive_failures", "error", "delivered")
     )
-    fired = _bursts(candidates, cooldown_minutes).groupBy("device_name", "_burst").applyInPandas(
-        _cooldown(cooldown_minutes),
-        "device_name string, ts timestamp_ntz, consecutive_failures bigint, error string, delivered boolean",
-    )
+    fired = _fired(candidates, cooldown_minutes)
     device = fired.select(
         "device_name",
         "ts",

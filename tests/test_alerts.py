@@ -92,3 +92,17 @@ def test_failure_streaks_match_reference_sql(spark, request, folder):
     got = A.failure_streaks(table(spark, data_dir, "poll_outcomes")).select(
         "device_name", "ts", "ok", "consecutive_failures")
     assert_same_rows(got, expected, got.columns)
+
+
+def test_long_failure_burst_matches_brute_force(spark):
+    # A device failing for 40 hours: polls every 7 minutes, a success every 97
+    # minutes, and every fifth alert mail failing; made up for the test.
+    rows = []
+    for m in range(0, 40 * 60, 7):
+        ok = m % 97 < 7
+        rows.append((T0 + dt.timedelta(minutes=m), "Room 9", "device", ok, None if ok else "timeout",
+                     None if ok else (False if m % 5 == 0 else None)))
+    outcomes = spark.createDataFrame(rows, POLL_OUTCOME_SCHEMA)
+    _, alerts, _ = _brute_force(outcomes.toPandas())
+    got = sorted((r.device_name, r.ts, r.consecutive_failures, r.delivered) for r in A.device_alerts(outcomes).collect())
+    assert got == alerts and len(alerts) > 30
