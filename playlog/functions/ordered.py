@@ -43,18 +43,18 @@ def with_previous(
         .withColumn("_b", F.expr(f"_us div {bucket_us}"))
     )
     w = Window.partitionBy("_pk", "_b").orderBy("_us", *[F.col(c).asc_nulls_first() for c in tiebreak])
-    rows = (
-        base.withColumn("_prev", F.lag(carry_struct).over(w))
-        .withColumn("_first", F.lag(F.lit(True)).over(w).isNull())
-        .withColumn("_last", F.lead(F.lit(True)).over(w).isNull())
+    rows = base.withColumn("_prev", F.lag(carry_struct).over(w)).withColumn(
+        "_first", F.lag(F.lit(True)).over(w).isNull()
     )
-    # The last row of every bucket comes out of the same window, so both uses
-    # below read one shuffle of the input.
+    # The last row of every bucket, in the window's order (struct comparison is
+    # field by field with NULLs first). As a partial aggregate it is reduced
+    # map-side, so this branch shuffles about one row per key and bucket.
+    order = F.struct("_us", *[F.col(c) for c in tiebreak], carry_struct.alias("_c"))
     wk = Window.partitionBy("_pk").orderBy("_b")
     lasts = (
-        rows.where(F.col("_last"))
-        .select("_pk", "_b", carry_struct.alias("_c"))
-        .withColumn("_prev_last", F.lag("_c").over(wk))
+        base.groupBy("_pk", "_b")
+        .agg(F.max(order).alias("_last"))
+        .withColumn("_prev_last", F.lag(F.col("_last._c")).over(wk))
         .withColumn("_first_bucket", F.lag(F.lit(True)).over(wk).isNull())
     )
     if seeds is not None:
@@ -66,5 +66,5 @@ def with_previous(
     return (
         rows.join(boundary, ["_pk", "_b"], "left")
         .withColumn("_prev", F.when(F.col("_first"), F.col("_prev_last")).otherwise(F.col("_prev")))
-        .drop("_prev_last", "_last")
+        .drop("_prev_last")
     )
