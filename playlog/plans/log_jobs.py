@@ -104,7 +104,9 @@ def pause_seeds(log_rows: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataF
     the per-device maxima.
     """
     names = batch.select("device_name").where(F.col("device_name").isNotNull()).distinct()
-    per_pair = _newest(log_rows.join(names, "device_name", "left_semi"), ["device_name", "user_name"])
+    # One row per stored (device, user) pair of the batch's devices, computed
+    # once for both rules.
+    per_pair = stage(_newest(log_rows.join(names, "device_name", "left_semi"), ["device_name", "user_name"]))
     per_device = _newest(per_pair, ["device_name"])
     accounts = per_pair.where(F.col("user_name").isNotNull())
     return per_device, accounts
