@@ -18,6 +18,26 @@ from playlog.operators.repair import ACCOUNT_APP, disambiguate_devices
 from playlog.operators.sessions import filter_active
 from playlog.schemas import PAYLOAD_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 
+# What the row-level ingest steps return, stated over the landing tables;
+# the tests compare the operators with them.
+FILTER_KNOWN_DEVICES_SQL = """
+SELECT * FROM device_polls
+WHERE device_name IN (SELECT device_name FROM devices WHERE model IS NOT NULL AND model <> 'Unknown')
+"""
+NORMALIZE_DEVICE_POLLS_SQL = """
+SELECT ts, device_name, address, model AS device_model,
+       CASE WHEN starts_with(device_state, 'DeviceState.') THEN substr(device_state, 13) ELSE device_state END AS state,
+       app_name AS app, title, artist, album, series_name, season_number AS season, episode_number AS episode,
+       CASE WHEN starts_with(media_type, 'MediaType.') THEN substr(media_type, 11) ELSE media_type END AS media_type,
+       position, total_time AS duration, CAST(NULL AS VARCHAR) AS user_name
+FROM device_polls
+"""
+INFER_MEDIA_TYPE_SQL = """
+SELECT ts, device_name, address, device_model, state, app, title, artist, album, series_name, season, episode, CASE WHEN media_type IS NULL OR media_type = 'Unknown' THEN CASE WHEN contains(device_model, 'HomePod') THEN 'Music' WHEN contains(device_model, 'AppleTV') THEN 'Video' ELSE media_type END ELSE media_type END AS media_type, position, duration, user_name
+FROM now_playing
+"""
+
+
 UNKNOWN_MODEL = "Unknown"
 STATE_ENUM_PREFIX = "DeviceState."
 MEDIA_TYPE_ENUM_PREFIX = "MediaType."

@@ -23,6 +23,30 @@ from playlog.operators.repair import (
 from playlog.schemas import SNAPSHOT_COLUMNS
 
 
+# What the quality reports return over a ``now_playing`` relation; the
+# tests compare the operators with them.
+MEDIA_SHARE_SQL = """
+SELECT media_type, count(*) AS count,
+       CAST(round(CAST(count(*) AS DECIMAL(38, 6)) * 100 / CAST(sum(count(*)) OVER () AS DECIMAL(38, 6)), 2)
+            AS DOUBLE) AS percentage
+FROM now_playing
+GROUP BY media_type
+"""
+GENERIC_DEVICE_COUNTS_SQL = """
+SELECT 'before' AS phase, device_name, user_name, count(*) AS cnt
+FROM now_playing
+WHERE device_name IN ('iPhone', 'iPad') AND user_name IS NOT NULL
+GROUP BY device_name, user_name
+UNION ALL
+SELECT 'after' AS phase, name AS device_name, user_name, count(*) AS cnt
+FROM (SELECT CASE WHEN device_name IN ('iPhone', 'iPad') AND user_name IS NOT NULL
+                  THEN device_name || ' (' || user_name || ')' ELSE device_name END AS name, user_name
+      FROM now_playing)
+WHERE starts_with(name, 'iPhone') OR starts_with(name, 'iPad')
+GROUP BY name, user_name
+"""
+
+
 def media_distribution(df: DataFrame) -> DataFrame:
     """Rows per ``(device_name, device_model, media_type)``; NULLs are their own groups."""
     return (

@@ -14,6 +14,36 @@ from playlog.functions.expressions import strip_prefix
 from playlog.functions.joins import broadcast_if_small
 from playlog.schemas import SNAPSHOT_COLUMNS
 
+# What the repairs return, stated over a ``now_playing`` relation (and
+# ``device_mapping``); the tests compare the operators with them.
+EXTRACT_USER_NAME_SQL = """
+SELECT ts, device_name, address, device_model, state, app, title, artist, album, series_name, season, episode, media_type, position, duration, CASE WHEN app = 'Spotify' AND user_name IS NULL AND device_name LIKE 'Spotify (%):%' THEN regexp_extract(device_name, 'Spotify \\(([^)]+)\\):', 1) ELSE user_name END AS user_name
+FROM now_playing
+"""
+STRIP_DEVICE_PREFIX_SQL = """
+SELECT ts, CASE WHEN device_name LIKE 'Spotify (%):%' THEN regexp_replace(device_name, '^Spotify \\([^)]+\\): ', '') ELSE device_name END AS device_name, address, device_model, state, app, title, artist, album, series_name, season, episode, media_type, position, duration, user_name
+FROM now_playing
+"""
+STRIP_MODEL_PREFIX_SQL = """
+SELECT ts, device_name, address, CASE WHEN starts_with(device_model, 'Spotify-') THEN substr(device_model, 9) ELSE device_model END AS device_model, state, app, title, artist, album, series_name, season, episode, media_type, position, duration, user_name
+FROM now_playing
+"""
+DISAMBIGUATE_DEVICES_SQL = """
+SELECT ts, CASE WHEN device_name IN ('iPhone', 'iPad') AND user_name IS NOT NULL THEN device_name || ' (' || user_name || ')' ELSE device_name END AS device_name, address, device_model, state, app, title, artist, album, series_name, season, episode, media_type, position, duration, user_name
+FROM now_playing
+"""
+BACKFILL_DEVICE_MODEL_SQL = """
+SELECT n.ts, n.device_name, address, CASE WHEN n.device_model IS NOT NULL THEN n.device_model WHEN contains(n.device_name, 'HomePod') THEN 'HomePodMini' ELSE m.mapped END AS device_model, state, app, title, artist, album, series_name, season, episode, media_type, position, duration, user_name
+FROM now_playing n
+LEFT JOIN (SELECT device_name, max(device_model) AS mapped FROM device_mapping
+           WHERE device_model IS NOT NULL GROUP BY device_name) m ON n.device_name = m.device_name
+"""
+REPAIR_MEDIA_TYPE_SQL = """
+SELECT ts, device_name, address, device_model, state, app, title, artist, album, series_name, season, episode, CASE WHEN media_type = 'Unknown' THEN CASE WHEN contains(device_model, 'HomePod') THEN 'Music' WHEN artist IS NOT NULL THEN 'Music' WHEN series_name IS NOT NULL THEN 'Video' ELSE media_type END ELSE media_type END AS media_type, position, duration, user_name
+FROM now_playing
+"""
+
+
 # Legacy account rows were named 'Spotify (<user>): <device>'.
 LEGACY_ACCOUNT_LIKE = "Spotify (%):%"
 LEGACY_USER_PATTERN = r"Spotify \(([^)]+)\):"
