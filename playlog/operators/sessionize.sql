@@ -1,48 +1,4 @@
--- Sessions of the snapshot log, written plainly with one window per media key.
--- Used by the tests as an independent statement of what sessionize returns.
-WITH active AS (
-    SELECT *,
-           CASE WHEN app = 'YouTube TV' THEN 45 WHEN media_type = 'Video' THEN 30 ELSE 10 END AS threshold_minutes
-    FROM now_playing
-    WHERE state IN ('Playing', 'Paused')
-), gaps AS (
-    SELECT *,
-           LAG(ts) OVER (PARTITION BY device_name, title, series_name, season, episode, artist, album
-                         ORDER BY ts, threshold_minutes) AS prev_ts
-    FROM active
-), flags AS (
-    SELECT *,
-           CASE WHEN prev_ts IS NULL
-                  OR date_diff('microsecond', prev_ts, ts) > CAST(threshold_minutes AS BIGINT) * 60000000
-                THEN 1 ELSE 0 END AS is_new_session
-    FROM gaps
-), numbered AS (
-    SELECT *,
-           SUM(is_new_session) OVER (PARTITION BY device_name, title, series_name, season, episode, artist, album
-                                     ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_id
-    FROM flags
-), rolled AS (
-    SELECT device_name, title, artist, album, series_name, season, episode, media_type,
-           (max({'t': ts, 'v': app}) FILTER (WHERE app IS NOT NULL)).v AS app,
-           (max({'t': ts, 'v': user_name}) FILTER (WHERE user_name IS NOT NULL)).v AS user_name,
-           (max({'t': ts, 'v': address}) FILTER (WHERE address IS NOT NULL)).v AS address,
-           (max({'t': ts, 'v': device_model}) FILTER (WHERE device_model IS NOT NULL)).v AS device_model,
-           min(ts) AS session_start, max(ts) AS session_end,
-           max(position) AS max_position, min(position) AS min_position, max(duration) AS max_duration,
-           count(*) AS num_entries, CAST(session_id AS BIGINT) AS session_id
-    FROM numbered
-    GROUP BY device_name, title, artist, album, series_name, season, episode, media_type, session_id
-), measured AS (
-    SELECT *,
-           CASE WHEN num_entries = 1 AND max_duration IS NOT NULL THEN max_duration
-                WHEN max_position IS NOT NULL THEN max_position - min_position
-                ELSE date_diff('microsecond', session_start, session_end) / 1e6 END AS watch_time_seconds,
-           CASE WHEN max_duration > 0 AND max_position IS NOT NULL
-                THEN round(100.0 * max_position / max_duration, 1) END AS completion_pct
-    FROM rolled
-)
-SELECT device_name, title, artist, album, series_name, season, episode, media_type, app, user_name, address,
-       device_model, session_start, session_end, max_position AS max_position_reached,
-       max_duration AS media_duration, watch_time_seconds, completion_pct, num_entries, session_id
-FROM measured
+-- Sessions of the snapshot log that were watched at least 30 seconds; the tests
+-- compare sessionize with it. It reads the statement in session_metrics.sql.
+SELECT * FROM ({session_metrics}) AS sessions
 WHERE watch_time_seconds >= 30

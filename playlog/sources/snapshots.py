@@ -18,6 +18,23 @@ from playlog.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
 from playlog.sources.storage import has_data_files, path_exists
 
 
+# The three log generations combined by name, over ``now_playing_v1``,
+# ``now_playing_v2`` and ``now_playing``; the tests compare conform_schema with it.
+CONFORM_SCHEMA_SQL = """
+SELECT ts, device_name, address, CAST(NULL AS VARCHAR) AS device_model, state, app, title, artist, album,
+       series_name, season, episode, media_type, position, duration, CAST(NULL AS VARCHAR) AS user_name
+FROM now_playing_v1
+UNION ALL
+SELECT ts, device_name, address, device_model, state, app, title, artist, album,
+       series_name, season, episode, media_type, position, duration, CAST(NULL AS VARCHAR) AS user_name
+FROM now_playing_v2
+UNION ALL
+SELECT ts, device_name, address, device_model, state, app, title, artist, album,
+       series_name, season, episode, media_type, position, duration, user_name
+FROM now_playing
+"""
+
+
 def conform_columns(df: DataFrame, schema=SNAPSHOT_SCHEMA) -> list[Column]:
     """Columns of ``schema`` taken from ``df`` by name; missing ones are typed NULLs."""
     present = set(df.columns)

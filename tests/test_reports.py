@@ -109,3 +109,18 @@ def test_watch_time_by_device_matches_reference_sql(sessions, pdf):
     con.register("sessions", pdf)
     expected = con.execute(R.WATCH_TIME_BY_DEVICE_SQL).df()
     assert_same_rows(R.watch_time_by_device(sessions), expected, ["device_name", "total_hours", "num_sessions"])
+
+
+def test_media_type_and_daily_reports_match_reference_sql(sessions, pdf):
+    import duckdb
+
+    from tests.helpers import assert_same_rows
+
+    con = duckdb.connect()
+    con.register("sessions", pdf)
+    assert_same_rows(R.watch_time_by_media_type(sessions), con.execute(R.WATCH_TIME_BY_MEDIA_TYPE_SQL).df(),
+                     ["media_type", "total_hours", "num_sessions"])
+    got = R.daily_usage(sessions, dt.date(2024, 5, 31))
+    expected = con.execute(R.DAILY_USAGE_SQL.format(since="2024-05-24 00:00:00")).df()
+    expected["date"] = expected["date"].map(lambda d: d.date() if hasattr(d, "date") else d)
+    assert_same_rows(got, expected, ["date", "num_sessions", "total_hours", "num_devices_used"])

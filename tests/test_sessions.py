@@ -6,7 +6,6 @@ from playlog.plans.tables import table
 from tests.conftest import at, snapshots
 from tests.helpers import assert_same_rows, duck
 
-SESSIONIZE_SQL = open(S.__file__.replace("sessions.py", "sessionize.sql")).read()
 
 # (seconds, position, duration, media_type, app) -> (session_id, num_entries, watch, completion)
 CASES = {
@@ -84,8 +83,10 @@ def test_sessions_span_buckets(spark):
 def test_sessionize_matches_reference_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     got = S.sessionize(table(spark, data_dir, "now_playing"))
-    expected = duck(data_dir, ["now_playing"]).execute(SESSIONIZE_SQL).df()
+    expected = duck(data_dir, ["now_playing"]).execute(S.SESSIONIZE_SQL).df()
     assert_same_rows(got, expected, got.columns)
+    metrics = S.session_metrics(table(spark, data_dir, "now_playing"))
+    assert_same_rows(metrics, duck(data_dir, ["now_playing"]).execute(S.SESSION_METRICS_SQL).df(), got.columns)
 
 
 def test_bucket_width_does_not_change_sessions(spark, odd):

@@ -85,3 +85,13 @@ def test_append_is_idempotent_per_batch(spark):
     assert log.read_batch("b1").count() == 2
     days = sorted({r.day for r in log.read_with_day().collect()})
     assert len(days) == 2
+
+
+def test_conform_schema_matches_reference_sql(spark, sf001):
+    from playlog.plans.tables import table
+    from playlog.sources.snapshots import CONFORM_SCHEMA_SQL
+    from tests.helpers import duck
+
+    got = conform_schema(*(table(spark, sf001, n) for n in ("now_playing_v1", "now_playing_v2", "now_playing")))
+    expected = duck(sf001, ["now_playing", "now_playing_v1", "now_playing_v2"]).execute(CONFORM_SCHEMA_SQL).df()
+    assert_same_rows(got, expected, got.columns)
