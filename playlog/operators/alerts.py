@@ -39,6 +39,58 @@ SELECT device_name, ts, ok,
 FROM marked
 """
 
+# The alert decision walked candidate by candidate with a recursive CTE, over
+# ``poll_outcomes``; the tests compare device_alerts and alert_state with it.
+_ALERT_WALK_SQL = """
+WITH RECURSIVE ordered AS (
+    SELECT device_name, ts, ok, error, delivered,
+           SUM(CASE WHEN ok THEN 0 ELSE 1 END) OVER w AS failures_so_far,
+           ROW_NUMBER() OVER w AS poll_no
+    FROM poll_outcomes
+    WHERE kind = 'device'
+    WINDOW w AS (PARTITION BY device_name ORDER BY ts, ok DESC, error NULLS FIRST, delivered NULLS FIRST
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), streaks AS (
+    SELECT *,
+           failures_so_far - COALESCE(MAX(CASE WHEN ok THEN failures_so_far END) OVER (
+               PARTITION BY device_name ORDER BY poll_no
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS streak
+    FROM ordered
+), candidates AS (
+    SELECT device_name, ts, CAST(streak AS BIGINT) AS streak, error, COALESCE(delivered, TRUE) AS delivered,
+           ROW_NUMBER() OVER (PARTITION BY device_name ORDER BY poll_no) AS n
+    FROM streaks
+    WHERE NOT ok AND streak >= 3
+), walk AS (
+    SELECT device_name, n, TRUE AS fired, CASE WHEN delivered THEN ts END AS last_delivered
+    FROM candidates WHERE n = 1
+    UNION ALL
+    SELECT c.device_name, c.n,
+           w.last_delivered IS NULL OR c.ts - w.last_delivered >= INTERVAL 60 MINUTE,
+           CASE WHEN (w.last_delivered IS NULL OR c.ts - w.last_delivered >= INTERVAL 60 MINUTE) AND c.delivered
+                THEN c.ts ELSE w.last_delivered END
+    FROM walk w JOIN candidates c ON c.device_name = w.device_name AND c.n = w.n + 1
+)
+"""
+DEVICE_ALERTS_SQL = _ALERT_WALK_SQL + """
+SELECT c.device_name, c.ts, c.streak AS consecutive_failures, c.error,
+       'Device Error: ' || c.device_name AS subject, c.delivered
+FROM walk w JOIN candidates c ON c.device_name = w.device_name AND c.n = w.n
+WHERE w.fired
+UNION ALL
+SELECT device_name, ts, CAST(NULL AS BIGINT), error, 'Script Error: ' || device_name, COALESCE(delivered, TRUE)
+FROM poll_outcomes
+WHERE kind = 'script' AND NOT ok
+"""
+ALERT_STATE_SQL = _ALERT_WALK_SQL + """
+SELECT s.device_name, CAST(arg_max(s.streak, s.poll_no) AS BIGINT) AS consecutive_failures,
+       max(a.last_delivered) AS last_notified
+FROM streaks s
+LEFT JOIN (SELECT device_name, max(last_delivered) AS last_delivered FROM walk GROUP BY device_name) a
+       ON a.device_name = s.device_name
+GROUP BY s.device_name
+"""
+
 DEFAULT_THRESHOLD = 3
 DEFAULT_COOLDOWN_MINUTES = 60
 DEFAULT_BUCKET_MINUTES = 60

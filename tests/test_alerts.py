@@ -106,3 +106,15 @@ def test_long_failure_burst_matches_brute_force(spark):
     _, alerts, _ = _brute_force(outcomes.toPandas())
     got = sorted((r.device_name, r.ts, r.consecutive_failures, r.delivered) for r in A.device_alerts(outcomes).collect())
     assert got == alerts and len(alerts) > 30
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_alerts_and_state_match_reference_sql(spark, request, folder):
+    from tests.helpers import assert_same_rows, duck
+
+    data_dir = request.getfixturevalue(folder)
+    outcomes = table(spark, data_dir, "poll_outcomes")
+    con = duck(data_dir, ["poll_outcomes"])
+    assert_same_rows(A.device_alerts(outcomes), con.execute(A.DEVICE_ALERTS_SQL).df(), A.ALERT_COLUMNS)
+    assert_same_rows(A.alert_state(outcomes), con.execute(A.ALERT_STATE_SQL).df(),
+                     ["device_name", "consecutive_failures", "last_notified"])
