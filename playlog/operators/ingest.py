@@ -48,6 +48,27 @@ ACCOUNT_PAUSE_IDENTITY = ["title", "artist", "album"]
 MAX_BROADCAST_DEVICES = 1_000_000
 
 
+# The pause rules stated with one window per key over ``now_playing``; the
+# tests compare the operators with them.
+SUPPRESS_PAUSED_DEVICE_SQL = """
+SELECT ts, device_name, address, device_model, state, app, title, artist, album, series_name, season, episode, media_type, position, duration, user_name
+FROM (SELECT *, LAG(state) OVER w AS prev_state, LAG(app) OVER w AS prev_app, LAG(title) OVER w AS prev_title, LAG(series_name) OVER w AS prev_series_name, LAG(season) OVER w AS prev_season, LAG(episode) OVER w AS prev_episode, LAG(media_type) OVER w AS prev_media_type
+      FROM now_playing
+      WINDOW w AS (PARTITION BY device_name ORDER BY ts, address NULLS FIRST, device_model NULLS FIRST, state NULLS FIRST, app NULLS FIRST, title NULLS FIRST, artist NULLS FIRST, album NULLS FIRST, series_name NULLS FIRST, season NULLS FIRST, episode NULLS FIRST, media_type NULLS FIRST, position NULLS FIRST, duration NULLS FIRST, user_name NULLS FIRST))
+WHERE NOT COALESCE(state = 'Paused' AND prev_state = 'Paused' AND app IS NOT DISTINCT FROM prev_app AND title IS NOT DISTINCT FROM prev_title AND series_name IS NOT DISTINCT FROM prev_series_name AND season IS NOT DISTINCT FROM prev_season AND episode IS NOT DISTINCT FROM prev_episode AND media_type IS NOT DISTINCT FROM prev_media_type, FALSE)
+"""
+SUPPRESS_PAUSED_ACCOUNT_SQL = """
+SELECT ts, device_name, address, device_model, state, app, title, artist, album, series_name, season, episode, media_type, position, duration, user_name
+FROM (SELECT *, LAG(state) OVER w AS prev_state, LAG(title) OVER w AS prev_title, LAG(artist) OVER w AS prev_artist, LAG(album) OVER w AS prev_album
+      FROM now_playing
+      WHERE user_name IS NOT NULL
+      WINDOW w AS (PARTITION BY device_name, user_name ORDER BY ts, address NULLS FIRST, device_model NULLS FIRST, state NULLS FIRST, app NULLS FIRST, title NULLS FIRST, artist NULLS FIRST, album NULLS FIRST, series_name NULLS FIRST, season NULLS FIRST, episode NULLS FIRST, media_type NULLS FIRST, position NULLS FIRST, duration NULLS FIRST))
+WHERE NOT COALESCE(state = 'Paused' AND prev_state = 'Paused' AND title IS NOT DISTINCT FROM prev_title AND artist IS NOT DISTINCT FROM prev_artist AND album IS NOT DISTINCT FROM prev_album, FALSE)
+UNION ALL
+SELECT ts, device_name, address, device_model, state, app, title, artist, album, series_name, season, episode, media_type, position, duration, user_name FROM now_playing WHERE user_name IS NULL
+"""
+
+
 def known_devices(devices: DataFrame) -> DataFrame:
     """Distinct device names that some inventory listing gives a real model."""
     return (

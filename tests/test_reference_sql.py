@@ -22,6 +22,9 @@ CASES = {
         lambda t: I.filter_known_devices(t("device_polls"), t("devices")), I.FILTER_KNOWN_DEVICES_SQL),
     "normalize_device_polls": (lambda t: I.normalize_device_polls(t("device_polls")), I.NORMALIZE_DEVICE_POLLS_SQL),
     "infer_media_type": (lambda t: I.infer_media_type(t("now_playing")), I.INFER_MEDIA_TYPE_SQL),
+    "suppress_paused_device": (lambda t: I.suppress_paused_device(t("now_playing")), I.SUPPRESS_PAUSED_DEVICE_SQL),
+    "suppress_paused_account": (
+        lambda t: I.suppress_paused_account(t("now_playing")), I.SUPPRESS_PAUSED_ACCOUNT_SQL),
     "media_share": (lambda t: Q.media_share(t("now_playing")), Q.MEDIA_SHARE_SQL),
     "generic_device_counts": (lambda t: Q.generic_device_counts(t("now_playing")), Q.GENERIC_DEVICE_COUNTS_SQL),
 }
