@@ -1,9 +1,9 @@
 """The snapshot log: reading by name, conforming generations and appending batches.
 
-Layout: ``<log>/day=<date>/batch=<id>/part-*.parquet``. Day partitions let
-date filters prune files; the batch level makes an append idempotent, because
-rerunning a batch replaces exactly that batch's folders and touches no other
-file.
+Layout: ``<log>/day=<date>/batch=<id>/part-*.parquet`` plus a marker per
+committed batch in ``<log>/_batches``. Day partitions let date filters prune
+files; the batch level makes an append idempotent, because a batch that is
+already in the store is not written again.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from playlog.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
-from playlog.sources.storage import has_data_files, path_exists
+from playlog.sources.storage import glob_exists, has_data_files, path_exists, write_text_file
 
 
 # The three log generations combined by name, over ``now_playing_v1``,
@@ -87,20 +87,26 @@ def append_snapshots(
     """Append rows of any log generation to the store at ``path``, by column name.
 
     Rows are written into ``day`` partitions under this batch's own folder;
-    existing files are never rewritten. Passing the same ``batch_id`` again
-    replaces that batch instead of adding it twice. Returns the batch id.
+    existing files are never rewritten or removed. A batch id that is already
+    in the store is not written again, so rerunning a batch after a failure or
+    a restart adds it once. Spark publishes a write's files when the job
+    commits, so a failed attempt leaves nothing behind. Returns the batch id.
     """
     batch_id = batch_id or uuid.uuid4().hex
+    if batch_present(df.sparkSession, path, batch_id):
+        return batch_id
     out = conform(df, schema).withColumn("day", F.to_date("ts")).withColumn("batch", F.lit(batch_value(batch_id)))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "batch")
-        .parquet(path)
-    )
+    out.write.mode("append").partitionBy("day", "batch").parquet(path)
+    write_text_file(df.sparkSession, f"{path}/_batches/{batch_value(batch_id)}", batch_id)
     return batch_id
 
 
+def batch_present(spark: SparkSession, path: str, batch_id: str) -> bool:
+    """True when the store already holds (or has committed) this batch."""
+    value = batch_value(batch_id)
+    return path_exists(spark, f"{path}/_batches/{value}") or glob_exists(spark, f"{path}/day=*/batch={value}")
+
+
 def batch_value(batch_id: str) -> str:
     """The stored ``batch`` partition value of a batch id (a prefix keeps it textual)."""
     return f"b-{batch_id}"

@@ -41,6 +41,13 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """True when some path matches the Hadoop glob ``pattern``."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return found is not None and len(found) > 0
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, failing if it already exists."""
     fs, p = _fs(spark, path)

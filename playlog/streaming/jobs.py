@@ -28,7 +28,7 @@ from playlog.schemas import (
 )
 from playlog.sources.session_store import SessionStore
 from playlog.sources.snapshots import append_snapshots, conform, read_batch, read_store
-from playlog.sources.storage import has_data_files, path_exists, read_current, write_version
+from playlog.sources.storage import glob_exists, has_data_files, path_exists, read_current, write_version
 from playlog.streaming import state as ST
 
 
@@ -190,13 +190,11 @@ def latest_snapshot_stream(spark: SparkSession, log: str, out: str, max_files: i
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("_batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch")
-            .parquet(f"{out}/updates")
-        )
+        # A replayed micro-batch finds its updates already written.
+        if glob_exists(spark, f"{out}/updates/_batch={batch_id}"):
+            return
+        batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").partitionBy("_batch").parquet(
+            f"{out}/updates")
 
     run_until_caught_up(
         board.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint")
@@ -215,8 +213,8 @@ def session_stream(
 
     Every micro-batch is appended to a log segment under its batch id; the
     session store then rebuilds the buckets and renumbers the media keys that
-    the batch touches. Replaying a batch after a restart rewrites the same
-    segment and produces the same table.
+    the batch touches. A batch replayed after a restart is found in the
+    segment and not added twice, and the refresh gives the same table again.
     """
     segment = f"{out}/log"
     store = SessionStore(spark, f"{out}/store")
