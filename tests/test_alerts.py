@@ -84,7 +84,7 @@ def test_streaks_and_alerts_match_brute_force(spark, request, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_failure_streaks_match_reference_sql(spark, request, folder):
+def test_failure_streaks_match_sql_statement(spark, request, folder):
     from tests.helpers import assert_same_rows, duck
 
     data_dir = request.getfixturevalue(folder)
@@ -109,7 +109,7 @@ def test_long_failure_burst_matches_brute_force(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_alerts_and_state_match_reference_sql(spark, request, folder):
+def test_alerts_and_state_match_sql_statement(spark, request, folder):
     from tests.helpers import assert_same_rows, duck
 
     data_dir = request.getfixturevalue(folder)

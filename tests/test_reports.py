@@ -100,7 +100,7 @@ def test_sessions_in_range_keep_full_numbering(sessions, pdf):
     assert len(got) == len(expected) and set(got.session_id) == set(expected.session_id)
 
 
-def test_watch_time_by_device_matches_reference_sql(sessions, pdf):
+def test_watch_time_by_device_matches_sql_statement(sessions, pdf):
     import duckdb
 
     from tests.helpers import assert_same_rows
@@ -111,7 +111,7 @@ def test_watch_time_by_device_matches_reference_sql(sessions, pdf):
     assert_same_rows(R.watch_time_by_device(sessions), expected, ["device_name", "total_hours", "num_sessions"])
 
 
-def test_media_type_and_daily_reports_match_reference_sql(sessions, pdf):
+def test_media_type_and_daily_reports_match_sql_statement(sessions, pdf):
     import duckdb
 
     from tests.helpers import assert_same_rows

@@ -80,7 +80,7 @@ def test_sessions_span_buckets(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_sessionize_matches_reference_sql(spark, request, folder):
+def test_sessionize_matches_sql_statement(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     got = S.sessionize(table(spark, data_dir, "now_playing"))
     expected = duck(data_dir, ["now_playing"]).execute(S.SESSIONIZE_SQL).df()

@@ -87,7 +87,7 @@ def test_append_is_idempotent_per_batch(spark):
     assert len(days) == 2
 
 
-def test_conform_schema_matches_reference_sql(spark, sf001):
+def test_conform_schema_matches_sql_statement(spark, sf001):
     from playlog.plans.tables import table
     from playlog.sources.snapshots import CONFORM_SCHEMA_SQL
     from tests.helpers import duck

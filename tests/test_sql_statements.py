@@ -1,4 +1,4 @@
-"""Row-level operators against their reference statements, on whole tables."""
+"""Row-level operators against their SQL statements, on whole tables."""
 
 import pytest
 
@@ -32,7 +32,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_operator_matches_reference_sql(spark, request, folder, name):
+def test_operator_matches_sql_statement(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     build, sql = CASES[name]
     got = build(lambda n: table(spark, data_dir, n))
