@@ -96,7 +96,9 @@ def append_snapshots(
     if batch_present(df.sparkSession, path, batch_id):
         return batch_id
     out = conform(df, schema).withColumn("day", F.to_date("ts")).withColumn("batch", F.lit(batch_value(batch_id)))
-    out.write.mode("append").partitionBy("day", "batch").parquet(path)
+    # Range partitioning on (day, ts) gives each task a contiguous stretch of
+    # time: few files per day, and a day that holds most rows is still split.
+    out.repartitionByRange("day", "ts").write.mode("append").partitionBy("day", "batch").parquet(path)
     write_text_file(df.sparkSession, f"{path}/_batches/{batch_value(batch_id)}", batch_id)
     return batch_id
 
