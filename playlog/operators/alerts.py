@@ -166,7 +166,9 @@ def _bucket_anchors(candidates: DataFrame, width_us: int) -> DataFrame:
     by device and bucket. No step groups a whole device.
 
     Returns ``device_name, _cb, _anchor`` with ``_anchor`` a ``struct(us, o)``
-    or NULL.
+    or NULL. Runs two small jobs while building the plan: one to find the
+    longest run, and one per doubling round to stage its table in the shared
+    checkpoint folder (which keeps the plan from doubling in size each round).
     """
     anchor_type = "struct<us:bigint,o:bigint>"
     delivered = candidates.where(F.col("delivered")).select("device_name", "_cb", "_us", "_o")
