@@ -25,19 +25,8 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in fractional seconds, microseconds included."""
-    return micros_between(start, end) / F.lit(float(MICROS_PER_SECOND))
 
 
-def round_half_up(value: Column, digits: int) -> Column:
-    """Round half away from zero on the exact decimal value, as a double.
-
-    The input is taken as ``decimal(38, 6)``; callers pass sums and quotients of
-    microsecond-exact quantities, so the result does not depend on the order in
-    which rows were added.
-    """
-    return F.round(value.cast("decimal(38,6)"), digits).cast("double")
 
 
 def hours_from_seconds(total_seconds: Column) -> Column:
@@ -55,12 +44,6 @@ def exact_seconds(value: Column) -> Column:
     return value.cast("decimal(38,6)")
 
 
-def null_safe_equal(columns: list[str], left: str, right: str) -> Column:
-    """All ``left.c <=> right.c`` for the listed columns of two struct columns."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond
 
 
 def strip_prefix(column: str, prefix: str) -> Column:

@@ -16,7 +16,7 @@ from playlog.functions.joins import broadcast_if_small
 from playlog.functions.ordered import with_previous
 from playlog.operators.repair import ACCOUNT_APP, disambiguate_devices
 from playlog.operators.sessions import filter_active
-from playlog.schemas import PAYLOAD_SCHEMA, SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
+from playlog.schemas import PAYLOAD_SCHEMA, SNAPSHOT_COLUMNS
 
 # What the row-level ingest steps return, stated over the landing tables;
 # the tests compare the operators with them.
@@ -292,6 +292,3 @@ def account_rows(raw: DataFrame) -> DataFrame:
     """Account polls up to the pause rule: parsed, flattened, generic names disambiguated."""
     return normalize_account_polls(raw).transform(disambiguate_devices)
 
-
-def empty_snapshots(spark) -> DataFrame:
-    return spark.createDataFrame([], SNAPSHOT_SCHEMA)

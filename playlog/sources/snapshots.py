@@ -75,10 +75,6 @@ def read_snapshots(spark: SparkSession, path: str, create: bool = True) -> DataF
     return conform(spark.read.parquet(path))
 
 
-def read_log_with_day(spark: SparkSession, path: str) -> DataFrame:
-    """The log store read back with its ``day`` partition column."""
-    df = spark.read.parquet(path)
-    return conform(df).withColumn("day", F.col("day").cast("date") if "day" in df.columns else F.to_date("ts"))
 
 
 def append_snapshots(
@@ -138,6 +134,5 @@ __all__ = [
     "conform",
     "conform_schema",
     "read_batch",
-    "read_log_with_day",
     "read_snapshots",
 ]
