@@ -184,7 +184,8 @@ def in_parts(texts, characters: int = 1_000_000) -> Iterator[list]:
         if size >= characters:
             yield part
             part, size = [], 0
-    yield part
+    if part:
+        yield part
 
 
 def encoder(pieces: Pieces):
@@ -278,7 +279,8 @@ def encode_column(df: DataFrame, text: Column, path: str | None = None, ranked:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         run = encoder(shared.value)
         for batch in batches:
-            yield pd.Series(list(run(batch)), dtype=object)
+            for part in in_parts(batch):
+                yield pd.Series(list(run(part)), dtype=object)
 
     return encode(text)
 
@@ -298,11 +300,16 @@ def decode_column(df: DataFrame, ids: Column, path: str | None = None) -> Column
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Each document's id, piece ids, their number, and whether decoding gives its text back exactly."""
-    encoded = docs.select("doc_id", "text", encode_column(docs, F.col("text"), path).alias("piece_ids"))
-    decoded = decode_column(docs, F.col("piece_ids"), path)
-    return encoded.select(
-        "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        decoded.eqNullSafe(F.col("text")).alias("exact"),
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(load_pieces(path))
+
+    @F.pandas_udf("piece_ids array<int>, exact boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        run, back = encoder(shared.value), decoder(shared.value)
+        for batch in batches:
+            for part in in_parts(batch):
+                ids = list(run(part))
+                exact = [x is None or back(x) == t for x, t in zip(ids, part)]
+                yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "exact": exact})
+
+    encoded = docs.select("doc_id", encode("text").alias("e"))
+    return encoded.select("doc_id", "e.piece_ids", F.size("e.piece_ids").cast("long").alias("n_pieces"), "e.exact")
