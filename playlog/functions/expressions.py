@@ -25,18 +25,29 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
+def rounded_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
+    """``round(numerator / denominator, digits)`` of whole numbers, half away from zero.
+
+    Rounds once, by whole-number division: a decimal quotient would already be
+    rounded to its own scale. The denominator must be positive.
+    """
+    n, d = numerator.cast("decimal(30,0)"), denominator.cast("decimal(20,0)")
+    half_up = F.call_function("div", F.abs(n) * F.lit(2 * 10**digits) + d, d * F.lit(2))
+    return F.signum(n) * half_up / F.lit(10.0**digits)
 
 
+def _whole_micros(seconds: Column) -> Column:
+    return F.round(seconds.cast("decimal(38,6)") * F.lit(MICROS_PER_SECOND), 0)
 
 
 def hours_from_seconds(total_seconds: Column) -> Column:
-    """``round(total_seconds / 3600, 2)``, half away from zero, computed on decimals."""
-    return F.round(total_seconds.cast("decimal(38,6)") / F.lit(3600), 2).cast("double")
+    """``round(total_seconds / 3600, 2)``, half away from zero."""
+    return rounded_ratio(_whole_micros(total_seconds), F.lit(60 * MICROS_PER_MINUTE), 2)
 
 
 def minutes_from_seconds(total_seconds: Column) -> Column:
-    """``round(total_seconds / 60, 1)``, half away from zero, computed on decimals."""
-    return F.round(total_seconds.cast("decimal(38,6)") / F.lit(60), 1).cast("double")
+    """``round(total_seconds / 60, 1)``, half away from zero."""
+    return rounded_ratio(_whole_micros(total_seconds), F.lit(MICROS_PER_MINUTE), 1)
 
 
 def exact_seconds(value: Column) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.expressions import strip_prefix
-from playlog.functions.joins import broadcast_if_small
 from playlog.functions.ordered import with_previous
 from playlog.operators.repair import ACCOUNT_APP, disambiguate_devices
 from playlog.operators.sessions import filter_active
@@ -45,7 +44,6 @@ UNKNOWN_DEVICE_NAME = "Unknown Device"
 # Fields compared by the pause rule of each feed.
 DEVICE_PAUSE_IDENTITY = ["app", "title", "series_name", "season", "episode", "media_type"]
 ACCOUNT_PAUSE_IDENTITY = ["title", "artist", "album"]
-MAX_BROADCAST_DEVICES = 1_000_000
 
 
 # The pause rules stated with one window per key over ``now_playing``; the
@@ -82,12 +80,9 @@ def known_devices(devices: DataFrame) -> DataFrame:
 def filter_known_devices(polls: DataFrame, devices: DataFrame) -> DataFrame:
     """Keep polls of devices the inventory lists with a model that is neither NULL nor ``Unknown``.
 
-    A semi join: a device listed several times never multiplies polls. The
-    name list is broadcast when it provably fits, else both sides shuffle and
-    adaptive execution splits skewed names.
+    A semi join: a device listed several times never multiplies polls.
     """
-    names = broadcast_if_small(known_devices(devices), MAX_BROADCAST_DEVICES)
-    return polls.join(names, "device_name", "left_semi")
+    return polls.join(known_devices(devices), "device_name", "left_semi")
 
 
 def normalize_device_polls(polls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -133,20 +128,26 @@ def json_text(payload: Column) -> Column:
     return F.regexp_replace(payload, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
 
 
-def payload_is_object(payload: Column) -> Column:
-    """True when the text is one well-formed JSON object (surrounding whitespace allowed).
+def parsed_payload(payload: Column) -> Column:
+    """The payload as the only element of a variant array; NULL if it is no well-formed JSON.
 
-    The parser stops at the object's closing brace, so text after it is
-    rejected separately.
+    The parser stops at the end of the first value, so the closing bracket
+    stands where a second value or other text would be.
     """
-    text = json_text(payload)
-    return F.json_object_keys(text).isNotNull() & text.endswith("}")
+    return F.try_parse_json(F.concat(F.lit("["), json_text(payload), F.lit("]")))
+
+
+def payload_is_object(payload: Column) -> Column:
+    """True when the text is one well-formed JSON object (surrounding whitespace allowed)."""
+    text, parsed = json_text(payload), parsed_payload(payload)
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.coalesce(text.startswith("{") & text.endswith("}") & parsed.isNotNull() & alone, F.lit(False))
 
 
 def payload_has_item(payload: Column) -> Column:
     """True when the reply's ``item`` is a JSON object with at least one key."""
-    keys = F.json_object_keys(F.get_json_object(json_text(payload), "$.item"))
-    return F.coalesce(F.size(keys), F.lit(0)) > 0
+    item = F.schema_of_variant(F.try_variant_get(parsed_payload(payload), "$[0].item", "variant"))
+    return F.coalesce(item.startswith("OBJECT<") & (item != "OBJECT<>"), F.lit(False))
 
 
 def malformed_account_payloads(raw: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlog.functions.expressions import rounded_ratio
 from playlog.operators.repair import (
     ACCOUNT_APP,
     GENERIC_DEVICE_NAMES,
@@ -67,12 +71,20 @@ def media_share(df: DataFrame) -> DataFrame:
     """
     counts = df.groupBy("media_type").agg(F.count(F.lit(1)).alias("count"))
     total = F.sum("count").over(Window.partitionBy())
-    pct = F.round(F.col("count").cast("decimal(38,0)") * F.lit(100) / total.cast("decimal(38,0)"), 2)
-    return counts.withColumn("percentage", pct.cast("double")).orderBy(
+    return counts.withColumn("percentage", rounded_ratio(F.col("count") * 100, total, 2)).orderBy(
         F.col("count").desc(), F.col("media_type").asc_nulls_last()
     )
 
 
+def migration_rules() -> dict[str, Column]:
+    """What the name and model steps of the migration match, in their order."""
+    return {
+        "extract_user_name": (F.col("app") == ACCOUNT_APP) & F.col("user_name").isNull(),
+        "strip_device_prefix": F.col("device_name").like(LEGACY_ACCOUNT_LIKE),
+        "strip_model_prefix": F.col("device_model").startswith(LEGACY_MODEL_PREFIX),
+    }
+
+
 def repair_audit(df: DataFrame, mapping: DataFrame) -> DataFrame:
     """Counts each repair rule reports while the repair chain runs over ``df``.
 
@@ -86,11 +98,7 @@ def repair_audit(df: DataFrame, mapping: DataFrame) -> DataFrame:
     and a single aggregate per ``(device_name, device_model)`` after the chain
     yields both the global counts and the per-name counts.
     """
-    flags = {
-        "extract_user_name": (F.col("app") == ACCOUNT_APP) & F.col("user_name").isNull(),
-        "strip_device_prefix": F.col("device_name").like(LEGACY_ACCOUNT_LIKE),
-        "strip_model_prefix": F.col("device_model").startswith(LEGACY_MODEL_PREFIX),
-    }
+    flags = migration_rules()
     flagged = df.select(*SNAPSHOT_COLUMNS, *[F.coalesce(c, F.lit(False)).alias(f"_f_{n}") for n, c in flags.items()])
     step3 = flagged.transform(extract_user_name).transform(strip_device_prefix).transform(strip_model_prefix)
     generic = F.col("device_name").isin(*GENERIC_DEVICE_NAMES) & F.col("user_name").isNotNull()
@@ -133,26 +141,34 @@ def repair_audit(df: DataFrame, mapping: DataFrame) -> DataFrame:
     return fixed.unionByName(names).select("rule", F.col("rows").cast("long").alias("rows"))
 
 
+def migration_matches(df: DataFrame) -> DataFrame:
+    """Rows that each step of the user-name migration matches: ``rule`` and ``rows``."""
+    flags = {rule: F.count_if(matches) for rule, matches in migration_rules().items()}
+    stack = ", ".join(f"'{n}', {n}" for n in flags)
+    counts = df.agg(*[c.alias(n) for n, c in flags.items()])
+    return counts.select(F.expr(f"stack({len(flags)}, {stack}) as (rule, rows)"))
+
+
+def generic_names_before(df: DataFrame) -> DataFrame:
+    """Rows per generic iPhone/iPad name and user in a log that is yet to be renamed."""
+    rows = df.where(F.col("device_name").isin(*GENERIC_DEVICE_NAMES) & F.col("user_name").isNotNull())
+    return _name_counts(rows, "before")
+
+
+def generic_names_after(renamed: DataFrame) -> DataFrame:
+    """Rows per name that starts with a generic one, and user, in a renamed log."""
+    starts = reduce(or_, [F.col("device_name").startswith(name) for name in GENERIC_DEVICE_NAMES])
+    return _name_counts(renamed.where(starts), "after")
+
+
+def _name_counts(rows: DataFrame, phase: str) -> DataFrame:
+    counts = rows.groupBy("device_name", "user_name").agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.select(F.lit(phase).alias("phase"), "device_name", "user_name", "cnt")
+
+
 def generic_device_counts(df: DataFrame) -> DataFrame:
     """Rows per generic iPhone/iPad name and user, before and after the renaming."""
-    before = (
-        df.where(F.col("device_name").isin(*GENERIC_DEVICE_NAMES) & F.col("user_name").isNotNull())
-        .groupBy("device_name", "user_name")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(F.lit("before").alias("phase"), "device_name", "user_name", "cnt")
-    )
-    starts = None
-    for name in GENERIC_DEVICE_NAMES:
-        cond = F.col("device_name").startswith(name)
-        starts = cond if starts is None else starts | cond
-    after = (
-        disambiguate_devices(df)
-        .where(starts)
-        .groupBy("device_name", "user_name")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .select(F.lit("after").alias("phase"), "device_name", "user_name", "cnt")
-    )
-    return before.unionByName(after)
+    return generic_names_before(df).unionByName(generic_names_after(disambiguate_devices(df)))
 
 
 def recent_app_snapshots(df: DataFrame, app: str = ACCOUNT_APP, limit: int = 5) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.expressions import strip_prefix
-from playlog.functions.joins import broadcast_if_small
 from playlog.schemas import SNAPSHOT_COLUMNS
 
 # What the repairs return, stated over a ``now_playing`` relation (and
@@ -108,16 +107,14 @@ def model_mapping(mapping: DataFrame) -> DataFrame:
 
 
 def backfill_device_model(
-    df: DataFrame, mapping: DataFrame, max_broadcast_rows: int = 1_000_000, keep_extra: bool = False
+    df: DataFrame, mapping: DataFrame, keep_extra: bool = False
 ) -> DataFrame:
     """Fill only NULL models: speaker-like names get ``HomePodMini``, else the mapping's model.
 
-    The mapping is joined by exact name; it is broadcast when its row count is
-    within ``max_broadcast_rows`` and shuffled otherwise. With ``keep_extra``
+    The mapping is joined by exact name. With ``keep_extra``
     columns beyond the 16 log columns are passed through.
     """
-    names = broadcast_if_small(model_mapping(mapping), max_broadcast_rows)
-    joined = df.join(names, "device_name", "left")
+    joined = df.join(model_mapping(mapping), "device_name", "left")
     value = (
         F.when(F.col("device_model").isNotNull(), F.col("device_model"))
         .when(F.col("device_name").contains(SPEAKER_NAME_PART), F.lit(SPEAKER_MODEL))

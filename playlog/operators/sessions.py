@@ -30,7 +30,6 @@ summary size.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,16 +44,6 @@ from playlog.functions.expressions import (
 )
 from playlog.schemas import MEDIA_KEY, SESSION_COLUMNS, SNAPSHOT_COLUMNS
 
-def _statement(name: str) -> str:
-    with open(os.path.join(os.path.dirname(__file__), name)) as f:
-        return f.read()
-
-
-# Plain statements of what session_metrics and sessionize return, over a
-# ``now_playing`` relation; the tests compare the operators with them.
-SESSION_METRICS_SQL = _statement("session_metrics.sql")
-SESSIONIZE_SQL = _statement("sessionize.sql").format(session_metrics=SESSION_METRICS_SQL)
-
 ACTIVE_STATES = ("Playing", "Paused")
 # Attributes that a session takes from its newest row where they are set.
 LATEST_ATTRIBUTES = ("app", "user_name", "address", "device_model")

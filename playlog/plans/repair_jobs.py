@@ -69,7 +69,7 @@ def device_info_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_work_dir(spark, "device_info_backfill")
     log, mapping = _log(spark, data_dir), _mapping(spark, data_dir)
     repaired = rewrite_snapshots(log, [lambda d: M.device_info_backfill(d, mapping)], f"{run}/log")
-    write_version(Q.repair_audit(log, mapping).coalesce(1), f"{run}/audit")
+    write_version(Q.repair_audit(log, mapping), f"{run}/audit")
     return repaired
 
 
@@ -78,16 +78,18 @@ def user_name_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_work_dir(spark, "user_name_migration")
     history = conform_schema(table(spark, data_dir, "now_playing_v2"), _log(spark, data_dir))
     migrated = rewrite_snapshots(history, [M.user_name_migration], f"{run}/log")
-    write_version(Q.recent_app_snapshots(migrated).coalesce(1), f"{run}/recent_app_snapshots")
+    write_version(Q.migration_matches(history), f"{run}/matches")
+    write_version(Q.recent_app_snapshots(migrated), f"{run}/recent_app_snapshots")
     return migrated
 
 
 def iphone_name_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count generic names, rename them per user, persist, and count again."""
+    """Count generic names, rename them per user, persist, and count again in the written log."""
     run = new_work_dir(spark, "iphone_name_migration")
     log = _log(spark, data_dir)
-    write_version(Q.generic_device_counts(log).coalesce(1), f"{run}/counts")
-    return rewrite_snapshots(log, [M.disambiguate_devices], f"{run}/log")
+    renamed = rewrite_snapshots(log, [M.disambiguate_devices], f"{run}/log")
+    write_version(Q.generic_names_before(log).unionByName(Q.generic_names_after(renamed)), f"{run}/counts")
+    return renamed
 
 
 def media_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,7 +129,7 @@ def rebuild_sessions(log_rows: DataFrame, run: str, as_of: dt.date, generated_at
         "daily_usage": R.daily_usage(stored, as_of),
     }
     for name, report in reports.items():
-        write_version(report.coalesce(1), f"{run}/reports/{name}")
+        write_version(report, f"{run}/reports/{name}")
     sinks.export_csv(stored, f"{run}/export_csv")
     sinks.export_parquet(stored, f"{run}/export_parquet")
     sinks.publish_snapshot(sinks.read_parquet_export(spark, f"{run}/export_parquet"), f"{run}/published", generated_at)

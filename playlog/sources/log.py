@@ -1,8 +1,8 @@
 """A snapshot log made of read-only base segments plus an appendable store.
 
 History that already exists (for example a table written by an older poller)
-is referenced in place as base segments; new batches go to the store, laid out
-as ``<store>/day=<date>/batch=<id>/``. Reading the log unions both, bound by
+is referenced in place as base segments; new batches go to the store, written
+by :func:`~playlog.sources.snapshots.append_snapshots`. Reading the log unions both, bound by
 column name to the log's schema.
 """
 
@@ -69,7 +69,7 @@ class SnapshotLog:
         return out
 
     def append(self, df: DataFrame, batch_id: str | None = None) -> str:
-        """Append a batch by column name; rerunning a batch id replaces that batch only."""
+        """Append a batch by column name; a batch id that is in the log already is not added again."""
         return append_snapshots(df, self.store, batch_id, self.schema)
 
     def read_batch(self, batch_id: str) -> DataFrame:

@@ -6,21 +6,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from playlog.schemas import MANIFEST_SCHEMA, SESSION_COLUMNS, SESSION_SCHEMA
 from playlog.sources.storage import read_current, write_version
 
-# Text formats that keep microseconds on the way out and back in.
-NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Keeps microseconds on the way out and back in.
 ZONED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 CSV_OPTIONS = {
-    "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "timestampNTZFormat": NTZ_FORMAT,
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -40,15 +40,22 @@ def read_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_csv(sessions: DataFrame, root: str) -> str:
-    """Export all sessions as CSV with a header, newest ``session_start`` first.
+    """Export all sessions as CSV with one header line, newest ``session_start`` first.
 
     Fields holding a comma, quote or line break are quoted with inner quotes
     doubled; NULL is an empty unquoted field and the empty string is ``""``.
-    The global sort range-partitions the output, so part files concatenated in
-    name order are in ``session_start`` order. Returns the export folder.
+    The global sort range-partitions the output, with the header as its first
+    row, so part files concatenated in name order are one CSV file in order.
+    Returns the export folder.
     """
-    ordered = sessions.select(*SESSION_COLUMNS).orderBy(F.col("session_start").desc_nulls_last())
-    return write_version(ordered, root, fmt="csv", **CSV_OPTIONS)
+    start = F.col("session_start").alias("_start")
+    texts = sessions.select(*[F.col(c).cast("string").alias(c) for c in SESSION_COLUMNS], start, F.lit(1).alias("_part"))
+    header = sessions.sparkSession.range(1).select(
+        *[F.lit(c).alias(c) for c in SESSION_COLUMNS],
+        F.lit(None).cast(sessions.schema["session_start"].dataType).alias("_start"), F.lit(0).alias("_part"),
+    )
+    ordered = header.unionByName(texts).orderBy("_part", F.col("_start").desc_nulls_last())
+    return write_version(ordered.select(*SESSION_COLUMNS), root, fmt="csv", **CSV_OPTIONS)
 
 
 # Marks a quoted empty field while reading, so that it can come back as ''
@@ -58,12 +65,12 @@ _EMPTY_MARK = "\u0001"
 
 def read_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Read a CSV export back with the session types."""
-    df = read_current(
-        spark, root, SESSION_SCHEMA, fmt="csv", multiLine="true", emptyValue=_EMPTY_MARK, **CSV_OPTIONS
-    )
-    return df.select(*[
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if f.dataType.simpleString() == "string" else F.col(f.name)
+    texts = StructType([StructField(c, StringType()) for c in SESSION_COLUMNS])
+    df = read_current(spark, root, texts, fmt="csv", multiLine="true", emptyValue=_EMPTY_MARK, **CSV_OPTIONS)
+    rows = df.where(~F.col("session_start").eqNullSafe("session_start"))
+    return rows.select(*[
+        F.when(F.col(f.name) != _EMPTY_MARK, F.col(f.name)).when(F.col(f.name) == _EMPTY_MARK, F.lit(""))
+        .cast(f.dataType).alias(f.name)
         for f in SESSION_SCHEMA.fields
     ])
 

@@ -1,9 +1,8 @@
 """The snapshot log: reading by name, conforming generations and appending batches.
 
-Layout: ``<log>/day=<date>/batch=<id>/part-*.parquet`` plus a marker per
-committed batch in ``<log>/_batches``. Day partitions let date filters prune
-files; the batch level makes an append idempotent, because a batch that is
-already in the store is not written again.
+Layout: ``<log>/day=<date>/batch=<attempt>/part-*.parquet`` plus a marker per
+committed attempt in ``<log>/_batches``. Day partitions let date filters prune
+files; only attempts with a marker belong to the log.
 """
 
 from __future__ import annotations
@@ -15,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from playlog.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
-from playlog.sources.storage import glob_exists, has_data_files, path_exists, write_text_file
+from playlog.sources.storage import has_data_files, list_names, write_text_file
+
+#: Stands between a batch and the name of one attempt to write it.
+ATTEMPT = "~"
 
 
 # The three log generations combined by name, over ``now_playing_v1``,
@@ -69,12 +71,10 @@ def read_snapshots(spark: SparkSession, path: str, create: bool = True) -> DataF
     and (with ``create``) is created empty.
     """
     if not has_data_files(spark, path):
-        if create and not path_exists(spark, path):
-            spark.createDataFrame([], SNAPSHOT_SCHEMA).write.parquet(path)
+        if create:
+            spark.createDataFrame([], SNAPSHOT_SCHEMA).write.mode("append").parquet(path)
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    return conform(spark.read.parquet(path))
-
-
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
 
 
 def append_snapshots(
@@ -82,31 +82,42 @@ def append_snapshots(
 ) -> str:
     """Append rows of any log generation to the store at ``path``, by column name.
 
-    Rows are written into ``day`` partitions under this batch's own folder;
-    existing files are never rewritten or removed. A batch id that is already
-    in the store is not written again, so rerunning a batch after a failure or
-    a restart adds it once. Spark publishes a write's files when the job
-    commits, so a failed attempt leaves nothing behind. Returns the batch id.
+    Rows go into ``day`` partitions; see :func:`append_batch` for what makes an
+    append whole and safe to repeat. Returns the batch id.
     """
     batch_id = batch_id or uuid.uuid4().hex
-    if batch_present(df.sparkSession, path, batch_id):
-        return batch_id
-    out = conform(df, schema).withColumn("day", F.to_date("ts")).withColumn("batch", F.lit(batch_value(batch_id)))
     # Range partitioning on (day, ts) gives each task a contiguous stretch of
     # time: few files per day, and a day that holds most rows is still split.
-    out.repartitionByRange("day", "ts").write.mode("append").partitionBy("day", "batch").parquet(path)
-    write_text_file(df.sparkSession, f"{path}/_batches/{batch_value(batch_id)}", batch_id)
+    rows = conform(df, schema).withColumn("day", F.to_date("ts")).repartitionByRange("day", "ts")
+    append_batch(rows, path, batch_id, ["day"])
     return batch_id
 
 
-def batch_present(spark: SparkSession, path: str, batch_id: str) -> bool:
-    """True when the store already holds (or has committed) this batch."""
-    value = batch_value(batch_id)
-    return path_exists(spark, f"{path}/_batches/{value}") or glob_exists(spark, f"{path}/day=*/batch={value}")
+def append_batch(df: DataFrame, path: str, batch_id: str, partitions: list[str] | None = None) -> None:
+    """Add one batch to the store at ``path``, whole or not at all.
+
+    Every attempt writes below a name of its own, and a marker written after the
+    data makes it part of the store. What an interrupted attempt leaves behind
+    has no marker and is never read; a batch that has one is not written again.
+    """
+    spark = df.sparkSession
+    if batch_value(batch_id) in committed_attempts(spark, path):
+        return
+    attempt = f"{batch_value(batch_id)}{ATTEMPT}{uuid.uuid4().hex[:12]}"
+    df.withColumn("batch", F.lit(attempt)).write.mode("append").partitionBy(*(partitions or []), "batch").parquet(path)
+    write_text_file(spark, f"{path}/_batches/{attempt}", attempt)
+
+
+def committed_attempts(spark: SparkSession, path: str) -> dict[str, str]:
+    """The attempt that counts for each committed batch; of two that raced, the first by name."""
+    found: dict[str, str] = {}
+    for attempt in list_names(spark, f"{path}/_batches"):
+        found.setdefault(attempt.rpartition(ATTEMPT)[0], attempt)
+    return found
 
 
 def batch_value(batch_id: str) -> str:
-    """The stored ``batch`` partition value of a batch id (a prefix keeps it textual)."""
+    """The stored ``batch`` value of a batch id (a prefix keeps it textual)."""
     return f"b-{batch_id}"
 
 
@@ -115,11 +126,18 @@ def store_schema(schema: StructType = SNAPSHOT_SCHEMA) -> StructType:
     return StructType(schema.fields + [StructField("day", DateType()), StructField("batch", StringType())])
 
 
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All committed batches of a store; ``schema`` includes its partitions, ``batch`` last."""
+    attempts = sorted(committed_attempts(spark, path).values())
+    if not attempts or not has_data_files(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).parquet(path).where(F.col("batch").isin(attempts))
+    return stored.withColumn("batch", F.substring_index("batch", ATTEMPT, 1))
+
+
 def read_store(spark: SparkSession, path: str, schema: StructType = SNAPSHOT_SCHEMA) -> DataFrame:
-    """A log store read with its declared schema; a store without files reads as empty."""
-    if not has_data_files(spark, path):
-        return spark.createDataFrame([], store_schema(schema))
-    return spark.read.schema(store_schema(schema)).parquet(path)
+    """A log store read with its declared schema; a store without batches reads as empty."""
+    return read_batches(spark, path, store_schema(schema))
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: str, schema: StructType = SNAPSHOT_SCHEMA) -> DataFrame:

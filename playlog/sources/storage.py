@@ -23,11 +23,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and holds at least one non-hidden file."""
     fs, p = _fs(spark, path)
@@ -41,13 +36,6 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def glob_exists(spark: SparkSession, pattern: str) -> bool:
-    """True when some path matches the Hadoop glob ``pattern``."""
-    fs, p = _fs(spark, pattern)
-    found = fs.globStatus(p)
-    return found is not None and len(found) > 0
-
-
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, failing if it already exists."""
     fs, p = _fs(spark, path)
@@ -66,25 +54,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be a location every executor can reach. When it is
-    unset in local mode a private temporary folder is used and recorded in the
-    session, so later calls agree.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``, which every executor must reach."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for work tables")
-    import tempfile
-
-    root = tempfile.mkdtemp(prefix="playlog-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

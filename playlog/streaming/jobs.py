@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StringType, StructField, StructType
 
 from playlog.functions.expressions import MICROS_PER_MINUTE, epoch_micros
 from playlog.operators import ingest as I
@@ -27,8 +28,8 @@ from playlog.schemas import (
     SNAPSHOT_SCHEMA,
 )
 from playlog.sources.session_store import SessionStore
-from playlog.sources.snapshots import append_snapshots, conform, read_batch, read_store
-from playlog.sources.storage import glob_exists, has_data_files, path_exists, read_current, write_version
+from playlog.sources.snapshots import append_batch, append_snapshots, conform, read_batch, read_batches, read_store
+from playlog.sources.storage import current_version, read_current, write_version
 from playlog.streaming import state as ST
 
 
@@ -67,9 +68,10 @@ def _seed_tables(log_rows: DataFrame, root: str) -> tuple[str, str]:
     )
     dpath = f"{root}/device_seeds"
     apath = f"{root}/account_seeds"
-    if not path_exists(spark, f"{dpath}/_commits"):
-        write_version(devices, dpath)
-        write_version(accounts, apath)
+    # Each on its own, as a first start may have ended between the two.
+    for seeds, path in ((devices, dpath), (accounts, apath)):
+        if current_version(spark, path) is None:
+            write_version(seeds, path)
     return dpath, apath
 
 
@@ -179,8 +181,7 @@ def latest_snapshot_stream(spark: SparkSession, log: str, out: str, max_files: i
     """A live board of the newest row per device, from a streaming aggregation.
 
     The aggregation keeps one row per device in the state store; each
-    micro-batch's changed rows are appended under its batch id (rewriting the
-    same id on replay), and the board is the newest row per device.
+    micro-batch's changed rows are appended once under its batch id, and the board is the newest row per device.
     """
     rest = [c for c in SNAPSHOT_COLUMNS if c != "device_name"]
     board = (
@@ -190,18 +191,12 @@ def latest_snapshot_stream(spark: SparkSession, log: str, out: str, max_files: i
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed micro-batch finds its updates already written.
-        if glob_exists(spark, f"{out}/updates/_batch={batch_id}"):
-            return
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").partitionBy("_batch").parquet(
-            f"{out}/updates")
+        append_batch(batch, f"{out}/updates", str(batch_id))
 
     run_until_caught_up(
         board.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint")
     )
-    if not has_data_files(spark, f"{out}/updates"):
-        return spark.createDataFrame([], SNAPSHOT_SCHEMA)
-    updates = spark.read.parquet(f"{out}/updates")
+    updates = read_batches(spark, f"{out}/updates", StructType([*board.schema.fields, StructField("batch", StringType())]))
     newest = updates.groupBy("device_name").agg(F.max("_row").alias("_row"))
     return newest.select(*[F.col(c) if c == "device_name" else F.col(f"_row.{c}").alias(c) for c in SNAPSHOT_COLUMNS])
 

@@ -2,7 +2,9 @@ import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from playlog.functions.expressions import hours_from_seconds, minutes_from_seconds, rounded_ratio
 from playlog.operators import reports as R
 from playlog.operators import sessions as S
 from playlog.plans.tables import table
@@ -124,3 +126,11 @@ def test_media_type_and_daily_reports_match_sql_statement(sessions, pdf):
     expected = con.execute(R.DAILY_USAGE_SQL.format(since="2024-05-24 00:00:00")).df()
     expected["date"] = expected["date"].map(lambda d: d.date() if hasattr(d, "date") else d)
     assert_same_rows(got, expected, ["date", "num_sessions", "total_hours", "num_devices_used"])
+
+
+def test_hours_and_shares_round_once(spark):
+    row = spark.sql("SELECT 17.999D AS a, 18.0D AS b, 3D AS c").select(
+        hours_from_seconds(F.col("a")), hours_from_seconds(F.col("b")), minutes_from_seconds(F.col("c")),
+        rounded_ratio(F.lit(1_999_800), F.lit(19_999), 2),
+    ).first()
+    assert tuple(row) == (0.0, 0.01, 0.1, 99.99)

@@ -1,10 +1,13 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from playlog.operators import sessions as S
 from playlog.plans.tables import table
+from playlog.schemas import MEDIA_KEY
 from tests.conftest import at, snapshots
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_same_rows
 
 
 # (seconds, position, duration, media_type, app) -> (session_id, num_entries, watch, completion)
@@ -79,14 +82,52 @@ def test_sessions_span_buckets(spark):
         assert (row.session_id, row.num_entries, row.watch_time_seconds) == (1, 300, 299 * 60.0)
 
 
+def sessions_by_hand(rows) -> set[tuple]:
+    """Walk each media key's rows in time order; keeps sessions of any watch time."""
+    minutes = lambda r: 45 if r.app == "YouTube TV" else 30 if r.media_type == "Video" else 10
+    keys, out = {}, set()
+    for r in rows:
+        if r.state in ("Playing", "Paused"):
+            keys.setdefault(tuple(r[c] for c in MEDIA_KEY), {}).setdefault(r.ts, []).append(r)
+    for key, times in keys.items():
+        number, before, found = 0, None, {}
+        for ts in sorted(times):
+            if before is None or ts - before > dt.timedelta(minutes=min(map(minutes, times[ts]))):
+                number += 1
+            before = ts
+            for r in times[ts]:
+                found.setdefault((r.media_type, number), []).append(r)
+        for (media_type, number), own in found.items():
+            places = [r.position for r in own if r.position is not None]
+            lengths = [r.duration for r in own if r.duration is not None]
+            start, end = min(r.ts for r in own), max(r.ts for r in own)
+            watched = (end - start).total_seconds()
+            if len(own) == 1 and lengths:
+                watched = lengths[0]
+            elif places:
+                watched = max(places) - min(places)
+            latest = []
+            for name in ("app", "user_name", "address", "device_model"):
+                known = [(r.ts, r[name]) for r in own if r[name] is not None]
+                latest.append(max(known)[1] if known else None)
+            out.add((*key, media_type, number, start, end, len(own), max(places, default=None),
+                     max(lengths, default=None), round(watched, 6), *latest))
+    return out
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_sessionize_matches_sql_statement(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    got = S.sessionize(table(spark, data_dir, "now_playing"))
-    expected = duck(data_dir, ["now_playing"]).execute(S.SESSIONIZE_SQL).df()
-    assert_same_rows(got, expected, got.columns)
-    metrics = S.session_metrics(table(spark, data_dir, "now_playing"))
-    assert_same_rows(metrics, duck(data_dir, ["now_playing"]).execute(S.SESSION_METRICS_SQL).df(), got.columns)
+def test_sessions_match_a_walk_over_the_rows(spark, request, folder):
+    log = table(spark, request.getfixturevalue(folder), "now_playing")
+    expected = sessions_by_hand(log.collect())
+    columns = [*MEDIA_KEY, "media_type", "session_id", "session_start", "session_end", "num_entries",
+               "max_position_reached", "media_duration", "watch_time_seconds", "app", "user_name", "address",
+               "device_model"]
+    got = S.session_metrics(log).select(*columns[:-5], F.round("watch_time_seconds", 6), *columns[-4:]).collect()
+    assert len(got) == len(expected)
+    assert {tuple(r) for r in got} == expected
+    kept = {e for e in expected if e[-5] >= 30}
+    sessions = S.sessionize(log).select(*columns[:-5], F.round("watch_time_seconds", 6), *columns[-4:]).collect()
+    assert {tuple(r) for r in sessions} == kept
 
 
 def test_bucket_width_does_not_change_sessions(spark, odd):
