@@ -1,9 +1,10 @@
 """Main text of web pages, by a tree-structured graphical model over their elements.
 
-Every block element of a page is content or not. How well its own features (tag,
-class words, amount of text, share of link text, closing punctuation) fit either
-state gives a potential to each element, and how often states follow each other
-from parent to child gives one to each edge. Sum-product messages, first from
+Every block element of a page is a plain container, content, or furniture such as
+menus, adverts and comments. How well its own features (tag, class words, amount
+of text, share of link text, closing punctuation) fit each state gives a
+potential to each element, and how often states follow each other from parent to
+child gives one to each edge. Sum-product messages, first from
 the leaves up and then from the root down, give every element's exact
 probability of being content, and the text of the probable ones is the result.
 
@@ -30,6 +31,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+STATES = CONTAINER, CONTENT, FURNITURE = 0, 1, 2
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q ruby rb rp rt s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -140,18 +142,24 @@ class PageParser(HTMLParser):
 
 
 def named_states(blocks: list[Block]) -> list[int]:
-    """1 for the elements that the page itself marks as content, else 0."""
+    """The states of the elements as far as the page itself names them."""
     states: list[int] = []
-    other: list[bool] = []
     for b in blocks:
-        inside = b.parent >= 0 and bool(states[b.parent])
-        apart = b.parent >= 0 and other[b.parent]
-        apart |= b.tag in OTHER_TAGS or bool(b.names & OTHER_WORDS) or (b.tag == "header" and not inside)
-        other.append(apart)
-        states.append(int(not apart and (inside or b.tag in MAIN_TAGS)))
+        above = states[b.parent] if b.parent >= 0 else CONTAINER
+        named = b.tag in OTHER_TAGS or b.names & OTHER_WORDS or (b.tag == "header" and above != CONTENT)
+        if above == FURNITURE or named:
+            states.append(FURNITURE)
+        else:
+            states.append(CONTENT if b.tag in MAIN_TAGS else above)
     return states
 
 
+def scaled(a: float, b: float, c: float) -> list[float]:
+    """The three in proportion, adding up to 1 and none quite zero."""
+    total = a + b + c
+    return [max(a / total, 1e-100), max(b / total, 1e-100), max(c / total, 1e-100)]
+
+
 def features(block: Block, plain: bool = False) -> list[str]:
     """What is seen of an element; ``plain`` leaves out telling tags."""
     tag = "div" if plain and block.tag in MAIN_TAGS | OTHER_TAGS | {"header"} else block.tag
@@ -168,43 +176,39 @@ def features(block: Block, plain: bool = False) -> list[str]:
 
 
 class PageModel:
-    """Potentials from counts of (feature, state) and (parent state > state, child state)."""
+    """Potentials from counts of (feature, state) and (``>`` parent state, child state)."""
 
     def __init__(self, counts: dict[tuple[str, int], float]):
-        total = np.array([counts.get(("all", s), 0.0) for s in (0, 1)]) + 1
-        kinds = {f for f, _ in counts}
-        self.fits = {
-            f: np.array([(counts.get((f, s), 0.0) + 0.5) / (total[s] + 1) for s in (0, 1)]) for f in kinds if " " in f
-        }
-        steps = np.array([[counts.get((f">{a}", b), 0.0) + 0.5 for b in (0, 1)] for a in (0, 1)])
-        self.step = steps / steps.sum(axis=1, keepdims=True)
-        self.learnt = total.min() > 1
+        total = [counts.get(("all", s), 0.0) + 1 for s in STATES]
+        kinds = {f for f, _ in counts if " " in f}
+        self.fits = {f: tuple([(counts.get((f, s), 0.0) + 0.5) / (total[s] + 1) for s in STATES]) for f in kinds}
+        steps = np.array([[counts.get((f">{a}", b), 0.0) + 0.01 for b in STATES] for a in STATES])
+        self.step = (steps / steps.sum(axis=1, keepdims=True)).tolist()
+        self.learnt = total[CONTENT] > 1
+
+    def fit(self, block: Block) -> list[float]:
+        a = b = c = 1.0
+        for x, y, z in filter(None, map(self.fits.get, features(block))):
+            a, b, c = a * x, b * y, c * z
+        return scaled(a, b, c)
 
     def marginals(self, blocks: list[Block]) -> list[float]:
         """Each element's probability of being content, given the whole page."""
         if not self.learnt:
-            return [float(s) for s in named_states(blocks)]
-        (s00, s01), (s10, s11) = self.step.tolist()
-        up = []
-        for b in blocks:
-            p = np.prod([self.fits[f] for f in features(b) if f in self.fits] or [[1.0, 1.0]], axis=0)
-            up.append((p / p.sum()).tolist())
-        messages = [(1.0, 1.0)] * len(blocks)
+            return [float(s == CONTENT) for s in named_states(blocks)]
+        up = [self.fit(b) for b in blocks]
+        messages = [[1.0, 1.0, 1.0]] * len(blocks)
         for i in range(len(blocks) - 1, 0, -1):
-            no, yes = up[i]
-            m0, m1 = s00 * no + s01 * yes, s10 * no + s11 * yes
-            messages[i] = m0, m1
-            parent = up[blocks[i].parent]
-            a, b = parent[0] * m0, parent[1] * m1
-            parent[0], parent[1] = a / (a + b), b / (a + b)
-        # The page's root is never content itself; from there on each child gets its parent's belief without its own message.
-        belief = [[1.0, 0.0]]
+            x, y, z = up[i]
+            messages[i] = m = scaled(*[a * x + b * y + c * z for a, b, c in self.step])
+            parent = blocks[i].parent
+            up[parent] = scaled(*[p * q for p, q in zip(up[parent], m)])
+        # The root is a container. Each child gets its parent's belief without the child's own message.
+        belief, columns = [[1.0, 0.0, 0.0]], list(zip(*self.step))
         for i in range(1, len(blocks)):
-            no, yes = belief[blocks[i].parent]
-            no, yes = no / messages[i][0], yes / messages[i][1]
-            a, b = up[i][0] * (no * s00 + yes * s10), up[i][1] * (no * s01 + yes * s11)
-            belief.append([a / (a + b), b / (a + b)])
-        return [yes for _, yes in belief]
+            x, y, z = [p / m for p, m in zip(belief[blocks[i].parent], messages[i])]
+            belief.append(scaled(*[u * (a * x + b * y + c * z) for u, (a, b, c) in zip(up[i], columns)]))
+        return [b[CONTENT] for b in belief]
 
     def main_text(self, html: str | None) -> str:
         page = PageParser(html or "")
@@ -217,7 +221,7 @@ def page_counts(html: str) -> Counter:
     """What one self-labelled page teaches; nothing if it marks no content."""
     blocks = PageParser(html).blocks
     states, out = named_states(blocks), Counter()
-    if any(states):
+    if CONTENT in states:
         for b, state in zip(blocks[1:], states[1:]):
             out["all", state] += 2
             out[f">{states[b.parent]}", state] += 2

@@ -24,7 +24,10 @@ ROUNDS = 8
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w]|[./-]\d)"
-PHONE = r"(?<!\w)\+\d(?:[ .-]?\(?\d+\)?){1,6}(?!\w)"
+#: North American numbers have a fixed length, so a number that follows one is not taken for part of it.
+PHONE = (
+    r"(?<!\w)\+(?:1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|[2-9]\d*(?:[ .-]?\(?\d+\)?){1,5})(?!\w)"
+)
 CARD = r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)"
 PERSONAL = "|".join((EMAIL, DATE, IPV4, PHONE, CARD))
 #: Days from 1900-01-01 to 2099-12-31, as the product of the halves' sizes.
