@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.functions.expressions import MICROS_PER_MINUTE, epoch_micros
+from playlog.functions.expressions import MICROS_PER_MINUTE, epoch_micros, rounded_ratio
 from playlog.schemas import ALERT_COLUMNS, ALERT_SCHEMA
 from playlog.sources.storage import stage
 
@@ -315,3 +315,22 @@ def alert_state(outcomes: DataFrame, cooldown_minutes: int = DEFAULT_COOLDOWN_MI
     return last.join(delivered, "device_name", "left").select(
         "device_name", F.col("_last.consecutive_failures").alias("consecutive_failures"), "last_notified"
     )
+
+
+def device_availability(outcomes: DataFrame) -> DataFrame:
+    """Polls, failures, success share and longest failure run per household device and day, least reliable first.
+
+    A run counts on over midnight, so a device that is down since yesterday
+    shows how long altogether.
+    """
+    device = F.struct("household_id", "device_name").alias("device_name")
+    streaks = failure_streaks(outcomes.select("ts", device, "kind", "ok", "error", "delivered"))
+    days = streaks.groupBy("device_name", F.to_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count_if(~F.col("ok")).alias("failed_polls"),
+        F.max("consecutive_failures").cast("long").alias("longest_failure_run"),
+    )
+    success = rounded_ratio((F.col("polls") - F.col("failed_polls")) * 100, F.col("polls"), 2)
+    return days.select(
+        "device_name.*", "date", "polls", "failed_polls", success.alias("success_pct"), "longest_failure_run"
+    ).orderBy("success_pct", F.desc("longest_failure_run"))

@@ -20,3 +20,7 @@ def device_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.alert_state(table(spark, data_dir, "poll_outcomes"))
+
+
+def device_availability_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.device_availability(table(spark, data_dir, "household_outcomes"))

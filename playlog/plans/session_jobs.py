@@ -149,3 +149,7 @@ def incremental_session_refresh_job(spark: SparkSession, data_dir: str) -> DataF
     batch_id = batch_id_for(data_dir, "now_playing_v2")
     log.append(table(spark, data_dir, "now_playing_v2"), batch_id)
     return store.refresh(log.read(), log.read_batch(batch_id))
+
+
+def completion_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.completion_distribution(sessions_of(spark, data_dir))

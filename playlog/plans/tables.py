@@ -10,6 +10,7 @@ from playlog.schemas import (
     DEVICE_MAPPING_SCHEMA,
     DEVICE_POLL_SCHEMA,
     DEVICE_SCHEMA,
+    HOUSEHOLD_OUTCOME_SCHEMA,
     POLL_OUTCOME_SCHEMA,
     SNAPSHOT_SCHEMA,
     V1_SCHEMA,
@@ -25,6 +26,7 @@ SCHEMAS: dict[str, StructType] = {
     "devices": DEVICE_SCHEMA,
     "device_mapping": DEVICE_MAPPING_SCHEMA,
     "poll_outcomes": POLL_OUTCOME_SCHEMA,
+    "household_outcomes": HOUSEHOLD_OUTCOME_SCHEMA,
 }
 
 

@@ -61,6 +61,12 @@ POLL_OUTCOME_SCHEMA = _struct([
     ("ts", _TS_NTZ), ("device_name", _S), ("kind", _S), ("ok", _B), ("error", _S), ("delivered", _B),
 ])
 
+# Poll outcomes with the household that the device belongs to, where known.
+HOUSEHOLD_OUTCOME_SCHEMA = _struct([
+    ("ts", _TS_NTZ), ("household_id", _L), ("device_name", _S), ("kind", _S), ("ok", _B), ("error", _S),
+    ("delivered", _B),
+])
+
 SESSION_SCHEMA = _struct([
     ("device_name", _S), ("title", _S), ("artist", _S), ("album", _S), ("series_name", _S),
     ("season", _I), ("episode", _I), ("media_type", _S), ("app", _S), ("user_name", _S),
