@@ -11,6 +11,7 @@ from playlog.schemas import (
     DEVICE_POLL_SCHEMA,
     DEVICE_SCHEMA,
     HOUSEHOLD_OUTCOME_SCHEMA,
+    HOUSEHOLD_SNAPSHOT_SCHEMA,
     POLL_OUTCOME_SCHEMA,
     SNAPSHOT_SCHEMA,
     V1_SCHEMA,
@@ -26,6 +27,7 @@ SCHEMAS: dict[str, StructType] = {
     "devices": DEVICE_SCHEMA,
     "device_mapping": DEVICE_MAPPING_SCHEMA,
     "poll_outcomes": POLL_OUTCOME_SCHEMA,
+    "household_playing": HOUSEHOLD_SNAPSHOT_SCHEMA,
     "household_outcomes": HOUSEHOLD_OUTCOME_SCHEMA,
 }
 

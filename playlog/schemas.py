@@ -61,6 +61,10 @@ POLL_OUTCOME_SCHEMA = _struct([
     ("ts", _TS_NTZ), ("device_name", _S), ("kind", _S), ("ok", _B), ("error", _S), ("delivered", _B),
 ])
 
+# The snapshot log with the household of the device, where known.
+HOUSEHOLD_SNAPSHOT_SCHEMA = T.StructType(
+    [SNAPSHOT_SCHEMA["ts"], T.StructField("household_id", _L), *SNAPSHOT_SCHEMA.fields[1:]]
+)
 # Poll outcomes with the household that the device belongs to, where known.
 HOUSEHOLD_OUTCOME_SCHEMA = _struct([
     ("ts", _TS_NTZ), ("household_id", _L), ("device_name", _S), ("kind", _S), ("ok", _B), ("error", _S),
