@@ -2,7 +2,8 @@
 
 Layout: ``<log>/day=<date>/batch=<attempt>/part-*.parquet`` plus a marker per
 committed attempt in ``<log>/_batches``. Day partitions let date filters prune
-files; only attempts with a marker belong to the log.
+files; only attempts with a marker belong to the log. :func:`compact_snapshots`
+merges the small files of many appends into an attempt that stands for them all.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from playlog.schemas import SNAPSHOT_COLUMNS, SNAPSHOT_SCHEMA
-from playlog.sources.storage import has_data_files, list_names, write_text_file
+from playlog.sources.storage import has_data_files, list_names, read_text_file, write_text_file
 
 #: Stands between a batch and the name of one attempt to write it.
 ATTEMPT = "~"
+#: What attempts that merge others are called, and the column that keeps the batch of each of their rows.
+MERGED, ORIGIN = "merged", "appended_as"
 
 
 # The three log generations combined by name, over ``now_playing_v1``,
@@ -112,10 +115,51 @@ def committed_attempts(spark: SparkSession, path: str) -> dict[str, str]:
     """The attempt that counts for each committed batch; of two that raced, the first by name."""
     found: dict[str, str] = {}
     for attempt in list_names(spark, f"{path}/_batches"):
-        found.setdefault(attempt.rpartition(ATTEMPT)[0], attempt)
+        batch = attempt.rpartition(ATTEMPT)[0]
+        if batch != MERGED:
+            found.setdefault(batch, attempt)
     return found
 
 
+def live_attempts(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The attempts that readers take, each with the batches whose rows it holds.
+
+    Of merges that raced for the same batches the first by name counts, and
+    batches without a merge stand for themselves, so every row is read once.
+    """
+    single = committed_attempts(spark, path)
+    live: dict[str, list[str]] = {}
+    for attempt in list_names(spark, f"{path}/_batches"):
+        if attempt.startswith(MERGED + ATTEMPT):
+            held = read_text_file(spark, f"{path}/_merged/{attempt}").splitlines()
+            if all(b in single for b in held):
+                live[attempt] = held
+                for b in held:
+                    del single[b]
+    return live | {attempt: [batch] for batch, attempt in single.items()}
+
+
+def compact_snapshots(spark: SparkSession, path: str, schema: StructType = SNAPSHOT_SCHEMA) -> None:
+    """Merge the files of all batches appended since the last merge into few per day.
+
+    The merged rows are written beside the old files, and one marker switches
+    readers over: they see every row once before, during and after, rows
+    appended meanwhile included. A failed run leaves nothing that is read.
+    Earlier merges are not rewritten, so a run costs what was appended since.
+    The old files stay for readers that still use them; those below folders
+    that :func:`live_attempts` does not name may be deleted once these are done.
+    """
+    held = sorted(b for a, batches in live_attempts(spark, path).items() if not a.startswith(MERGED) for b in batches)
+    if len(held) < 2:
+        return
+    attempt = f"{MERGED}{ATTEMPT}{uuid.uuid4().hex[:12]}"
+    rows = read_batches(spark, path, store_schema(schema), held).withColumnRenamed("batch", ORIGIN)
+    rows = rows.withColumn("batch", F.lit(attempt)).repartitionByRange("day", "ts")
+    rows.write.mode("append").partitionBy("day", "batch").parquet(path)
+    write_text_file(spark, f"{path}/_merged/{attempt}", "\n".join(held))
+    write_text_file(spark, f"{path}/_batches/{attempt}", attempt)
+
+
 def batch_value(batch_id: str) -> str:
     """The stored ``batch`` value of a batch id (a prefix keeps it textual)."""
     return f"b-{batch_id}"
@@ -126,13 +170,18 @@ def store_schema(schema: StructType = SNAPSHOT_SCHEMA) -> StructType:
     return StructType(schema.fields + [StructField("day", DateType()), StructField("batch", StringType())])
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All committed batches of a store; ``schema`` includes its partitions, ``batch`` last."""
-    attempts = sorted(committed_attempts(spark, path).values())
+def read_batches(
+    spark: SparkSession, path: str, schema: StructType, only: list[str] | None = None
+) -> DataFrame:
+    """The committed batches of a store, all or ``only`` those named; ``schema`` includes its partitions, ``batch`` last."""
+    live = live_attempts(spark, path)
+    attempts = sorted(a for a, held in live.items() if only is None or set(held) & set(only))
     if not attempts or not has_data_files(spark, path):
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(schema).parquet(path).where(F.col("batch").isin(attempts))
-    return stored.withColumn("batch", F.substring_index("batch", ATTEMPT, 1))
+    stored = spark.read.schema(StructType([StructField(ORIGIN, StringType()), *schema.fields])).parquet(path)
+    batch = F.coalesce(ORIGIN, F.substring_index("batch", ATTEMPT, 1))
+    rows = stored.where(F.col("batch").isin(attempts)).withColumn("batch", batch).select(*schema.fieldNames())
+    return rows if only is None else rows.where(F.col("batch").isin(only))
 
 
 def read_store(spark: SparkSession, path: str, schema: StructType = SNAPSHOT_SCHEMA) -> DataFrame:
@@ -142,13 +191,13 @@ def read_store(spark: SparkSession, path: str, schema: StructType = SNAPSHOT_SCH
 
 def read_batch(spark: SparkSession, path: str, batch_id: str, schema: StructType = SNAPSHOT_SCHEMA) -> DataFrame:
     """The rows one append wrote, in the log columns."""
-    df = read_store(spark, path, schema)
-    return conform(df.where(F.col("batch") == F.lit(batch_value(batch_id))), schema)
+    return conform(read_batches(spark, path, store_schema(schema), [batch_value(batch_id)]), schema)
 
 
 __all__ = [
     "SNAPSHOT_COLUMNS",
     "append_snapshots",
+    "compact_snapshots",
     "conform",
     "conform_schema",
     "read_batch",
