@@ -11,7 +11,7 @@ from playlog.operators import ingest as I
 from playlog.operators.sessions import ACTIVE_STATES, filter_active
 from playlog.plans.tables import table, table_path
 from playlog.schemas import DEVICE_POLL_COLUMNS, SNAPSHOT_COLUMNS, V1_COLUMNS, V1_SCHEMA
-from playlog.sources.log import SnapshotLog
+from playlog.sources.log import SnapshotLog, newest_rows
 from playlog.sources.snapshots import conform, conform_schema, read_snapshots
 from playlog.sources.storage import new_work_dir, stage
 
@@ -86,36 +86,24 @@ def latest_account_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame
     return I.latest_account_snapshot(table(spark, data_dir, "now_playing"))
 
 
-SEED_FIELDS = ["state", "app", "title", "series_name", "season", "episode", "media_type", "artist", "album"]
+def pause_seeds(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the pause rules compare a batch's first rows with: the newest stored row per device, and per account.
 
-
-def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Newest row per key, keeping only the fields the pause rules compare."""
-    newest = rows.groupBy(*keys).agg(F.max(F.struct("ts", *SEED_FIELDS)).alias("_s"))
-    return newest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in SEED_FIELDS], F.col("_s.ts").alias("ts"))
-
-
-def pause_seeds(log_rows: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Seeds for both pause rules from one pass over the stored log.
-
-    Returns the newest stored row per batch ``device_name`` (any kind) and per
-    batch ``(device_name, user_name)`` with a user. The log is first narrowed
-    to the batch's device names; the per-pair maxima are then combined into
-    the per-device maxima.
+    ``stored`` is a log or, at a fraction of the work, its
+    :meth:`~playlog.sources.log.SnapshotLog.newest` rows. An account is a
+    ``(device_name, user_name)`` pair with a user.
     """
-    names = batch.select("device_name").where(F.col("device_name").isNotNull()).distinct()
-    # One row per stored (device, user) pair of the batch's devices, computed
-    # once for both rules.
-    per_pair = stage(_newest(log_rows.join(names, "device_name", "left_semi"), ["device_name", "user_name"]))
-    per_device = _newest(per_pair, ["device_name"])
-    accounts = per_pair.where(F.col("user_name").isNotNull())
-    return per_device, accounts
+    named = stored.where(F.col("device_name").isNotNull())
+    return (
+        newest_rows(named, ["device_name"]),
+        newest_rows(named.where(F.col("user_name").isNotNull()), ["device_name", "user_name"]),
+    )
 
 
 def ingest_device_polls(polls: DataFrame, devices: DataFrame, log: SnapshotLog, batch_id: str) -> DataFrame:
     """Device polls into the log; returns the appended rows read back."""
     batch = stage(I.device_rows(polls, devices))
-    kept = I.suppress_paused_device(batch, seeds=pause_seeds(log.read(without_batch=batch_id), batch)[0])
+    kept = I.suppress_paused_device(batch, seeds=pause_seeds(log.newest())[0])
     log.append(kept, batch_id)
     return log.read_batch(batch_id)
 
@@ -123,21 +111,21 @@ def ingest_device_polls(polls: DataFrame, devices: DataFrame, log: SnapshotLog,
 def ingest_account_polls(raw: DataFrame, log: SnapshotLog, batch_id: str) -> DataFrame:
     """Account polls into the log; returns the appended rows read back."""
     batch = stage(I.account_rows(raw))
-    kept = I.suppress_paused_account(batch, seeds=pause_seeds(log.read(without_batch=batch_id), batch)[1])
+    kept = I.suppress_paused_account(batch, seeds=pause_seeds(log.newest())[1])
     log.append(kept, batch_id)
     return log.read_batch(batch_id)
 
 
 def merged_poll_rows(
-    polls: DataFrame, devices: DataFrame, raw: DataFrame, log_rows: DataFrame
+    polls: DataFrame, devices: DataFrame, raw: DataFrame, stored: DataFrame
 ) -> DataFrame:
-    """One polling cycle's kept rows: account rows, then the device pause rule over both feeds."""
+    """One polling cycle's kept rows: account rows, then the device pause rule over both feeds.
+
+    ``stored`` gives the rows before them, see :func:`pause_seeds`.
+    """
     accounts = stage(I.account_rows(raw))
     device = stage(I.device_rows(polls, devices))
-    # Seed every name of either feed, named before the account pause rule so
-    # that the rule is not evaluated a second time for the seeds.
-    names = device.select("device_name").unionByName(accounts.select("device_name"))
-    device_seeds, account_seeds = pause_seeds(log_rows, names)
+    device_seeds, account_seeds = pause_seeds(stored)
     kept_accounts = I.suppress_paused_account(accounts, seeds=account_seeds)
     merged = device.withColumn("_device", F.lit(True)).unionByName(
         kept_accounts.withColumn("_device", F.lit(False))
@@ -150,7 +138,7 @@ def ingest_polls(
     polls: DataFrame, devices: DataFrame, raw: DataFrame, log: SnapshotLog, batch_id: str
 ) -> DataFrame:
     """Device and account polls of one cycle appended as one batch; rerunning replaces it."""
-    kept = merged_poll_rows(polls, devices, raw, log.read(without_batch=batch_id))
+    kept = merged_poll_rows(polls, devices, raw, log.newest())
     log.append(kept, batch_id)
     return log.read_batch(batch_id)
 
@@ -182,8 +170,7 @@ def poll_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_ingest(polls: DataFrame, log: SnapshotLog, device: str, batch_id: str) -> DataFrame:
     """The single-device poller: one device's polls into the 14-column log, no inference."""
     rows = filter_active(I.normalize_device_polls(polls.where(F.col("device_name") == device)))
-    stored = conform(log.read(without_batch=batch_id)).where(F.col("device_name") == device)
-    kept = I.suppress_paused_device(rows, seeds=I.latest_snapshot(stored))
+    kept = I.suppress_paused_device(rows, seeds=pause_seeds(log.newest())[0])
     log.append(kept, batch_id)
     return log.read_batch(batch_id).select(*V1_COLUMNS)
 
@@ -196,7 +183,7 @@ def legacy_device_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_ingest(table(spark, data_dir, "device_polls"), log, LEGACY_DEVICE, batch_id_for(data_dir, "legacy"))
 
 
-def device_poll_rejects(polls: DataFrame, devices: DataFrame, log_rows: DataFrame) -> DataFrame:
+def device_poll_rejects(polls: DataFrame, devices: DataFrame, stored: DataFrame) -> DataFrame:
     """Device polls that device ingest does not append, with the first check they fail."""
     orig = F.struct(*[F.col(c) for c in DEVICE_POLL_COLUMNS]).alias("_orig")
     tagged = polls.select("*", orig)
@@ -209,7 +196,7 @@ def device_poll_rejects(polls: DataFrame, devices: DataFrame, log_rows: DataFram
     )
     active = I.infer_media_type(filter_active(norm))
     marked = I.mark_repeated_pauses(
-        active, ["device_name"], I.DEVICE_PAUSE_IDENTITY, seeds=pause_seeds(log_rows, active)[0]
+        active, ["device_name"], I.DEVICE_PAUSE_IDENTITY, seeds=pause_seeds(stored)[0]
     )
     repeated = marked.where(F.col("repeated_pause")).withColumn("reason", F.lit("repeated_pause"))
     out = [d.select(*[F.col(f"_orig.{c}").alias(c) for c in DEVICE_POLL_COLUMNS], "reason")
@@ -220,5 +207,5 @@ def device_poll_rejects(polls: DataFrame, devices: DataFrame, log_rows: DataFram
 def device_poll_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return device_poll_rejects(
         table(spark, data_dir, "device_polls"), table(spark, data_dir, "devices"),
-        table(spark, data_dir, "now_playing"),
+        log_over(spark, data_dir, "device_poll_rejects").newest(),
     )

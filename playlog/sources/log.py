@@ -17,13 +17,24 @@ from pyspark.sql.types import StructType
 from playlog.schemas import SNAPSHOT_SCHEMA
 from playlog.sources.snapshots import (
     append_snapshots,
-    batch_value,
     conform,
     conform_columns,
+    live_attempts,
     read_batch,
+    read_batches,
     read_store,
+    store_schema,
 )
-from playlog.sources.storage import has_data_files
+from playlog.sources.storage import current_version, has_data_files, version_note, write_version
+
+#: What the pause rules compare a device's or account's next row with.
+PAUSE_FIELDS = ["state", "app", "title", "series_name", "season", "episode", "media_type", "artist", "album"]
+
+
+def newest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row per key, with the fields that the pause rules compare."""
+    newest = rows.groupBy(*keys).agg(F.max(F.struct("ts", *PAUSE_FIELDS)).alias("_s"))
+    return newest.select(*keys, "_s.*")
 
 
 @dataclass
@@ -38,17 +49,11 @@ class SnapshotLog:
             return None
         return read_store(self.spark, self.store, self.schema)
 
-    def read(self, without_batch: str | None = None) -> DataFrame:
-        """All rows of the log in the log's columns, optionally leaving out one batch.
-
-        Leaving out the batch being written makes a rerun of that batch see the
-        same log as its first run.
-        """
+    def read(self) -> DataFrame:
+        """All rows of the log in the log's columns."""
         parts = [conform(b, self.schema) for b in self.base]
         stored = self._stored()
         if stored is not None:
-            if without_batch is not None:
-                stored = stored.where(F.col("batch") != F.lit(batch_value(without_batch)))
             parts.append(conform(stored, self.schema))
         if not parts:
             return self.spark.createDataFrame([], self.schema)
@@ -72,5 +77,26 @@ class SnapshotLog:
         """Append a batch by column name; a batch id that is in the log already is not added again."""
         return append_snapshots(df, self.store, batch_id, self.schema)
 
+    def newest(self) -> DataFrame:
+        """The newest row per device and user, from a small table kept beside the log.
+
+        Each call first brings the table up to date with the batches that were
+        committed since the last one; only the first reads the whole log. Its
+        note lists what it covers: reading a batch once more, as after a merge
+        of files or two calls at a time, changes nothing.
+        """
+        root, keys = f"{self.store}/_newest", ["device_name", "user_name"]
+        version, live = current_version(self.spark, root), live_attempts(self.spark, self.store)
+        covered = set() if version is None else set(version_note(self.spark, version).splitlines())
+        if version is None or live.keys() - covered:
+            if version is None:
+                rows = conform(self.read())
+            else:
+                since = [b for attempt, held in live.items() if attempt not in covered for b in held]
+                added = conform(read_batches(self.spark, self.store, store_schema(self.schema), since))
+                rows = self.spark.read.parquet(version).unionByName(added.select(*keys, "ts", *PAUSE_FIELDS))
+            version = write_version(newest_rows(rows, keys), root, note="\n".join(sorted(live)))
+        return self.spark.read.parquet(version)
+
     def read_batch(self, batch_id: str) -> DataFrame:
         return read_batch(self.spark, self.store, batch_id, self.schema)

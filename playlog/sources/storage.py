@@ -82,8 +82,8 @@ def _version_name() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, root: str, fmt: str = "parquet", **options) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and commit it.
+def write_version(df: DataFrame, root: str, fmt: str = "parquet", note: str = "", **options) -> str:
+    """Write ``df`` as a new version of the table at ``root`` and commit it, with a ``note`` about it.
 
     Returns the version folder. Earlier versions stay readable until the commit
     marker of this one exists.
@@ -92,10 +92,16 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet", **options) ->
     version = _version_name()
     path = f"{root}/{version}"
     df.write.format(fmt).options(**options).save(path)
-    write_text_file(spark, f"{root}/{COMMITS}/{version}", path)
+    write_text_file(spark, f"{root}/{COMMITS}/{version}", note)
     return path
 
 
+def version_note(spark: SparkSession, version: str) -> str:
+    """The note that a version, given by its folder, was written with."""
+    root, _, name = version.rpartition("/")
+    return read_text_file(spark, f"{root}/{COMMITS}/{name}")
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     names = [n for n in list_names(spark, f"{root}/{COMMITS}") if n.startswith("v")]
     return f"{root}/{names[-1]}" if names else None

@@ -7,7 +7,8 @@ from playlog.operators import sessions as S
 from playlog.plans import log_jobs, session_jobs
 from playlog.plans.tables import table
 from playlog.schemas import SESSION_COLUMNS, SNAPSHOT_COLUMNS
-from playlog.sources.log import SnapshotLog
+from playlog.sources.log import SnapshotLog, newest_rows
+from playlog.sources.snapshots import compact_snapshots
 from playlog.sources.storage import new_work_dir
 from tests.helpers import assert_same_rows
 
@@ -34,10 +35,22 @@ def test_account_ingest_equals_merged_account_rows(spark, odd):
     appended = log_jobs.account_poll_ingest_job(spark, odd)
     raw, log = table(spark, odd, "account_polls"), table(spark, odd, "now_playing")
     rows = I.account_rows(raw)
-    expected = I.suppress_paused_account(rows, seeds=log_jobs.pause_seeds(log, rows)[1])
+    expected = I.suppress_paused_account(rows, seeds=log_jobs.pause_seeds(log)[1])
     assert_same_rows(appended, expected.toPandas(), SNAPSHOT_COLUMNS)
 
 
+def test_newest_rows_follow_every_append_and_merge(spark, odd):
+    v2 = table(spark, odd, "now_playing_v2")
+    log = SnapshotLog(spark, new_work_dir(spark, "test_newest"), base=[table(spark, odd, "now_playing")])
+    for n in range(3):
+        log.append(v2.where(F.dayofmonth("ts") % 3 == n), f"cycle-{n}")
+        if n == 2:
+            compact_snapshots(spark, log.store)
+        assert_same_rows(log.newest(), newest_rows(log.read(), ["device_name", "user_name"]).toPandas())
+    plan = log.newest()._jdf.queryExecution().optimizedPlan().toString()
+    assert "address" not in plan and "Join" not in plan and "Aggregate" not in plan
+
+
 def test_legacy_ingest_only_touches_the_chosen_device(spark, odd):
     out = log_jobs.legacy_device_ingest_job(spark, odd)
     assert out.columns == [c for c in SNAPSHOT_COLUMNS if c not in ("device_model", "user_name")]
