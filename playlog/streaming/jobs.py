@@ -28,8 +28,17 @@ from playlog.schemas import (
     SNAPSHOT_SCHEMA,
 )
 from playlog.sources.session_store import SessionStore
-from playlog.sources.snapshots import append_batch, append_snapshots, conform, read_batch, read_batches, read_store
-from playlog.sources.storage import current_version, read_current, write_version
+from playlog.sources.snapshots import (
+    append_batch,
+    append_snapshots,
+    batch_value,
+    conform,
+    read_batch,
+    read_batches,
+    read_store,
+)
+from playlog.sources.storage import read_current, stage, write_version
+from playlog.streaming import pauses as PS
 from playlog.streaming import state as ST
 
 
@@ -57,24 +66,6 @@ def run_until_caught_up(writer) -> None:
         raise query.exception()
 
 
-def _seed_tables(log_rows: DataFrame, root: str) -> tuple[str, str]:
-    """Write the pause-rule seeds once: newest log row per device and per account pair."""
-    spark = log_rows.sparkSession
-    devices = I.latest_snapshot(log_rows).select(
-        "device_name", F.to_json(F.struct(*ST.DEVICE_CARRY)).alias("_dseed")
-    )
-    accounts = I.latest_account_snapshot(log_rows).select(
-        "device_name", "user_name", F.to_json(F.struct(*ST.ACCOUNT_CARRY)).alias("_useed")
-    )
-    dpath = f"{root}/device_seeds"
-    apath = f"{root}/account_seeds"
-    # Each on its own, as a first start may have ended between the two.
-    for seeds, path in ((devices, dpath), (accounts, apath)):
-        if current_version(spark, path) is None:
-            write_version(seeds, path)
-    return dpath, apath
-
-
 def snapshot_stream_ingest(
     spark: SparkSession,
     device_polls: str,
@@ -86,33 +77,28 @@ def snapshot_stream_ingest(
 ) -> DataFrame:
     """Continuous poll ingest into a log segment at ``out/log``; returns that segment.
 
-    Device and account polls are streamed, shaped by the same stateless
-    operators as batch ingest, joined to seeds from the stored log (written
-    once, so the static side is not recomputed per micro-batch) and folded per
-    ``device_name`` with ``applyInPandasWithState``.
+    Every micro-batch runs the operators of batch ingest, with the state that
+    the batch before it left (:mod:`playlog.streaming.pauses`). Its rows and its
+    state are committed under its number, so a batch that is replayed after a
+    restart starts from the same state and adds nothing twice.
     """
-    dpath, apath = _seed_tables(log_rows, f"{out}/seeds")
-    dseeds = read_current(spark, dpath, "device_name string, _dseed string")
-    aseeds = read_current(spark, apath, "device_name string, user_name string, _useed string")
+    segment, states = f"{out}/log", f"{out}/state"
+    append_batch(PS.first_state(log_rows), states, "-1")
+    state_schema = StructType([*PS.first_state(log_rows).schema.fields, StructField("batch", StringType())])
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        before = read_batches(batch.sparkSession, states, state_schema, [batch_value(str(batch_id - 1))])
+        kept, after = PS.suppress_batch(stage(batch), before.drop("batch"))
+        append_snapshots(kept, segment, str(batch_id))
+        append_batch(after, states, str(batch_id))
+
     device = I.device_rows(read_stream(spark, device_polls, DEVICE_POLL_SCHEMA, max_files), devices)
     account = I.account_rows(read_stream(spark, account_polls, ACCOUNT_POLL_SCHEMA, max_files))
     merged = device.withColumn("_device", F.lit(True)).unionByName(account.withColumn("_device", F.lit(False)))
-    rows = (
-        merged.withColumn("_us", epoch_micros("ts"))
-        .join(dseeds, "device_name", "left")
-        .join(aseeds, ["device_name", "user_name"], "left")
-    )
-    kept = rows.groupBy("device_name").applyInPandasWithState(
-        ST.ingest_state, SNAPSHOT_SCHEMA, ST.INGEST_STATE_DDL, "append", GroupStateTimeout.NoTimeout
-    )
     run_until_caught_up(
-        kept.withColumn("day", F.to_date("ts"))
-        .writeStream.format("parquet")
-        .partitionBy("day")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .option("path", f"{out}/log")
+        merged.writeStream.foreachBatch(ingest).option("checkpointLocation", f"{out}/checkpoint")
     )
-    return conform(spark.read.parquet(f"{out}/log"))
+    return conform(read_store(spark, segment))
 
 
 def device_alert_stream(

@@ -8,18 +8,11 @@ its key is late: it never changes state. State never times out.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
 
 import pandas as pd
 
-from playlog.operators.ingest import ACCOUNT_PAUSE_IDENTITY, DEVICE_PAUSE_IDENTITY
-from playlog.schemas import SNAPSHOT_COLUMNS
-
-DEVICE_CARRY = ["state"] + DEVICE_PAUSE_IDENTITY
-ACCOUNT_CARRY = ["state"] + ACCOUNT_PAUSE_IDENTITY
-
 
 def _value(v):
     if v is None:
@@ -31,89 +24,6 @@ def _value(v):
     return v
 
 
-def _nulls_first(s: pd.Series) -> pd.Series:
-    present = s.map(lambda v: _value(v) is not None)
-    return pd.Series(list(zip(present, s.map(lambda v: _value(v) if _value(v) is not None else 0))), index=s.index)
-
-
-def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    return pdf.sort_values(order, key=_nulls_first, kind="stable").reset_index(drop=True)
-
-
-def _repeated(row: dict, prev: list | None, carry: list[str]) -> bool:
-    if prev is None:
-        return False
-    before = dict(zip(carry, prev))
-    if row["state"] != "Paused" or before["state"] != "Paused":
-        return False
-    return all(_value(row[c]) == before[c] for c in carry[1:])
-
-
-def _carry(row: dict, carry: list[str]) -> list:
-    return [_value(row[c]) for c in carry]
-
-
-def _seed(text, carry: list[str]) -> list | None:
-    """A log seed given as a JSON object, as a list of the compared fields."""
-    if not isinstance(text, str):
-        return None
-    fields = json.loads(text)
-    return [fields.get(c) for c in carry]
-
-
-INGEST_STATE_DDL = "last_us long, last_row string, users string"
-
-
-def ingest_state(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Pause rules for one ``device_name`` over a merged device and account feed.
-
-    Input rows carry the 16 log columns, ``_us`` (time in microseconds),
-    ``_device`` (device feed or account feed) and the log seeds ``_dseed`` and
-    ``_useed`` (JSON lists of the compared fields). State holds the last row of
-    the merged sequence and, per user, the last account row.
-    """
-    order = ["_us"] + [c for c in SNAPSHOT_COLUMNS if c not in ("ts", "device_name")] + ["_device"]
-    pdf = _gather(chunks, order)
-    if state.exists:
-        last_us, last_row, users = state.get
-        last_row, users = json.loads(last_row), json.loads(users)
-    else:
-        first = pdf.iloc[0]
-        last_us, last_row, users = None, _seed(first["_dseed"], DEVICE_CARRY), {}
-    keep = []
-    for row in pdf.to_dict("records"):
-        us = int(row["_us"])
-        if row["_device"]:
-            if last_us is not None and us < last_us:
-                keep.append(True)
-                continue
-            keep.append(not _repeated(row, last_row, DEVICE_CARRY))
-            last_us, last_row = us, _carry(row, DEVICE_CARRY)
-            continue
-        user = row["user_name"]
-        if user is None:
-            keep.append(True)
-            if last_us is None or us >= last_us:
-                last_us, last_row = us, _carry(row, DEVICE_CARRY)
-            continue
-        seen = users.get(user)
-        if seen is None:
-            seen = [None, _seed(row["_useed"], ACCOUNT_CARRY)]
-        if seen[0] is not None and us < seen[0]:
-            keep.append(True)
-            continue
-        kept = not _repeated(row, seen[1], ACCOUNT_CARRY)
-        users[user] = [us, _carry(row, ACCOUNT_CARRY)]
-        keep.append(kept)
-        if kept and (last_us is None or us >= last_us):
-            last_us, last_row = us, _carry(row, DEVICE_CARRY)
-    state.update((last_us, json.dumps(last_row), json.dumps(users)))
-    out = pdf[keep]
-    if len(out):
-        yield out[SNAPSHOT_COLUMNS]
-
-
 ALERT_STATE_DDL = "last_us long, streak long, notified_us long, seen long"
 
 

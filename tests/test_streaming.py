@@ -11,6 +11,8 @@ from playlog.plans import log_jobs
 from playlog.plans.tables import table
 from playlog.sources.storage import new_work_dir
 from playlog.streaming import jobs as J
+from playlog.streaming import pauses
+from tests.conftest import T0, snapshots
 from tests.helpers import assert_same_rows
 
 
@@ -76,6 +78,22 @@ def test_ingest_stream_equals_batch_across_restart(spark, small):
     assert_same_rows(got, expected.toPandas())
 
 
+def test_late_polls_are_kept_and_change_nothing(spark):
+    def polls(*rows):
+        named = [{"device_name": "D", "state": "Paused", **r} for r in rows]
+        return snapshots(spark, named).withColumn("_device", F.col("user_name").isNull())
+
+    state, kept = pauses.first_state(snapshots(spark, [{"ts": 50, "device_name": "D", "state": "Paused", "title": "a"}])), []
+    for batch in (
+        polls({"ts": 10, "title": "a"}, {"ts": 20, "title": "b"}, {"ts": 30, "title": "b"}),
+        polls({"ts": 5, "title": "b"}, {"ts": 30, "title": "b"}, {"ts": 40, "title": "b", "user_name": "u"}),
+        polls({"ts": 35, "title": "b", "user_name": "u"}, {"ts": 41, "title": "b", "user_name": "u"}, {"ts": 42, "title": "b"}),
+    ):
+        rows, state = pauses.suppress_batch(batch, state)
+        kept.append(sorted((r.ts - T0).seconds for r in rows.collect()))
+    assert kept == [[20], [5, 40], [35]]
+
+
 def test_session_stream_absorbs_late_rows(spark, small):
     log = table(spark, small, "now_playing")
     work = new_work_dir(spark, "test_session_stream")
