@@ -12,7 +12,10 @@ than one pattern search.
 Defined cases: null stays null; a number that fails its check (card digits,
 address bytes over 255, impossible dates) is not personal data and stays. Dates
 are permuted from 1900 to 2099; others stay. A number's separators and a phone
-number's first digit stay.
+number's first digit stay. Card numbers are looked for among the numbers beside
+them, in the layouts that cards have; one in any other layout is found if it
+stands alone. Outside North America phone numbers vary in length, so a short
+number right behind one counts as part of it as long as both have 15 digits at most.
 """
 
 from __future__ import annotations
@@ -24,12 +27,26 @@ ROUNDS = 8
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w]|[./-]\d)"
+#: Layouts of card numbers, the most common first.
+CARD_LAYOUTS = (
+    r"\d{13,19}",
+    r"\d{4}(?:[ -]\d{4}){3}",
+    r"\d{4}[ -]\d{6}[ -]\d{4,5}",
+    r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}",
+    r"\d{6}[ -]\d{13}",
+    r"\d{4}[ -]\d{5}[ -]\d{6}",
+    r"\d{4}[ -]\d{4}[ -]\d{5}",
+    r"\d{4}(?:[ -]\d{3}){3}",
+)
 #: North American numbers have a fixed length, so a number that follows one is not taken for part of it.
+#: Others have 8 to 15 digits and end before a date, an address, a fraction or a card number.
 PHONE = (
-    r"(?<!\w)\+(?:1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}|[2-9]\d*(?:[ .-]?\(?\d+\)?){1,5})(?!\w)"
+    r"(?<!\w)\+(?:1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"
+    rf"|[2-9](?:(?:[ .-](?!\d+/|{DATE}|{IPV4}|{CARD_LAYOUTS[1]}(?!\w)|{CARD_LAYOUTS[2]}(?!\w)))?\(?\d\)?){{7,14}})(?!\w)"
 )
-CARD = r"(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w)"
-PERSONAL = "|".join((EMAIL, DATE, IPV4, PHONE, CARD))
+#: Numbers in a row that have the digits for a card number; dates and addresses are not among them.
+NUMBERS = rf"(?<![\w+])(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{DATE}|{IPV4})\d++(?!\w))*+"
+PERSONAL = "|".join((EMAIL, DATE, IPV4, PHONE, NUMBERS))
 #: Days from 1900-01-01 to 2099-12-31, as the product of the halves' sizes.
 DAYS = (17, 4297)
 DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
@@ -79,12 +96,24 @@ def fill_format(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), put), "")
 
 
+def replace_cards(numbers: Column, key: str) -> Column:
+    """A match of ``NUMBERS`` with every card number in it replaced."""
+    layouts = [F.regexp_extract_all(numbers, F.lit(rf"(?<!\d)(?=({form})(?!\d))"), 1) for form in CARD_LAYOUTS]
+
+    def replace(text: Column, card: Column) -> Column:
+        digits = F.regexp_replace(card, "[^0-9]", "")
+        body = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
+        new = F.concat(body, F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
+        whole = F.concat(F.lit(r"(?<!\d)"), card, F.lit(r"(?!\d)"))
+        valid = F.length(digits).between(13, 19) & (luhn_sum(digits) % 10 == 0)
+        return F.when(valid, F.regexp_replace(text, whole, fill_format(card, new))).otherwise(text)
+
+    return F.aggregate(F.concat(*layouts, F.array(numbers)), numbers, replace)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``PERSONAL``; the value itself if it fails its check."""
     digits = F.regexp_replace(value, "[^0-9]", "")
-    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    new_body = permute_digits(body, key, "card")
-    card = F.concat(new_body, F.pmod(-luhn_sum(F.concat(new_body, F.lit("0"))), F.lit(10)).cast("string"))
     phone = F.concat(F.substr(digits, F.lit(1), F.lit(1)), permute_digits(F.substr(digits, F.lit(2)), key, "phone"))
     octets = F.transform(F.split(value, r"\."), lambda o: o.try_cast("int"))
     address = F.aggregate(octets, F.lit(0).cast("long"), lambda n, o: n * 256 + o)
@@ -102,8 +131,7 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.rlike(f"^(?:{DATE})$"), F.coalesce(*dates, value)),
         F.when(value.rlike(f"^(?:{IPV4})$"), F.when(F.forall(octets, lambda o: o <= 255), new_address).otherwise(value)),
         F.when(value.startswith("+"), F.when(size.between(8, 15), fill_format(value, phone)).otherwise(value)),
-        F.when(luhn_sum(digits) % 10 == 0, fill_format(value, card)),
-        value,
+        replace_cards(value, key),
     )
 
 

@@ -122,6 +122,25 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(card))) % 10 == 0
 
 
+def test_numbers_beside_personal_data_do_not_hide_it(spark):
+    # Made-up personal data.
+    cards = ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "41 11 11 11 11 11 11 11"]
+    phones = ["+49 30 12345678", "+1 212 555 0123"]
+    values = [*cards, *phones, "10.20.30.40", "2024-02-29", "31.12.1999"]
+    around = [("", ""), ("order 7 ", ""), ("", " 12/27"), ("", " 123456"), ("1234 ", " 123"), ("", " 01.02.2024"), ("31.12.1999 ", " 10.20.30.40")]
+    around += [("", f" {other}") for other in (cards[0], cards[1], phones[0])]
+    rows = [(v, a, b) for v in values for a, b in around if v != cards[3] or not a + b]
+    docs = spark.createDataFrame([(a + v + b,) for v, a, b in rows], "text string")
+    new = [r[0] for r in docs.select(pseudonyms.pseudonymise(F.col("text"), "key")).collect()]
+    alone = {v: text for (v, a, b), text in zip(rows, new) if not a + b}
+    for (value, before, after), text in zip(rows, new):
+        assert value not in text and alone[value] != value, (before, value, after, text)
+        for other in {*values, "01.02.2024"} & {before.strip(), after.strip()}:
+            assert other not in text, (before, value, after, text)
+        if value not in phones[:1] or after != " 123":
+            assert alone[value] in text, (before, value, after, text)
+
+
 def test_pipeline_over_odd_rows(spark, odd):
     rows = corpus_pipeline.run(spark, odd)
     assert [name for name, _ in corpus_pipeline.STAGES][0] == "toxicity"
