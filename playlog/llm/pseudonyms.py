@@ -11,7 +11,8 @@ than one pattern search.
 
 Defined cases: null stays null; a number that fails its check (card digits,
 address bytes over 255, impossible dates) is not personal data and stays. Dates
-are permuted from 1900 to 2099; others stay. A number's separators and a phone
+are those written in digits with a four-digit year, with or without leading zeros
+and a time behind a T; they are permuted from 1900 to 2099, and others stay. A number's separators and a phone
 number's first digit stay. Card numbers are looked for among the numbers beside
 them, in the layouts that cards have; one in any other layout is found if it
 stands alone. Outside North America phone numbers vary in length, so a short
@@ -26,7 +27,10 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IPV4 = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w]|[./-]\d)"
+DATE = (
+    r"(?<![\w./-])(?:\d{4}(?:-\d{1,2}-|/\d{1,2}/)\d{1,2}|\d{1,2}(?:-\d{1,2}-|/\d{1,2}/|\.\d{1,2}\.)\d{4})"
+    r"(?!(?![Tt]\d)\w|[./-]\d)"
+)
 #: Layouts of card numbers, the most common first.
 CARD_LAYOUTS = (
     r"\d{13,19}",
@@ -49,7 +53,7 @@ NUMBERS = rf"(?<![\w+])(?=\d(?:[ -]?\d){{12}})\d++(?!\w)(?:[ -](?!{DATE}|{IPV4})
 PERSONAL = "|".join((EMAIL, DATE, IPV4, PHONE, NUMBERS))
 #: Days from 1900-01-01 to 2099-12-31, as the product of the halves' sizes.
 DAYS = (17, 4297)
-DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
+DATE_FORMATS = ("y-M-d", "y/M/d", "d.M.y", "d/M/y", "M/d/y", "d-M-y", "M-d-y")
 
 
 def permute(value: Column, sizes: tuple, key: str, kind: str) -> Column:
@@ -120,11 +124,13 @@ def pseudonym(value: Column, key: str) -> Column:
     moved = permute(address, (65_536, 65_536), key, "address")
     new_address = F.concat_ws(".", *[F.pmod(F.floor(moved / 256**n), F.lit(256)).cast("string") for n in (3, 2, 1, 0)])
     mail = F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(value)), 256), 1, 16), F.lit("@mail.invalid"))
-    dates = []
+    dates, short = [], value.rlike(r"\b\d\b")
     for form in DATE_FORMATS:
         day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit("1900-01-01").cast("date"))
         new_day = F.date_add(F.lit("1900-01-01").cast("date"), permute(day, DAYS, key, "date").cast("int"))
-        dates.append(F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(new_day, form)))
+        padded = form.replace("M", "MM").replace("d", "dd")
+        written = F.when(short, F.date_format(new_day, form)).otherwise(F.date_format(new_day, padded))
+        dates.append(F.when(day.between(0, DAYS[0] * DAYS[1] - 1), written))
     size = F.length(digits)
     return F.coalesce(
         F.when(value.contains("@"), mail),

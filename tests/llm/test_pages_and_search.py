@@ -141,6 +141,18 @@ def test_numbers_beside_personal_data_do_not_hide_it(spark):
             assert alone[value] in text, (before, value, after, text)
 
 
+def test_dates_in_all_forms(spark):
+    # Made-up dates of one person; each line is the same day in several forms.
+    values = ["1985-07-14", "1985-7-14", "1985/07/14", "14.07.1985", "14.7.1985", "14/7/1985", "7/14/1985", "07-14-1985", "14-07-1985"]
+    docs = spark.createDataFrame([(f"born {v}T10:00, {v}.",) for v in [*values, "7/4/1985", "5.3.1985", "31.2.1985"]], "text string")
+    new = [r[0] for r in docs.select(pseudonyms.pseudonymise(F.col("text"), "key")).collect()]
+    first = dt.date.fromisoformat(new[0][5:15])
+    y, m, d = first.year, first.month, first.day
+    days = [f"{y}-{m:02}-{d:02}", f"{y}-{m}-{d}", f"{y}/{m:02}/{d:02}", f"{d:02}.{m:02}.{y}", f"{d}.{m}.{y}", f"{d}/{m}/{y}", f"{m}/{d}/{y}", f"{m:02}-{d:02}-{y}", f"{d:02}-{m:02}-{y}"]
+    assert first != dt.date(1985, 7, 14) and new[: len(days)] == [f"born {v}T10:00, {v}." for v in days]
+    assert "7/4/1985" not in new[-3] and "5.3.1985" not in new[-2] and new[-1] == "born 31.2.1985T10:00, 31.2.1985."
+
+
 def test_pipeline_over_odd_rows(spark, odd):
     rows = corpus_pipeline.run(spark, odd)
     assert [name for name, _ in corpus_pipeline.STAGES][0] == "toxicity"
