@@ -74,6 +74,30 @@ def test_licenses_in_texts(spark):
     assert (found[6][0].license, found[6][0].first_word) == ("CC-BY-NC-4.0", 0)
 
 
+def test_related_licenses_are_told_apart():
+    gnu = """This program is free software{0} you can redistribute it and/or modify it under the terms of the GNU {1}General
+        Public License as published by the Free Software Foundation, either version {2} of the License, or (at your option)
+        any later version. This program is distributed in the hope that it will be useful"""
+    notices = {
+        gnu.format(";", "", "2"): ["GPL-2.0"],
+        gnu.format(":", "", "3"): ["GPL-3.0"],
+        gnu.format(";", "Lesser ", "2.1").replace("program", "library"): ["LGPL-2.1"],
+        gnu.format(":", "Affero ", "3"): ["AGPL-3.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Photo licensed under CC BY-ND 4.0. All else": ["CC-BY-ND-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+        "Released under the BSD License.": ["BSD"],
+        "Licensed under the GNU General Public License.": ["GPL"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
+        "Licensed under the MIT License. Images are licensed under CC BY 4.0.": ["CC-BY-4.0", "MIT"],
+        "Licensed under the house rules, version 2, by the public library.": [],
+    }
+    scan = licenses.Templates(licenses.TEMPLATES, licenses.MIN_DICE).scan
+    assert {text: [f[0] for f in scan(text)] for text in notices} == notices
+    own = {text: (name, [f[0] for f in scan(text)]) for name, text in licenses.TEMPLATES}
+    assert all(found == [name] for name, found in own.values()), [v for v in own.items() if v[1][1] != [v[1][0]]]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(600, 24))
