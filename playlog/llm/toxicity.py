@@ -15,7 +15,8 @@ these into a probability.
 
 Defined cases: null, empty and wordless texts have differences of zero and get
 the score of such a text; label rows without text or label are not learnt from;
-without any label of one class every score is the share of toxic labels.
+without any label of one class every score is the share of toxic labels. Where
+the labels don't tell toxic texts from ordinary ones, no document is dropped.
 """
 
 from __future__ import annotations
@@ -44,11 +45,15 @@ CALIBRATION_PART = 4
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood differences of words and pairs; ``unseen`` is that of any other word."""
+    """Log-likelihood differences of words and pairs; ``unseen`` is that of any other word.
+
+    ``learnt`` tells whether both classes had texts to count and texts to fit the weights with.
+    """
 
     differences: dict[str, float] = field(default_factory=dict)
     unseen: float = 0.0
     weights: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
+    learnt: bool = False
 
     def features(self, text: str | None) -> tuple[float, float, float]:
         words = WORD.findall((text or "").lower())
@@ -97,6 +102,7 @@ def fit_toxicity(
     model = ToxicityModel(*_differences(counts, is_pair, max_expressions))
     features = _features(rows.where(held), model)
     model.weights = _logistic(features[:, :-1], features[:, -1])
+    model.learnt = bool(model.differences) and len(set(features[:, -1])) == 2
     return model
 
 
@@ -179,4 +185,5 @@ def toxicity_score(docs: DataFrame, text: Column, model: ToxicityModel) -> Colum
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``docs`` without those that score ``threshold`` or more, learnt from the labelled ones among them."""
     labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return docs.where(toxicity_score(docs, F.col("text"), fit_toxicity(labelled)) < threshold)
+    model = fit_toxicity(labelled)
+    return docs.where(toxicity_score(docs, F.col("text"), model) < threshold) if model.learnt else docs

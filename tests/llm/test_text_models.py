@@ -88,3 +88,10 @@ def test_toxicity_of_unseen_texts(spark):
 def test_toxicity_learnt_from_nothing(spark):
     model = toxicity.fit_toxicity(spark.createDataFrame([], "text string, toxic int"))
     assert math.isclose(model.score("anything"), 0.5)
+
+
+def test_no_document_is_dropped_without_labels_of_both_kinds(spark):
+    docs = spark.createDataFrame([(i, f"some words of text {i}") for i in range(40)], "doc_id long, text string")
+    for labels in ([], [(99, 1)], [(0, 1), (1, 0)], [(i, 1) for i in range(40)]):
+        kept = toxicity.drop_toxic(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert kept.count() == 40, labels
