@@ -254,6 +254,7 @@ def device_alerts(
     threshold: int = DEFAULT_THRESHOLD,
     cooldown_minutes: int = DEFAULT_COOLDOWN_MINUTES,
     streaks: DataFrame | None = None,
+    notified: DataFrame | None = None,
 ) -> DataFrame:
     """Alerts as ``device_name, ts, consecutive_failures, error, subject, delivered``.
 
@@ -261,7 +262,8 @@ def device_alerts(
     cooldown is a recurrence (each delivered alert moves the reference point);
     it is resolved per cooldown-wide time bucket by :func:`_bucket_anchors`,
     so a device that fails without end is still spread over many tasks.
-    ``delivered`` NULL means the mail went out.
+    ``delivered`` NULL means the mail went out. ``notified`` gives
+    ``last_notified`` per ``device_name`` for alerts before these outcomes.
     """
     streaks = streaks if streaks is not None else failure_streaks(outcomes)
     candidates = (
@@ -271,7 +273,15 @@ def device_alerts(
         .withColumn("_o", F.col("consecutive_failures"))
         .select("device_name", "ts", "_us", "_o", "consecutive_failures", "error", "delivered")
     )
-    fired = _fired(candidates, cooldown_minutes)
+    if notified is not None:
+        # An earlier alert takes part as a delivered one that comes first; its streak of 0 marks it.
+        earlier = notified.where("last_notified IS NOT NULL").select(
+            "device_name", F.col("last_notified").alias("ts"), epoch_micros("last_notified").alias("_us"),
+            F.lit(0).cast("long").alias("_o"), F.lit(0).cast("long").alias("consecutive_failures"),
+            F.lit(None).cast("string").alias("error"), F.lit(True).alias("delivered"),
+        )
+        candidates = stage(candidates.unionByName(earlier))
+    fired = _fired(candidates, cooldown_minutes).where("consecutive_failures > 0")
     device = fired.select(
         "device_name",
         "ts",

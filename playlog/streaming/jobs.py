@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType
 
-from playlog.functions.expressions import MICROS_PER_MINUTE, epoch_micros
+from playlog.operators import alerts as A
 from playlog.operators import ingest as I
 from playlog.operators import reports as R
 from playlog.operators.alerts import DEFAULT_COOLDOWN_MINUTES, DEFAULT_THRESHOLD
@@ -32,14 +31,15 @@ from playlog.sources.snapshots import (
     append_batch,
     append_snapshots,
     batch_value,
+    committed_attempts,
     conform,
     read_batch,
     read_batches,
     read_store,
 )
 from playlog.sources.storage import read_current, stage, write_version
+from playlog.streaming import failures as FS
 from playlog.streaming import pauses as PS
-from playlog.streaming import state as ST
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -109,58 +109,54 @@ def device_alert_stream(
     cooldown_minutes: int = DEFAULT_COOLDOWN_MINUTES,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Continuous alert decisions appended to ``out/alerts``; returns the alert table."""
-    rows = (
-        read_stream(spark, outcomes, POLL_OUTCOME_SCHEMA, max_files)
-        .where(F.col("kind").isin("device", "script"))
-        .withColumn("_us", epoch_micros("ts"))
-    )
-    alerts = rows.groupBy("device_name", "kind").applyInPandasWithState(
-        ST.alert_state_fn(threshold, cooldown_minutes * MICROS_PER_MINUTE),
-        ALERT_SCHEMA,
-        ST.ALERT_STATE_DDL,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    """Continuous alert decisions appended to ``out/alerts``; returns the alert table.
+
+    Every micro-batch runs the batch operators with the state that the batch
+    before it left (:mod:`playlog.streaming.failures`); alerts and state are
+    committed under its number.
+    """
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        rows, before = stage(batch), failure_state(batch.sparkSession, out, batch_id - 1)
+        streaks = stage(FS.continued_streaks(rows, before))
+        alerts = stage(A.device_alerts(rows, threshold, cooldown_minutes, streaks, before))
+        append_batch(alerts, f"{out}/alerts", str(batch_id))
+        append_batch(FS.next_state(before, streaks, alerts), f"{out}/state", str(batch_id))
+
     run_until_caught_up(
-        alerts.writeStream.format("parquet")
+        read_stream(spark, outcomes, POLL_OUTCOME_SCHEMA, max_files)
+        .writeStream.foreachBatch(decide)
         .option("checkpointLocation", f"{out}/checkpoint")
-        .option("path", f"{out}/alerts")
     )
-    return spark.read.schema(ALERT_SCHEMA).parquet(f"{out}/alerts")
+    return read_batches(spark, f"{out}/alerts", StructType([*ALERT_SCHEMA.fields, StructField("batch", StringType())])).drop("batch")
+
+
+def failure_state(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """The state of every device after a micro-batch; empty before the first."""
+    return read_batches(
+        spark, f"{out}/state", StructType.fromDDL(f"{FS.STATE_DDL}, batch string"), [batch_value(str(batch_id))]
+    ).drop("batch")
 
 
 def failure_streak_stream(spark: SparkSession, outcomes: str, out: str, max_files: int | None = None) -> DataFrame:
     """Current streak per device, kept up to date; returns one row per device.
 
-    Every micro-batch appends the updated state of the devices it touched;
-    the current table is the newest update per device.
+    Every micro-batch counts on from the streaks that the batch before it left
+    and commits the new ones under its number; the newest are the current table.
     """
-    rows = (
-        read_stream(spark, outcomes, POLL_OUTCOME_SCHEMA, max_files)
-        .where(F.col("kind") == "device")
-        .withColumn("_us", epoch_micros("ts"))
-    )
-    updates = rows.groupBy("device_name").applyInPandasWithState(
-        ST.streak_state,
-        "device_name string, last_ts timestamp_ntz, consecutive_failures long, _seen long",
-        ST.STREAK_STATE_DDL,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    run_until_caught_up(
-        updates.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .option("path", f"{out}/updates")
-    )
-    return current_streaks(spark.read.parquet(f"{out}/updates"))
 
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = failure_state(batch.sparkSession, out, batch_id - 1)
+        streaks = FS.continued_streaks(stage(batch), before)
+        append_batch(FS.next_state(before, streaks), f"{out}/state", str(batch_id))
 
-def current_streaks(updates: DataFrame) -> DataFrame:
-    newest = updates.groupBy("device_name").agg(
-        F.max(F.struct("_seen", "last_ts", "consecutive_failures")).alias("_u")
+    run_until_caught_up(
+        read_stream(spark, outcomes, POLL_OUTCOME_SCHEMA, max_files)
+        .writeStream.foreachBatch(count)
+        .option("checkpointLocation", f"{out}/checkpoint")
     )
-    return newest.select("device_name", "_u.last_ts", "_u.consecutive_failures")
+    done = [int(b.removeprefix(batch_value(""))) for b in committed_attempts(spark, f"{out}/state")]
+    return failure_state(spark, out, max(done, default=-1)).select("device_name", "last_ts", "consecutive_failures")
 
 
 def latest_snapshot_stream(spark: SparkSession, log: str, out: str, max_files: int | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from playlog.plans import log_jobs
 from playlog.plans.tables import table
 from playlog.sources.storage import new_work_dir
 from playlog.streaming import jobs as J
-from playlog.streaming import pauses
-from tests.conftest import T0, snapshots
+from playlog.streaming import failures, pauses
+from tests.conftest import T0, at, snapshots
 from tests.helpers import assert_same_rows
 
 
@@ -61,6 +61,25 @@ def test_alert_stream_equals_batch_across_restart(spark, small):
     assert_same_rows(streaks.select("device_name", "consecutive_failures"), expected.toPandas())
 
 
+def test_streaks_and_cooldowns_go_on_in_the_next_batch(spark):
+    def polls(*rows):
+        full = [("D", at(60 * minute), ok, "e", delivered, "device") for minute, ok, delivered in rows]
+        return spark.createDataFrame(full, "device_name string, ts timestamp_ntz, ok boolean, error string, delivered boolean, kind string")
+
+    state, sent = spark.createDataFrame([], failures.STATE_DDL), []
+    for batch in (
+        polls((1, False, None), (2, False, None)),
+        polls((3, False, False), (4, False, None), (5, False, None)),
+        polls((2, True, None), (13, False, None), (14, False, None), (15, True, None), (16, False, None)),
+        polls((17, False, None), (18, False, None), (24, False, None)),
+    ):
+        streaks = failures.continued_streaks(batch, state)
+        alerts = A.device_alerts(batch, 3, 10, streaks, state)
+        sent.append(sorted(((r.ts - T0).seconds // 60, r.consecutive_failures) for r in alerts.collect()))
+        state = failures.next_state(state, streaks, alerts)
+    assert sent == [[], [(3, 3), (4, 4)], [(14, 7)], [(24, 4)]]
+
+
 def test_ingest_stream_equals_batch_across_restart(spark, small):
     polls, accounts = table(spark, small, "device_polls"), table(spark, small, "account_polls")
     devices, log = table(spark, small, "devices"), table(spark, small, "now_playing")
