@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from playlog.llm import (
     html_text,
     language,
     licenses,
+    packing,
     pieces,
     pseudonyms,
     simhash,
     toxicity,
     url_rules,
+    vector_codes,
     vector_search,
 )
 
@@ -85,6 +89,27 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens in training windows of 4,096, with a checksum of each piece."""
+    pieces = packing.pack_documents(read(spark, data_dir, "documents"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 16-byte code for every vector, with its error, the error of its label and a hash of the codebooks."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
+    coded, books = vector_codes.compress(vectors, parts=16, entries=64, rounds=2)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    error = F.aggregate("errors", F.lit(0).cast("long"), lambda total, e: total + e)
+    rows = coded.select("vec_id", "label", F.array_join(digits, "").alias("code"), error.alias("error"))
+    labels = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return rows.join(labels, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = read(spark, data_dir, "pages")
