@@ -22,6 +22,7 @@ empty table gives no pieces. Columns other than the id and the text are ignored.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections import deque
 from collections.abc import Iterator
@@ -38,6 +39,11 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words whose tokens a worker remembers, and the longest such word.
 REMEMBERED_WORDS, LONGEST_REMEMBERED = 500_000, 64
+#: Letters beyond ASCII that have one form only, and words of such letters and ASCII ones.
+ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþßÿ"
+PLAIN_WORD = re.compile(f"[a-zA-Z{ACCENTED}ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ]+")
+#: White space, and places between a letter and an ASCII sign, where no token reaches across.
+WORD_BREAK = re.compile(r"[\n\t\r]|(?<=[a-zA-Z])(?=[!-/:-@\[-`{-~])")
 #: Partly filled windows that a task holds at most.
 OPEN_WINDOWS = 4_096
 #: Bytes of tokens handed on at once.
@@ -52,9 +58,11 @@ COUNTS = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit integers.
 
-    The vocabulary drops white space and joins nothing across it, so a text's
-    tokens are those of its words in a row. Words repeat, and their tokens are
-    remembered.
+    The vocabulary drops white space and joins nothing across it, nor a letter
+    with a sign after it, so a text's tokens are those of its words and signs in
+    a row. These repeat, and their tokens are remembered. Words of Latin letters
+    alone are already in the form that the tokenizer's preparation would bring
+    them to, but for capitals, and go to its model directly.
     """
 
     def __init__(self, path: str) -> None:
@@ -62,25 +70,37 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
+        self.whole = Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = True
+        self.model = self.whole.model
+        self.letters = {ord(c): self.whole.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in ACCENTED}
         self.known: dict[str, bytes] = {}
 
+    def encode_new(self, words: list[str]) -> dict[str, bytes]:
+        plain = [w for w in words if PLAIN_WORD.fullmatch(w)]
+        found = {
+            w: array("I", [t.id for t in self.model.tokenize(w.lower().translate(self.letters))]).tobytes()
+            for w in plain
+        }
+        others = [w for w in words if w not in found]
+        encoded = self.whole.encode_batch_fast(others, add_special_tokens=False)
+        found.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded))
+        return found
+
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        different = set(words)
-        new = [w for w in different if w not in self.known]
-        found = {}
+        words = WORD_BREAK.sub(" ", text).split(" ")
+        known = self.known
+        new = [w for w in set(words) if w not in known]
         if new:
-            encoded = self.model.encode_batch_fast(new, add_special_tokens=False)
-            found = {word: array("I", e.ids).tobytes() for word, e in zip(new, encoded)}
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                found.update((w, self.known[w]) for w in different if w in self.known)
-                self.known = {}
-            self.known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_REMEMBERED)
-        if any(len(w) > LONGEST_REMEMBERED for w in new):
-            return b"".join([found[w] if w in found else self.known[w] for w in words])
-        return b"".join([self.known[w] for w in words])
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+                new = list(set(words))
+            known.update(self.encode_new(new))
+        ids = b"".join([known[w] for w in words])
+        for w in new:
+            if len(w) > LONGEST_REMEMBERED:
+                del known[w]
+        return ids
 
 
 @lru_cache(maxsize=1)

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from playlog.llm import conversation_trie as conversation_trie_module
 from playlog.llm import jobs, packing, vector_codes
 from playlog.llm.conversation_trie import conversation_trie
 
@@ -168,7 +169,9 @@ def plain_trie(conversations):
     return sorted(nodes, key=str)
 
 
-def test_trie_equals_plain_version(spark):
+@pytest.mark.parametrize("stretch_bytes", [conversation_trie_module.STRETCH_BYTES, 3000])
+def test_trie_equals_plain_version(spark, monkeypatch, stretch_bytes):
+    monkeypatch.setattr(conversation_trie_module, "STRETCH_BYTES", stretch_bytes)
     rng = random.Random(1)
     # Made-up chat turns from a tiny vocabulary, so that openings repeat.
     turns = [("user", "a"), ("user", "é🎵"), ("assistant", "a"), ("", "usera"), (None, None), ("user", "")]
@@ -180,6 +183,12 @@ def test_trie_equals_plain_version(spark):
     plain = {c: [(r or "", t or "") for r, t in chat] for c, chat in chats.items()}
     got = sorted((tuple(r) for r in conversation_trie(table, ids).collect()), key=str)
     assert got == plain_trie(plain)
+    # A long chat as logged after each of its turns, and others that depart from it.
+    chat = [("user", f"turn {i}") for i in range(120)]
+    grown = {i: chat[:i] + [("user", "else")] * (i % 3) for i in range(1, 121)}
+    rows = [(c, i, *turn) for c, turns in grown.items() for i, turn in enumerate(turns)]
+    logged = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    assert sorted((tuple(r) for r in conversation_trie(logged).collect()), key=str) == plain_trie(grown)
     with_turns = {c: chat for c, chat in plain.items() if chat}
     assert sorted((tuple(r) for r in conversation_trie(table).collect()), key=str) == plain_trie(with_turns)
     assert conversation_trie(table.limit(0)).count() == 0
