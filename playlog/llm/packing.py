@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections import deque
 from collections.abc import Iterator
@@ -38,12 +39,11 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words whose tokens a worker remembers, and the longest such word.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 500_000, 64
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 1_000_000, 64
 #: Letters beyond ASCII that have one form only, and words of such letters and ASCII ones.
 ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþßÿ"
 PLAIN_WORD = re.compile(f"[a-zA-Z{ACCENTED}ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ]+")
-#: White space, and places between a letter and an ASCII sign, where no token reaches across.
-WORD_BREAK = re.compile(r"[\n\t\r]|(?<=[a-zA-Z])(?=[!-/:-@\[-`{-~])")
+SIGNS = frozenset(string.punctuation)
 #: Partly filled windows that a task holds at most.
 OPEN_WINDOWS = 4_096
 #: Bytes of tokens handed on at once.
@@ -55,14 +55,14 @@ NUMBERS_PER_TASK = 36
 COUNTS = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 
 
-class WordTokenizer:
-    """Token ids of texts, as little-endian 32-bit integers.
+class WordTokenizer(dict):
+    """Token ids of words, as little-endian 32-bit integers, looked up or found when first asked for.
 
-    The vocabulary drops white space and joins nothing across it, nor a letter
-    with a sign after it, so a text's tokens are those of its words and signs in
-    a row. These repeat, and their tokens are remembered. Words of Latin letters
-    alone are already in the form that the tokenizer's preparation would bring
-    them to, but for capitals, and go to its model directly.
+    The vocabulary drops white space and joins nothing across it, so a text's
+    tokens are those of its words in a row; nor does it join a letter with a sign
+    after it. Words of Latin letters alone are already in the form that the
+    tokenizer's preparation would bring them to, but for capitals, and go to its
+    model directly.
     """
 
     def __init__(self, path: str) -> None:
@@ -74,34 +74,28 @@ class WordTokenizer:
         self.whole.encode_special_tokens = True
         self.model = self.whole.model
         self.letters = {ord(c): self.whole.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in ACCENTED}
-        self.known: dict[str, bytes] = {}
-
-    def encode_new(self, words: list[str]) -> dict[str, bytes]:
-        plain = [w for w in words if PLAIN_WORD.fullmatch(w)]
-        found = {
-            w: array("I", [t.id for t in self.model.tokenize(w.lower().translate(self.letters))]).tobytes()
-            for w in plain
-        }
-        others = [w for w in words if w not in found]
-        encoded = self.whole.encode_batch_fast(others, add_special_tokens=False)
-        found.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded))
-        return found
 
-    def encode(self, text: str) -> bytes:
-        words = WORD_BREAK.sub(" ", text).split(" ")
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(self.encode_new(new))
-        ids = b"".join([known[w] for w in words])
-        for w in new:
-            if len(w) > LONGEST_REMEMBERED:
-                del known[w]
+    def __missing__(self, word: str) -> bytes:
+        start = PLAIN_WORD.match(word)
+        end = start.end() if start else 0
+        if end == len(word) > 0:
+            plain = word.lower()
+            tokens = self.model.tokenize(plain if plain.isascii() else plain.translate(self.letters))
+            ids = array("I", [t.id for t in tokens]).tobytes()
+        elif end and word[end] in SIGNS:
+            ids = self[word[:end]] + self[word[end:]]
+        else:
+            ids = array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
+    def encode(self, text: str) -> bytes:
+        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+        return b"".join(map(self.__getitem__, words))
+
 
 @lru_cache(maxsize=1)
 def tokenizer(path: str) -> WordTokenizer:
