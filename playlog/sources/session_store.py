@@ -1,54 +1,107 @@
 """A session table kept up to date from its partial sessions.
 
 Next to the session table the store keeps the partial sessions per media key
-and hour bucket. New log rows rebuild only the buckets they touch and
-renumber only the media keys they touch, so a refresh costs what the new rows
-touch, not the history of every key they belong to. Both tables are
-versioned; a refresh commits the partials first and the sessions last.
+and hour bucket. Both tables are in parts, by a hash of the media key and by
+period of time. New log rows rebuild only the partial sessions of the buckets
+they touch and renumber only their media keys; of the parts that hold these, only
+those whose rows differ afterwards are written. Recent rows therefore leave the
+files of earlier periods as they are, and so do late rows for all parts but
+their own and those whose sessions they renumber. A refresh commits the
+partial sessions first and the sessions last, and may be repeated.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlog.operators import sessions as S
-from playlog.sources.sinks import materialize_sessions, read_sessions
-from playlog.sources.storage import current_version, read_current, write_version
+from playlog.schemas import SESSION_COLUMNS, SESSION_SCHEMA, SNAPSHOT_SCHEMA
+from playlog.sources.parts import PartTable, part_schema
+from playlog.sources.storage import stage
+
+#: Parts of the media keys, and days of a period. A stored table keeps those it was built with.
+KEY_PARTS, PERIOD_DAYS = 8, 7
+BUCKETS_PER_DAY = 24 * 60 // S.DEFAULT_BUCKET_MINUTES
 
 
 @dataclass
 class SessionStore:
     spark: SparkSession
     root: str
+    key_parts: int = KEY_PARTS
+    period_days: int = PERIOD_DAYS
 
-    @property
-    def _partials(self) -> str:
-        return f"{self.root}/partials"
-
-    @property
-    def _sessions(self) -> str:
-        return f"{self.root}/sessions"
+    def __post_init__(self) -> None:
+        partials = part_schema(S.bucket_partials(self.spark.createDataFrame([], SNAPSHOT_SCHEMA)))
+        self.partial_table = PartTable(self.spark, f"{self.root}/partials", partials)
+        self.session_table = PartTable(self.spark, f"{self.root}/sessions", SESSION_SCHEMA)
 
     def exists(self) -> bool:
-        return current_version(self.spark, self._sessions) is not None
+        return bool(self.session_table.versions())
 
     def partials(self) -> DataFrame:
-        return read_current(self.spark, self._partials, None)
+        return self.partial_table.read()
 
     def sessions(self) -> DataFrame:
-        return read_sessions(self.spark, self._sessions)
+        return self.session_table.read()
+
+    def _part(self, key: Column, day: Column) -> Column:
+        """A row's part: the part of its media key, then its period, from the days since 1970."""
+        period = F.floor(day / self.period_days)
+        return F.concat_ws("-", F.pmod(F.xxhash64(key), F.lit(self.key_parts)), period).alias("part")
+
+    def _bucket_part(self) -> Column:
+        return self._part(F.col("_mk"), F.col("_b") / BUCKETS_PER_DAY)
+
+    def _session_part(self) -> Column:
+        return self._part(S.media_key(), F.datediff("session_start", F.lit("1970-01-01").cast("date")))
 
     def rebuild(self, log_rows: DataFrame) -> DataFrame:
         """Build both tables from the whole log."""
-        write_version(S.bucket_partials(log_rows), self._partials)
-        return materialize_sessions(S.sessions_from_partials(self.partials()), self._sessions)
+        self.partial_table.replace(S.bucket_partials(log_rows).withColumn("part", self._bucket_part()))
+        sessions = S.sessions_from_partials(self.partials())
+        self.session_table.replace(sessions.withColumn("part", self._session_part()))
+        return self.sessions()
 
     def refresh(self, log_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
         """Bring both tables up to date after ``new_rows`` joined ``log_rows``."""
         if not self.exists():
             return self.rebuild(log_rows)
-        write_version(S.refresh_partials(self.partials(), log_rows, new_rows), self._partials)
-        refreshed = S.refresh_sessions(self.sessions(), self.partials(), new_rows)
-        return materialize_sessions(refreshed, self._sessions)
+        touched = stage(S.touched_buckets(new_rows).withColumn("part", self._bucket_part()))
+        parts = [r.part for r in touched.select("part").distinct().collect()]
+        if not parts:
+            return self.sessions()
+        first, last = new_rows.agg(F.date_trunc("day", F.min("ts")), F.date_trunc("day", F.max("ts"))).first()
+        near = log_rows.where(F.col("ts").between(F.lit(first), F.lit(last) + F.expr("INTERVAL 1 DAY")))
+        partials = S.refresh_partials(self.partial_table.read(only=parts), near, new_rows)
+        self.partial_table.replace(partials.withColumn("part", self._bucket_part()), parts)
+        self._refresh_sessions(touched.select("_mk").distinct(), {p.split("-")[0] for p in parts})
+        return self.sessions()
+
+    def _refresh_sessions(self, keys: DataFrame, key_parts: set[str]) -> None:
+        """Number the sessions of ``keys`` anew, and write the parts in which that changes a row."""
+        of_keys = lambda table: table.read(only=[p for p in table.parts() if p.split("-")[0] in key_parts])
+        partials = of_keys(self.partial_table).join(keys, "_mk", "left_semi")
+        renewed = stage(S.sessions_from_partials(partials).withColumn("part", self._session_part()))
+        stored = of_keys(self.session_table).withColumn("_mk", S.media_key())
+        before = stored.join(keys, "_mk", "left_semi").withColumn("part", self._session_part())
+        digest = F.xxhash64(*SESSION_COLUMNS).cast("decimal(38,0)")
+        both = renewed.select("part", F.lit(1).alias("n"), digest.alias("digest")).unionAll(
+            before.select("part", F.lit(-1), -digest)
+        )
+        # Equal parts have as many rows before as after, and their digests cancel out.
+        changed = both.groupBy("part").agg(F.sum("n").alias("n"), F.sum("digest").alias("digest"))
+        parts = [r.part for r in changed.where("n <> 0 OR digest <> 0").collect()]
+        others = self.session_table.read(only=parts).withColumn("_mk", S.media_key()).join(keys, "_mk", "left_anti")
+        rows = others.withColumn("part", self._session_part()).drop("_mk").unionByName(
+            renewed.where(F.col("part").isin(parts))
+        )
+        self.session_table.replace(rows, parts)
+
+    def clean(self) -> None:
+        """Remove files of versions before the last two, as far as this object wrote them."""
+        self.partial_table.clean()
+        self.session_table.clean()

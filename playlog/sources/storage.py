@@ -8,8 +8,11 @@ version, so an interrupted write leaves the previous version in place.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -62,6 +65,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def list_matching(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """Paths below ``root``, relative to it, that match a glob pattern with as many levels as they have."""
+    fs, p = _fs(spark, f"{root}/{pattern}")
+    depth = pattern.count("/") + 1
+    return sorted("/".join(str(s.getPath()).split("/")[-depth:]) for s in fs.globStatus(p) or [])
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, which every executor must reach."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
@@ -78,7 +88,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/playlog/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def _version_name() -> str:
+def new_version_name() -> str:
+    """A name that sorts behind those of earlier versions."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -89,7 +100,7 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet", note: str = ""
     marker of this one exists.
     """
     spark = df.sparkSession
-    version = _version_name()
+    version = new_version_name()
     path = f"{root}/{version}"
     df.write.format(fmt).options(**options).save(path)
     write_text_file(spark, f"{root}/{COMMITS}/{version}", note)
@@ -126,6 +137,34 @@ def read_current(
     return reader.load(path)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder; callers name only what they wrote themselves."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
+class _Staging(threading.local):
+    folder: str | None = None
+
+
+_staging = _Staging()
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Within this block :func:`stage` writes to a folder that is removed at the end.
+
+    For work that repeats without end, such as a stream's micro-batches: nothing
+    that was staged in the block may be read after it.
+    """
+    before, _staging.folder = _staging.folder, new_work_dir(spark, "stages")
+    try:
+        yield
+    finally:
+        made, _staging.folder = _staging.folder, before
+        remove(spark, made)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there.
 
@@ -133,6 +172,10 @@ def stage(df: DataFrame) -> DataFrame:
     runs once and a lost executor does not force it to run again.
     """
     spark = df.sparkSession
+    if _staging.folder is not None:
+        path = f"{_staging.folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     root = work_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{root}/playlog/rdd-checkpoints")
