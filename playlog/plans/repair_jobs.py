@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playlog.operators import quality as Q
 from playlog.operators import repair as M
 from playlog.plans.tables import table
-from playlog.schemas import SNAPSHOT_SCHEMA
-from playlog.sources.snapshots import conform, conform_schema
-from playlog.sources.storage import new_work_dir, read_current, write_version
+from playlog.sources.repaired_log import RepairedLog
+from playlog.sources.snapshots import conform_schema
+from playlog.sources.storage import new_work_dir, write_version
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,16 +21,13 @@ def _mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewrite_snapshots(df: DataFrame, repairs, root: str) -> DataFrame:
-    """Apply an ordered list of repairs and persist the result as a new version at ``root``.
+    """Apply an ordered list of repairs and keep the days they change at ``root``; returns the repaired log.
 
-    The input is only read; the repaired log is written next to nothing it
-    reads, and returned read back.
+    The input is only read. Days without a change are still read from it.
     """
-    out = df
-    for repair in repairs:
-        out = out.transform(repair)
-    write_version(conform(out), root)
-    return read_current(df.sparkSession, root, SNAPSHOT_SCHEMA)
+    log = RepairedLog(df, root)
+    log.repair(repairs)
+    return log.read()
 
 
 def backfill_device_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

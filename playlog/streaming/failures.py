@@ -3,7 +3,8 @@
 The state between two batches is a small table with a row per device: the time
 of its last processed poll, the streak after it, and the time of its last
 delivered alert. A poll older than the last processed one of its device is late
-and changes nothing; script failures alert whenever they arrive. All steps are
+and changes nothing. Scripts have rows too, with the time of their last processed
+result, and a late script failure raises no alert. All steps are
 those of the batch operators, joins and aggregates, so a device with many polls
 in one batch is spread over many tasks.
 """
@@ -16,7 +17,17 @@ from pyspark.sql import functions as F
 from playlog.operators import alerts as A
 from playlog.sources.storage import stage
 
-STATE_DDL = "device_name string, last_ts timestamp_ntz, consecutive_failures long, last_notified timestamp_ntz"
+STATE_DDL = (
+    "device_name string, last_ts timestamp_ntz, consecutive_failures long, last_notified timestamp_ntz, "
+    "last_script_ts timestamp_ntz"
+)
+
+
+def without_late_scripts(outcomes: DataFrame, state: DataFrame) -> DataFrame:
+    """``outcomes`` without script results older than the last processed one of their script."""
+    reached = state.where("last_script_ts IS NOT NULL").select("device_name", F.col("last_script_ts").alias("_last"))
+    late = (F.col("kind") == A.SCRIPT_KIND) & (F.col("ts") < F.col("_last"))
+    return outcomes.join(reached, "device_name", "left").where(~F.coalesce(late, F.lit(False))).select(*outcomes.columns)
 
 
 def continued_streaks(outcomes: DataFrame, state: DataFrame) -> DataFrame:
@@ -32,22 +43,25 @@ def continued_streaks(outcomes: DataFrame, state: DataFrame) -> DataFrame:
     return streaks.join(saved, "device_name", "left").withColumn("consecutive_failures", total).select(*streaks.columns)
 
 
-def next_state(state: DataFrame, streaks: DataFrame, alerts: DataFrame | None = None) -> DataFrame:
-    """``state`` after the polls in ``streaks`` and the alerts they raised."""
+def next_state(
+    state: DataFrame, streaks: DataFrame, alerts: DataFrame | None = None, outcomes: DataFrame | None = None
+) -> DataFrame:
+    """``state`` after the polls in ``streaks``, the alerts they raised and the script results in ``outcomes``."""
     last = streaks.groupBy("device_name").agg(
         F.max(F.struct("ts", (~F.col("ok")).alias("failed"), "consecutive_failures")).alias("_last")
     )
-    changes = last.select("device_name", "_last.ts", "_last.consecutive_failures", F.lit(None).cast("timestamp_ntz").alias("notified"))
+    old = state.withColumnRenamed("last_ts", "ts").withColumn("new", F.lit(False))
+    rows = old.unionByName(
+        last.select("device_name", "_last.ts", "_last.consecutive_failures", F.lit(True).alias("new")), True
+    )
     if alerts is not None:
         sent = alerts.where("consecutive_failures IS NOT NULL AND delivered")
-        none = F.lit(None)
-        changes = changes.unionByName(sent.select(
-            "device_name", none.cast("timestamp_ntz").alias("ts"), none.cast("long").alias("consecutive_failures"),
-            F.col("ts").alias("notified"),
-        ))
-    old = state.select("device_name", F.col("last_ts").alias("ts"), "consecutive_failures", F.col("last_notified").alias("notified"))
-    both = old.withColumn("new", F.lit(False)).unionByName(changes.withColumn("new", F.lit(True)))
+        rows = rows.unionByName(sent.select("device_name", F.col("ts").alias("last_notified")), True)
+    if outcomes is not None:
+        scripts = outcomes.where(F.col("kind") == A.SCRIPT_KIND)
+        rows = rows.unionByName(scripts.select("device_name", F.col("ts").alias("last_script_ts")), True)
     polled = F.when(F.col("ts").isNotNull(), F.struct("new", "ts", "consecutive_failures"))
-    return both.groupBy("device_name").agg(F.max(polled).alias("_row"), F.max("notified").alias("last_notified")).select(
-        "device_name", F.col("_row.ts").alias("last_ts"), "_row.consecutive_failures", "last_notified"
+    latest = [F.max(c).alias(c) for c in ("last_notified", "last_script_ts")]
+    return rows.groupBy("device_name").agg(F.max(polled).alias("_row"), *latest).select(
+        "device_name", F.col("_row.ts").alias("last_ts"), "_row.consecutive_failures", "last_notified", "last_script_ts"
     )

@@ -1,8 +1,9 @@
 """Streaming jobs.
 
 Each job reads landed tables as file streams with declared schemas, keeps its
-state in the checkpoint folder and appends to a sink, so a restart from the
-checkpoint neither loses nor repeats output. ``run_until_caught_up`` drives a
+state and progress below its output folder and appends to a sink, so a restart
+neither loses nor repeats output. What a micro-batch stages on its way is removed
+with it, and so are states that no restart can need. ``run_until_caught_up`` drives a
 query with an ``availableNow`` trigger and returns when it has read
 everything that is there.
 """
@@ -26,20 +27,23 @@ from playlog.schemas import (
     SNAPSHOT_COLUMNS,
     SNAPSHOT_SCHEMA,
 )
+from playlog.sources.parts import PartTable
 from playlog.sources.session_store import SessionStore
 from playlog.sources.snapshots import (
     append_batch,
     append_snapshots,
-    batch_value,
-    committed_attempts,
     conform,
     read_batch,
     read_batches,
     read_store,
 )
-from playlog.sources.storage import read_current, stage, write_version
+from playlog.sources.storage import passing_stages, stage
 from playlog.streaming import failures as FS
 from playlog.streaming import pauses as PS
+from playlog.streaming.state import DeviceState
+
+
+DEVICE_REPORT_DDL = "device_name string, total_hours double, num_sessions bigint"
 
 
 def stream_source(spark: SparkSession, path: str) -> str:
@@ -82,15 +86,19 @@ def snapshot_stream_ingest(
     state are committed under its number, so a batch that is replayed after a
     restart starts from the same state and adds nothing twice.
     """
-    segment, states = f"{out}/log", f"{out}/state"
-    append_batch(PS.first_state(log_rows), states, "-1")
-    state_schema = StructType([*PS.first_state(log_rows).schema.fields, StructField("batch", StringType())])
+    segment = f"{out}/log"
+    first = PS.first_state(log_rows)
+    state = DeviceState(spark, f"{out}/state", first.schema)
+    if not state.table.versions():
+        state.save(first, -1)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        before = read_batches(batch.sparkSession, states, state_schema, [batch_value(str(batch_id - 1))])
-        kept, after = PS.suppress_batch(stage(batch), before.drop("batch"))
-        append_snapshots(kept, segment, str(batch_id))
-        append_batch(after, states, str(batch_id))
+        with passing_stages(spark):
+            rows = stage(batch)
+            parts = state.parts_of(rows)
+            kept, after = PS.suppress_batch(rows, state.after(batch_id - 1, parts))
+            append_snapshots(kept, segment, str(batch_id))
+            state.save(after, batch_id, parts)
 
     device = I.device_rows(read_stream(spark, device_polls, DEVICE_POLL_SCHEMA, max_files), devices)
     account = I.account_rows(read_stream(spark, account_polls, ACCOUNT_POLL_SCHEMA, max_files))
@@ -116,12 +124,18 @@ def device_alert_stream(
     committed under its number.
     """
 
+    state = failure_state(spark, out)
+
     def decide(batch: DataFrame, batch_id: int) -> None:
-        rows, before = stage(batch), failure_state(batch.sparkSession, out, batch_id - 1)
-        streaks = stage(FS.continued_streaks(rows, before))
-        alerts = stage(A.device_alerts(rows, threshold, cooldown_minutes, streaks, before))
-        append_batch(alerts, f"{out}/alerts", str(batch_id))
-        append_batch(FS.next_state(before, streaks, alerts), f"{out}/state", str(batch_id))
+        with passing_stages(spark):
+            rows = stage(batch)
+            parts = state.parts_of(rows)
+            before = state.after(batch_id - 1, parts)
+            streaks = stage(FS.continued_streaks(rows, before))
+            in_time = FS.without_late_scripts(rows, before)
+            alerts = stage(A.device_alerts(in_time, threshold, cooldown_minutes, streaks, before))
+            append_batch(alerts, f"{out}/alerts", str(batch_id))
+            state.save(FS.next_state(before, streaks, alerts, in_time), batch_id, parts)
 
     run_until_caught_up(
         read_stream(spark, outcomes, POLL_OUTCOME_SCHEMA, max_files)
@@ -131,11 +145,8 @@ def device_alert_stream(
     return read_batches(spark, f"{out}/alerts", StructType([*ALERT_SCHEMA.fields, StructField("batch", StringType())])).drop("batch")
 
 
-def failure_state(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
-    """The state of every device after a micro-batch; empty before the first."""
-    return read_batches(
-        spark, f"{out}/state", StructType.fromDDL(f"{FS.STATE_DDL}, batch string"), [batch_value(str(batch_id))]
-    ).drop("batch")
+def failure_state(spark: SparkSession, out: str) -> DeviceState:
+    return DeviceState(spark, f"{out}/state", StructType.fromDDL(FS.STATE_DDL))
 
 
 def failure_streak_stream(spark: SparkSession, outcomes: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -145,42 +156,49 @@ def failure_streak_stream(spark: SparkSession, outcomes: str, out: str, max_file
     and commits the new ones under its number; the newest are the current table.
     """
 
+    state = failure_state(spark, out)
+
     def count(batch: DataFrame, batch_id: int) -> None:
-        before = failure_state(batch.sparkSession, out, batch_id - 1)
-        streaks = FS.continued_streaks(stage(batch), before)
-        append_batch(FS.next_state(before, streaks), f"{out}/state", str(batch_id))
+        with passing_stages(spark):
+            rows = stage(batch)
+            parts = state.parts_of(rows)
+            before = state.after(batch_id - 1, parts)
+            state.save(FS.next_state(before, FS.continued_streaks(rows, before)), batch_id, parts)
 
     run_until_caught_up(
         read_stream(spark, outcomes, POLL_OUTCOME_SCHEMA, max_files)
         .writeStream.foreachBatch(count)
         .option("checkpointLocation", f"{out}/checkpoint")
     )
-    done = [int(b.removeprefix(batch_value(""))) for b in committed_attempts(spark, f"{out}/state")]
-    return failure_state(spark, out, max(done, default=-1)).select("device_name", "last_ts", "consecutive_failures")
+    return state.newest().where("last_ts IS NOT NULL").select("device_name", "last_ts", "consecutive_failures")
 
 
 def latest_snapshot_stream(spark: SparkSession, log: str, out: str, max_files: int | None = None) -> DataFrame:
-    """A live board of the newest row per device, from a streaming aggregation.
+    """A live board of the newest row per device; returns the board.
 
-    The aggregation keeps one row per device in the state store; each
-    micro-batch's changed rows are appended once under its batch id, and the board is the newest row per device.
+    Every micro-batch is reduced to the newest row per device and merged into
+    the parts of the board that hold these devices.
     """
-    rest = [c for c in SNAPSHOT_COLUMNS if c != "device_name"]
-    board = (
-        read_stream(spark, log, SNAPSHOT_SCHEMA, max_files)
-        .groupBy("device_name")
-        .agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_row"))
-    )
+    state = DeviceState(spark, f"{out}/board", SNAPSHOT_SCHEMA)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, f"{out}/updates", str(batch_id))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        with passing_stages(spark):
+            newest = stage(newest_per_device(batch))
+            parts = state.parts_of(newest)
+            state.save(newest_per_device(state.after(batch_id - 1, parts).unionByName(newest)), batch_id, parts)
 
     run_until_caught_up(
-        board.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint")
+        read_stream(spark, log, SNAPSHOT_SCHEMA, max_files)
+        .writeStream.foreachBatch(update)
+        .option("checkpointLocation", f"{out}/checkpoint")
     )
-    updates = read_batches(spark, f"{out}/updates", StructType([*board.schema.fields, StructField("batch", StringType())]))
-    newest = updates.groupBy("device_name").agg(F.max("_row").alias("_row"))
-    return newest.select(*[F.col(c) if c == "device_name" else F.col(f"_row.{c}").alias(c) for c in SNAPSHOT_COLUMNS])
+    return state.newest()
+
+
+def newest_per_device(rows: DataFrame) -> DataFrame:
+    """The newest log row of every device; of several at one time the greatest by the other columns."""
+    newest = F.max(F.struct(*[c for c in SNAPSHOT_COLUMNS if c != "device_name"])).alias("_row")
+    return rows.groupBy("device_name").agg(newest).select("device_name", "_row.*").select(*SNAPSHOT_COLUMNS)
 
 
 def session_stream(
@@ -195,16 +213,19 @@ def session_stream(
     """
     segment = f"{out}/log"
     store = SessionStore(spark, f"{out}/store")
-    report = f"{out}/watch_time_by_device"
+    report = PartTable(spark, f"{out}/watch_time_by_device", StructType.fromDDL(DEVICE_REPORT_DDL))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        append_snapshots(batch, segment, f"{batch_id:012d}")
-        new_rows = read_batch(spark, segment, f"{batch_id:012d}")
-        store.refresh(conform(read_store(spark, segment)), new_rows)
-        if with_device_report:
-            write_version(R.watch_time_by_device(store.sessions()), report)
+        with passing_stages(spark):
+            append_snapshots(batch, segment, f"{batch_id:012d}")
+            new_rows = read_batch(spark, segment, f"{batch_id:012d}")
+            store.refresh(conform(read_store(spark, segment)), new_rows)
+            if with_device_report:
+                report.replace(R.watch_time_by_device(store.sessions()).withColumn("part", F.lit("all")))
+        store.clean()
+        report.clean()
 
     run_until_caught_up(
         read_stream(spark, log, SNAPSHOT_SCHEMA, max_files)
@@ -212,5 +233,5 @@ def session_stream(
         .option("checkpointLocation", f"{out}/checkpoint")
     )
     if with_device_report:
-        return read_current(spark, report, "device_name string, total_hours double, num_sessions bigint")
+        return report.read()
     return store.sessions() if store.exists() else spark.createDataFrame([], SESSION_SCHEMA)

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from playlog.operators import alerts as A
 from playlog.operators import ingest as I
@@ -9,9 +10,10 @@ from playlog.operators import reports as R
 from playlog.operators import sessions as S
 from playlog.plans import log_jobs
 from playlog.plans.tables import table
-from playlog.sources.storage import new_work_dir
+from playlog.sources.storage import list_matching, new_work_dir
 from playlog.streaming import jobs as J
 from playlog.streaming import failures, pauses
+from playlog.streaming.state import DeviceState
 from tests.conftest import T0, at, snapshots
 from tests.helpers import assert_same_rows
 
@@ -80,6 +82,33 @@ def test_streaks_and_cooldowns_go_on_in_the_next_batch(spark):
     assert sent == [[], [(3, 3), (4, 4)], [(14, 7)], [(24, 4)]]
 
 
+def test_late_script_failures_raise_no_alert(spark):
+    def results(*minutes):
+        rows = [("job.py", at(60 * m), False, "e", None, "script") for m in minutes]
+        return spark.createDataFrame(rows, "device_name string, ts timestamp_ntz, ok boolean, error string, delivered boolean, kind string")
+
+    state, kept = spark.createDataFrame([], failures.STATE_DDL), []
+    for batch in (results(5, 3), results(4, 5, 6)):
+        in_time = failures.without_late_scripts(batch, state)
+        kept.append(sorted((r.ts - T0).seconds // 60 for r in in_time.collect()))
+        state = failures.next_state(state, failures.continued_streaks(in_time, state), None, in_time)
+    assert kept == [[3, 5], [5, 6]]
+
+
+def test_state_does_not_grow_with_the_number_of_batches(spark):
+    schema = StructType([StructField("device_name", StringType()), StructField("n", LongType())])
+    state = DeviceState(spark, new_work_dir(spark, "test_state"), schema, parts=3)
+    for batch in range(8):
+        rows = spark.createDataFrame([(f"d{batch % 2}", batch)], schema)
+        parts = state.parts_of(rows)
+        others = state.after(batch - 1, parts).join(rows, "device_name", "left_anti")
+        state.save(others.unionByName(rows), batch, parts)
+    assert sorted(map(tuple, state.newest().collect())) == [("d0", 6), ("d1", 7)]
+    assert sorted(map(tuple, state.after(6).collect())) == [("d0", 6), ("d1", 5)]
+    assert len(state.table.versions()) == 2
+    assert len(list_matching(spark, state.root, "part=*/attempt=*")) <= 4
+
+
 def test_ingest_stream_equals_batch_across_restart(spark, small):
     polls, accounts = table(spark, small, "device_polls"), table(spark, small, "account_polls")
     devices, log = table(spark, small, "devices"), table(spark, small, "now_playing")
