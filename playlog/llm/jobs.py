@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from playlog.llm import (
     vector_codes,
     vector_search,
 )
+from playlog.sources.storage import list_names, read_text_file, work_root, write_text_file
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,11 +120,21 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text with personal data replaced; the key is the setting ``spark.playlog.pseudonymKey``."""
+    """Every document's text with personal data replaced, by the key of :func:`pseudonym_key`."""
     docs = read(spark, data_dir, "documents")
     return docs.select("doc_id", pseudonyms.pseudonymise(F.col("text"), pseudonym_key(spark)).alias("text"))
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that pseudonyms depend on; set your own, or anyone can undo them."""
-    return spark.conf.get("spark.playlog.pseudonymKey", "playlog")
+    """The secret that pseudonyms depend on, from the setting ``spark.playlog.pseudonymKey``.
+
+    Without the setting a random one is drawn at first use and kept in the shared
+    work folder, so that later runs give equal values the same pseudonyms.
+    """
+    key = spark.conf.get("spark.playlog.pseudonymKey", None)
+    if key:
+        return key
+    folder = f"{work_root(spark)}/playlog"
+    if "pseudonym.key" not in list_names(spark, folder):
+        write_text_file(spark, f"{folder}/pseudonym.key", secrets.token_hex(32))
+    return read_text_file(spark, f"{folder}/pseudonym.key")

@@ -15,21 +15,26 @@ by name. Runs of letters beyond 32 characters are scored 32 at a time.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.llm.pieces import Pieces, in_parts, lattice, load_pieces, remember
 
-WORD = re.compile(r"[^\W\d_]{1,32}")
+#: Signs with a numeric value that count as word characters without being letters, such as fractions.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not (c.isalpha() or c.isdecimal()))
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]{{1,32}}")
 UNDETERMINED = "und"
 #: Bound of the fit: labelled texts read per language.
 ROWS_PER_LANGUAGE = 1_000
+#: Hashes are compared with a language's share of them.
+HASHES = 1_000_003
 #: Added to every expected piece count.
 SMOOTHING = 0.1
 #: Words scored in one step.
@@ -71,16 +76,16 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, path: str | None = None, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``rows_per_language`` texts a language, chosen by hash."""
+    """Learn from ``text`` and ``lang`` of about ``rows_per_language`` different texts a language, chosen by hash."""
     pieces = load_pieces(path)
     # Byte pieces start as unlikely as the rarest piece.
     start = np.exp(np.array(pieces.scores))[:, None]
     start[pieces.byte_ids] = start.min()
     shared = labelled.sparkSession.sparkContext.broadcast((pieces, start))
-    order = Window.partitionBy("lang").orderBy("h")
-    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", F.xxhash64("text").alias("h"))
-    chosen = known.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_language)
-    rows = labelled.select("lang", "text", F.xxhash64("text").alias("h")).join(chosen.select("lang", "h"), ["lang", "h"])
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("h"))
+    texts = known.groupBy("lang").agg(F.countDistinct("h").alias("texts"))
+    share = F.least(F.lit(1.0), F.lit(rows_per_language) / F.col("texts")) * HASHES
+    rows = known.join(texts, "lang").where(F.pmod("h", F.lit(HASHES)) < share).dropDuplicates(["lang", "h"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, chance = shared.value

@@ -37,8 +37,8 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Texts by which an expression's pooled count is discounted: single words, and pairs.
 WORD_DISCOUNT, PAIR_DISCOUNT = 3, 20
 PASSAGE_WORDS = 15
-#: Bounds of the fit: labelled rows read, and expressions kept (those in most texts).
-MAX_ROWS, MAX_EXPRESSIONS = 20_000, 200_000
+#: Bound of the fit: different labelled texts read.
+MAX_ROWS = 20_000
 #: One labelled row in so many is kept from the counts, for the logistic fit.
 CALIBRATION_PART = 4
 
@@ -88,25 +88,26 @@ def expression_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
-def fit_toxicity(
-    labelled: DataFrame, max_rows: int = MAX_ROWS, max_expressions: int = MAX_EXPRESSIONS
-) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``max_rows`` rows, chosen by a hash of the text."""
+def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_ROWS) -> ToxicityModel:
+    """Learn from ``text`` and ``toxic`` (0 or 1) of about ``max_rows`` different texts, chosen by hash.
+
+    Copies with the same label count once, so none outweighs other texts.
+    """
     rows = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", F.col("toxic").cast("long"))
     rows = rows.withColumn("h", F.xxhash64("text"))
-    share = min(1.0, max_rows / max(1, rows.count()))
-    rows = stage(rows.where(F.pmod("h", F.lit(1_000_003)) < F.lit(share * 1_000_003)))
+    share = min(1.0, max_rows / max(1, rows.select("h", "toxic").distinct().count()))
+    rows = stage(rows.where(F.pmod("h", F.lit(1_000_003)) < F.lit(share * 1_000_003)).dropDuplicates(["h", "toxic"]))
     held = F.pmod(F.shiftright("h", 32), F.lit(CALIBRATION_PART)) == 0
     counts = stage(expression_counts(rows.where(~held)).withColumn("n", F.expr("toxic + ordinary")))
     is_pair = F.col("expression").contains(" ")
-    model = ToxicityModel(*_differences(counts, is_pair, max_expressions))
+    model = ToxicityModel(*_differences(counts, is_pair))
     features = _features(rows.where(held), model)
     model.weights = _logistic(features[:, :-1], features[:, -1])
     model.learnt = bool(model.differences) and len(set(features[:, -1])) == 2
     return model
 
 
-def _differences(counts: DataFrame, is_pair: Column, max_expressions: int) -> tuple[dict[str, float], float]:
+def _differences(counts: DataFrame, is_pair: Column) -> tuple[dict[str, float], float]:
     """The smoothed log-likelihood difference of every expression above its discount, and of all others."""
     words = counts.where(~is_pair)
     rest = F.least(F.lit(WORD_DISCOUNT), "n") / F.col("n")
@@ -122,7 +123,7 @@ def _differences(counts: DataFrame, is_pair: Column, max_expressions: int) -> tu
     kinds = counts.where(is_pair).count() + 1
     known = (
         counts.where((~is_pair & (F.col("n") > WORD_DISCOUNT)) | (is_pair & (F.col("n") > PAIR_DISCOUNT)))
-        .join(continued, "expression", "left").orderBy(F.desc("n"), "expression").limit(max_expressions).collect()
+        .join(continued, "expression", "left").collect()
     )
     backoff = total.toxic_rest / total.toxic, total.ordinary_rest / total.ordinary
     by_word, single = {}, {}

@@ -1,4 +1,6 @@
 import datetime as dt
+import re
+import time
 
 import numpy as np
 import pytest
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playlog.llm import html_text, licenses, pseudonyms, url_rules, vector_search
+from playlog.sources.storage import new_work_dir
 
 
 def test_main_text_leaves_out_page_furniture(spark):
@@ -177,7 +180,59 @@ def test_dates_in_all_forms(spark):
     assert "7/4/1985" not in new[-3] and "5.3.1985" not in new[-2] and new[-1] == "born 31.2.1985T10:00, 31.2.1985."
 
 
+def test_social_security_numbers_keep_their_form(spark):
+    # Made-up numbers.
+    docs = spark.createDataFrame([("a 123-45-6789, 123-45-6789 4111 1111 1111 1111",), ("000-12-3456 1234-45-6789",)], "text string")
+    first, second = (r[0] for r in docs.select(pseudonyms.pseudonymise(F.col("text"), "key")).collect())
+    found = re.fullmatch(r"a (\d{3}-\d\d-\d{4}), (\d{3}-\d\d-\d{4}) \d{4} \d{4} \d{4} \d{4}", first)
+    assert found[1] == found[2] != "123-45-6789" and "4111 1111" not in first
+    assert second == "000-12-3456 1234-45-6789"
+
+
+def test_no_text_makes_pseudonyms_slow(spark):
+    # Made-up texts that look like the start of a mail address, a number, a date or a phone number all the way through.
+    size = 2_000_000
+    texts = ["x@a" + ".b" * size, "a." * size, "a" * size, "7" * size, "1234 " * (size // 20), "12 " * (size // 20), "1.1." * (size // 4), "+4 " * (size // 3)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(8)
+    start = time.perf_counter()
+    new = docs.select(F.length(pseudonyms.pseudonymise(F.col("text"), "key")).alias("n")).collect()
+    assert time.perf_counter() - start < 60
+    assert sorted(r.n for r in new)[0] == 1 + 16 + len("@mail.invalid")
+
+
 def test_pipeline_over_odd_rows(spark, odd):
     rows = corpus_pipeline.run(spark, odd)
     assert [name for name, _ in corpus_pipeline.STAGES][0] == "toxicity"
     assert rows.count() > 0 and rows.where("NOT exact").count() == 0
+
+
+def test_each_stage_drops_its_own_documents_only(spark):
+    # Made-up documents: the marked word stands for insults.
+    words = [f"{a}{b}" for a in "bcdfghklmnprst" for b in ("alo", "eru", "ino", "osa", "uti")]
+    rng = np.random.default_rng(5)
+    text = lambda n=60: " ".join(rng.choice(words, n))
+    docs = {i: text() for i in range(400)}
+    toxic = set(range(0, 400, 4))
+    docs |= {i: f"{docs[i]} vilething vilething" for i in toxic}
+    docs |= {500: docs[1], 501: docs[2].upper(), 502: text() + " vilething vilething", 503: text() + " card 4111 1111 1111 1111."}
+    item = text(20)
+    docs[504] = f"{text(20)} {item} {text(20)}"
+    folder = new_work_dir(spark, "test_pipeline")
+    tables = {
+        "documents": (list(docs.items()), "doc_id long, text string"),
+        "labels": ([(i, int(i in toxic)) for i in range(400)], "doc_id long, toxic int"),
+        "benchmark": ([("b1", item)], "item_id string, text string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    kept, ids = spark.read.parquet(f"{folder}/documents.parquet"), []
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, kept, folder)
+        kept.write.parquet(f"{folder}/stage-{len(ids)}")
+        kept = spark.read.parquet(f"{folder}/stage-{len(ids)}")
+        ids.append({r.doc_id for r in kept.select("doc_id").collect()})
+    assert set(docs) - ids[0] == toxic | {502}
+    assert ids[0] - ids[1] == {500, 501}
+    assert ids[1] - ids[2] == {504} and ids[2] == ids[3] == ids[4]
+    replaced = spark.read.parquet(f"{folder}/stage-3").where("doc_id IN (3, 503)").orderBy("doc_id").collect()
+    assert replaced[0].text == docs[3] and replaced[1].text[:-20] == docs[503][:-20] and "4111 1111" not in replaced[1].text

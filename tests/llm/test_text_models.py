@@ -67,9 +67,9 @@ def test_language_of_held_out_documents(spark, sf001):
 
 
 def test_language_without_letters_or_labels(spark):
-    docs = spark.createDataFrame([("der die das", "de"), ("the of and", "en"), ("123 !", "en"), (None, "en")], "text string, lang string")
+    docs = spark.createDataFrame([("der die das", "de"), ("the of and", "en"), ("123 !", "en"), ("½ ² ① Ⅷ", "en"), (None, "en")], "text string, lang string")
     found = docs.select("text", language.identify(docs, F.col("text"), language.fit_languages(docs)).alias("p")).collect()
-    assert [r.p.lang for r in found] == ["de", "en", "und", "und"] and all(0 <= r.p.score <= 1 for r in found)
+    assert [r.p.lang for r in found] == ["de", "en", "und", "und", "und"] and all(0 <= r.p.score <= 1 for r in found)
     unlearnt = language.fit_languages(docs.limit(0))
     assert {r[0].lang for r in docs.select(language.identify(docs, F.col("text"), unlearnt)).collect()} == {"und"}
 
