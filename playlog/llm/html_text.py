@@ -21,7 +21,7 @@ these same rules decide alone.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -78,6 +78,9 @@ class PageParser(HTMLParser):
         self.blocks = [Block("html", -1)]
         self.runs: list[tuple[int, list[str]]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
+        # Places in ``open``: by tag, of block elements, and of those that a new block may end or must stay within.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.open_blocks, self.guides = [0], [0]
         self.hidden = self.links = 0
         self.fresh = True
         self.feed(html)
@@ -87,12 +90,15 @@ class PageParser(HTMLParser):
         if tag == "html":
             return
         if tag not in INLINE:
-            for i in range(len(self.open) - 1, 0, -1):
-                other = self.open[i][0]
+            guide = len(self.guides) - 1
+            while guide:
+                place = self.guides[guide]
+                other = self.open[place][0]
                 if other in ENDS and (ENDS[other] is None or tag in ENDS[other]):
-                    self.end(i)
+                    self.end(place)
                 elif other in SCOPES:
                     break
+                guide -= 1
             self.fresh = True
         if tag == "br":
             self.handle_data(" ")
@@ -103,6 +109,10 @@ class PageParser(HTMLParser):
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
             self.blocks.append(Block(tag, place, set(NAME_WORD.findall(names))))
             place = len(self.blocks) - 1
+            self.open_blocks.append(len(self.open))
+        if tag in ENDS or tag in SCOPES:
+            self.guides.append(len(self.open))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, place))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
@@ -113,19 +123,21 @@ class PageParser(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                self.end(i)
-                break
-            if tag in INLINE and self.open[i][0] not in INLINE:
-                break
+        places = self.places[tag]
+        # An inline element ends only within its block.
+        if places and (tag not in INLINE or places[-1] > self.open_blocks[-1]):
+            self.end(places[-1])
 
     def end(self, place: int) -> None:
         for tag, _ in self.open[place:]:
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
             self.fresh |= tag not in INLINE
+            self.places[tag].pop()
         del self.open[place:]
+        for kept in (self.open_blocks, self.guides):
+            while kept[-1] >= place:
+                kept.pop()
 
     def handle_data(self, data):
         if self.hidden:

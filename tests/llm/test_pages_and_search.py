@@ -180,6 +180,13 @@ def test_dates_in_all_forms(spark):
     assert "7/4/1985" not in new[-3] and "5.3.1985" not in new[-2] and new[-1] == "born 31.2.1985T10:00, 31.2.1985."
 
 
+@pytest.mark.parametrize("part", ["<b>x", "<b><div>", "<td><li>", "<h1><p>y", "<i></b>"])
+def test_unclosed_tags_don_t_slow_the_parser(part):
+    start = time.perf_counter()
+    html_text.PageParser("<b>" * 50_000 + "<div>" + part * 50_000)
+    assert time.perf_counter() - start < 20
+
+
 def test_social_security_numbers_keep_their_form(spark):
     # Made-up numbers.
     docs = spark.createDataFrame([("a 123-45-6789, 123-45-6789 4111 1111 1111 1111",), ("000-12-3456 1234-45-6789",)], "text string")
