@@ -15,7 +15,6 @@ by name. Runs of letters beyond 32 characters are scored 32 at a time.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,9 +26,7 @@ from pyspark.sql import functions as F
 
 from playlog.llm.pieces import Pieces, in_parts, lattice, load_pieces, remember
 
-#: Signs with a numeric value that count as word characters without being letters, such as fractions.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not (c.isalpha() or c.isdecimal()))
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]{{1,32}}")
+WORD = re.compile(r"[^\W\d_]{1,32}")
 UNDETERMINED = "und"
 #: Bound of the fit: labelled texts read per language.
 ROWS_PER_LANGUAGE = 1_000
@@ -41,6 +38,15 @@ SMOOTHING = 0.1
 TOGETHER = 5_000
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    words = WORD.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    # The pattern also takes signs with a numeric value, such as fractions, for letters.
+    return [part for w in words for part in "".join(c if c.isalpha() else " " for c in w).split()]
+
+
 def unit(word: str) -> bytes:
     """A word as it stands in a text: after a space."""
     return b" " + word.encode()
@@ -83,16 +89,17 @@ def fit_languages(labelled: DataFrame, path: str | None = None, rows_per_languag
     start[pieces.byte_ids] = start.min()
     shared = labelled.sparkSession.sparkContext.broadcast((pieces, start))
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("h"))
-    texts = known.groupBy("lang").agg(F.countDistinct("h").alias("texts"))
-    share = F.least(F.lit(1.0), F.lit(rows_per_language) / F.col("texts")) * HASHES
-    rows = known.join(texts, "lang").where(F.pmod("h", F.lit(HASHES)) < share).dropDuplicates(["lang", "h"])
+    texts = known.select("lang", "h").distinct().groupBy("lang").count().collect()
+    chosen = [F.when(F.col("lang") == r["lang"], HASHES * min(1.0, rows_per_language / r["count"])) for r in texts]
+    share = F.coalesce(*chosen, F.lit(0.0))
+    rows = known.where(F.pmod("h", F.lit(HASHES)) < share).dropDuplicates(["lang", "h"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces, chance = shared.value
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 for part in in_parts(texts):
-                    words = Counter(unit(w) for t in part for w in WORD.findall(t.lower()))
+                    words = Counter(unit(w) for t in part for w in words_of(t))
                     order = sorted(words, key=len, reverse=True)
                     total = np.zeros(len(chance))
                     for start in range(0, len(order), TOGETHER):
@@ -133,7 +140,7 @@ def identify(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
         for batch in batches:
             out = []
             for part in in_parts(batch):
-                texts = [[unit(w) for w in WORD.findall((t or "").lower())] for t in part]
+                texts = [[unit(w) for w in words_of(t or "")] for t in part]
                 if model.languages:
                     remember(found, {w for words in texts for w in words}, likelihoods, TOGETHER)
                 out.extend(best(words) for words in texts)
