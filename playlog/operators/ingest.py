@@ -128,26 +128,29 @@ def json_text(payload: Column) -> Column:
     return F.regexp_replace(payload, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
 
 
-def parsed_payload(payload: Column) -> Column:
-    """The payload as the only element of a variant array; NULL if it is no well-formed JSON.
+#: Well-formed JSON and nothing else.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The parser stops at the end of the first value, so the closing bracket
-    stands where a second value or other text would be.
+
+def read_alone(payload: Column, schema: str) -> Column:
+    """The payload as ``schema``; NULL unless it is one well-formed JSON object, in which names may repeat.
+
+    It is read as the only element of an array: the parser stops at the end of the
+    first value, so the closing bracket stands where a second value or other text would be.
     """
-    return F.try_parse_json(F.concat(F.lit("["), json_text(payload), F.lit("]")))
+    text = json_text(payload)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{schema}>", STRICT_JSON)
+    return F.when(text.startswith("{") & text.endswith("}") & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
 
 
 def payload_is_object(payload: Column) -> Column:
     """True when the text is one well-formed JSON object (surrounding whitespace allowed)."""
-    text, parsed = json_text(payload), parsed_payload(payload)
-    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.coalesce(text.startswith("{") & text.endswith("}") & parsed.isNotNull() & alone, F.lit(False))
+    return read_alone(payload, "map<string,string>").isNotNull()
 
 
 def payload_has_item(payload: Column) -> Column:
-    """True when the reply's ``item`` is a JSON object with at least one key."""
-    item = F.schema_of_variant(F.try_variant_get(parsed_payload(payload), "$[0].item", "variant"))
-    return F.coalesce(item.startswith("OBJECT<") & (item != "OBJECT<>"), F.lit(False))
+    """True when the reply's ``item``, the last if repeated, is a JSON object with at least one key."""
+    return F.coalesce(F.size(read_alone(payload, "struct<item:map<string,string>>")["item"]) > 0, F.lit(False))
 
 
 def malformed_account_payloads(raw: DataFrame) -> DataFrame:
