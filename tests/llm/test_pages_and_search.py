@@ -1,3 +1,4 @@
+import itertools
 import datetime as dt
 import re
 import time
@@ -66,6 +67,45 @@ def test_mined_rules_judge_other_urls(spark):
     assert got[40] == (None, "block") and got[41] == (None, "allow")
 
 
+def test_mined_verdicts_match_all_token_combinations(spark):
+    rng = np.random.default_rng(5)
+    hosts = ["a.net", "b.example.com", "c.org", "d.shop.io", "e.io"]
+    urls = [
+        f"http://{rng.choice(hosts)}/{rng.choice(['de', 'fr', 'en'])}/?" + "&".join(f"{k}=1" for k in ("x", "y", "z")[: rng.integers(4)])
+        for _ in range(300)
+    ]
+    # The last URLs have only some of the tokens that always occur together elsewhere.
+    urls += ["http://q.io/?y=1", "http://net/", "http://a.io/x", "https://example.com/fr/?x=1&z=1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    host, path = url_rules.host_of(pages.url), url_rules.path_of(pages.url)
+    tokens = {r[0]: frozenset(r[1]) for r in pages.select("page_id", url_rules.url_tokens(pages.url, host, path)).collect()}
+    got = {r.page_id: r for r in url_rules.judge(pages).collect()}
+    decided = [(tokens[i], r.verdict) for i, r in got.items() if r.rule]
+
+    def expected(held):
+        fitting = []
+        for size in range(1, len(held) + 1):
+            for chosen in itertools.combinations(sorted(held), size):
+                verdicts = [v for t, v in decided if t.issuperset(chosen)]
+                for v in set(verdicts):
+                    n = verdicts.count(v)
+                    if n >= 0.01 * len(decided) and n / len(verdicts) >= 0.8:
+                        fitting.append((n / len(verdicts), n, size, chosen, v))
+        return max(fitting)[-1] if fitting else "allow"
+
+    open_ids = [i for i, r in got.items() if not r.rule]
+    by_tokens = {t: expected(t) for t in {tokens[i] for i in open_ids}}
+    assert {"allow", "block"} == set(by_tokens.values())
+    assert {i: got[i].verdict for i in open_ids} == {i: by_tokens[tokens[i]] for i in open_ids}
+
+
+def test_many_shared_query_keys_mine_as_one(spark):
+    query = "&".join(f"k{i}=1" for i in range(40))
+    urls = [f"http://h{i}.net/spam/?{query}" for i in range(500)] + [f"http://h{i}.org/fr/?{query}" for i in range(500)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://new.com/spam/?k3=1"])), "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_rules.judge(pages).collect()}[1000] == "block"
+
+
 def test_licenses_in_texts(spark):
     mit = next(t for n, t in licenses.TEMPLATES if n == "MIT" and len(t) > 100)
     texts = ["x " * 5000 + "// " + mit.replace(" software", "\n// program") + " y" * 50, "Released under the MIT License.",
