@@ -141,14 +141,25 @@ def session_rebuild_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebuild_sessions(conform_schema_job(spark, data_dir), run, DAILY_AS_OF, PUBLISHED_AT)
 
 
-def incremental_session_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sessions of the log, append a batch, then refresh only what the batch touches."""
+def refreshed_store(spark: SparkSession, data_dir: str) -> SessionStore:
+    """A session store of the log that was refreshed after the older generation was appended."""
     log = log_over(spark, data_dir, "incremental_refresh_log")
     store = SessionStore(spark, new_work_dir(spark, "incremental_refresh_sessions"))
     store.rebuild(log.read())
     batch_id = batch_id_for(data_dir, "now_playing_v2")
     log.append(table(spark, data_dir, "now_playing_v2"), batch_id)
-    return store.refresh(log.read(), log.read_batch(batch_id))
+    store.refresh(log.read(), log.read_batch(batch_id))
+    return store
+
+
+def incremental_session_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sessions of the log, append a batch, then refresh only what the batch touches."""
+    return refreshed_store(spark, data_dir).sessions()
+
+
+def refreshed_session_sums_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sums that reports are made from, after the same append and refresh."""
+    return refreshed_store(spark, data_dir).sums()
 
 
 def completion_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlog.operators.ingest import latest_snapshot
 from playlog.schemas import SNAPSHOT_SCHEMA
 from playlog.sources.snapshots import (
     append_snapshots,
@@ -98,5 +99,17 @@ class SnapshotLog:
             version = write_version(newest_rows(rows, keys), root, note="\n".join(sorted(live)))
         return self.spark.read.parquet(version)
 
+    def latest(self) -> DataFrame:
+        """The newest row of every device, in the log's columns.
+
+        The table of newest rows tells on which days devices were last seen;
+        other days are not read. With all devices active that is the last day.
+        """
+        last_seen = self.newest().groupBy("device_name").agg(F.to_date(F.max("ts")).alias("day"))
+        days = [r.day for r in last_seen.select("day").distinct().dropna().collect()]
+        since = F.lit(min(days, default=None)).cast("date")
+        rows = self.read_with_day().where(F.col("day").isin(days) & (F.col("ts") >= since))
+        return latest_snapshot(conform(rows))
+
     def read_batch(self, batch_id: str) -> DataFrame:
         return read_batch(self.spark, self.store, batch_id, self.schema)

@@ -6,8 +6,9 @@ period of time. New log rows rebuild only the partial sessions of the buckets
 they touch and renumber only their media keys; of the parts that hold these, only
 those whose rows differ afterwards are written. Recent rows therefore leave the
 files of earlier periods as they are, and so do late rows for all parts but
-their own and those whose sessions they renumber. A refresh commits the
-partial sessions first and the sessions last, and may be repeated.
+their own and those whose sessions they renumber. A third table has the sums that
+reports need, in the same parts as the sessions. A refresh commits the partial
+sessions first and the sessions last, and may be repeated.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators import sessions as S
+from playlog.operators.report_sums import SUM_SCHEMA, session_sums
 from playlog.schemas import SESSION_COLUMNS, SESSION_SCHEMA, SNAPSHOT_SCHEMA
 from playlog.sources.parts import PartTable, part_schema
 from playlog.sources.storage import stage
@@ -38,6 +40,7 @@ class SessionStore:
         partials = part_schema(S.bucket_partials(self.spark.createDataFrame([], SNAPSHOT_SCHEMA)))
         self.partial_table = PartTable(self.spark, f"{self.root}/partials", partials)
         self.session_table = PartTable(self.spark, f"{self.root}/sessions", SESSION_SCHEMA)
+        self.sum_table = PartTable(self.spark, f"{self.root}/sums", SUM_SCHEMA)
 
     def exists(self) -> bool:
         return bool(self.session_table.versions())
@@ -48,6 +51,16 @@ class SessionStore:
     def sessions(self) -> DataFrame:
         return self.session_table.read()
 
+    def sums(self) -> DataFrame:
+        """What :mod:`playlog.operators.report_sums` makes its reports from."""
+        self._add_missing_sums()
+        return self.sum_table.read()
+
+    def _add_missing_sums(self) -> None:
+        """Sum up the sessions of a store that was made without sums."""
+        if self.exists() and not self.sum_table.versions():
+            self.sum_table.replace(session_sums(self.sessions().withColumn("part", self._session_part()), "part"))
+
     def _part(self, key: Column, day: Column) -> Column:
         """A row's part: the part of its media key, then its period, from the days since 1970."""
         period = F.floor(day / self.period_days)
@@ -62,14 +75,16 @@ class SessionStore:
     def rebuild(self, log_rows: DataFrame) -> DataFrame:
         """Build both tables from the whole log."""
         self.partial_table.replace(S.bucket_partials(log_rows).withColumn("part", self._bucket_part()))
-        sessions = S.sessions_from_partials(self.partials())
-        self.session_table.replace(sessions.withColumn("part", self._session_part()))
+        sessions = stage(S.sessions_from_partials(self.partials()).withColumn("part", self._session_part()))
+        self.sum_table.replace(session_sums(sessions, "part"))
+        self.session_table.replace(sessions)
         return self.sessions()
 
     def refresh(self, log_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
         """Bring both tables up to date after ``new_rows`` joined ``log_rows``."""
         if not self.exists():
             return self.rebuild(log_rows)
+        self._add_missing_sums()
         touched = stage(S.touched_buckets(new_rows).withColumn("part", self._bucket_part()))
         parts = [r.part for r in touched.select("part").distinct().collect()]
         if not parts:
@@ -99,9 +114,13 @@ class SessionStore:
         rows = others.withColumn("part", self._session_part()).drop("_mk").unionByName(
             renewed.where(F.col("part").isin(parts))
         )
+        if parts:
+            rows = stage(rows)
+            self.sum_table.replace(session_sums(rows, "part"), parts)
         self.session_table.replace(rows, parts)
 
     def clean(self) -> None:
         """Remove files of versions before the last two, as far as this object wrote them."""
         self.partial_table.clean()
         self.session_table.clean()
+        self.sum_table.clean()

@@ -16,8 +16,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from playlog.operators import alerts as A
 from playlog.operators import ingest as I
-from playlog.operators import reports as R
 from playlog.operators.alerts import DEFAULT_COOLDOWN_MINUTES, DEFAULT_THRESHOLD
+from playlog.operators.report_sums import watch_time_by_device
 from playlog.schemas import (
     ACCOUNT_POLL_SCHEMA,
     ALERT_SCHEMA,
@@ -27,7 +27,6 @@ from playlog.schemas import (
     SNAPSHOT_COLUMNS,
     SNAPSHOT_SCHEMA,
 )
-from playlog.sources.parts import PartTable
 from playlog.sources.session_store import SessionStore
 from playlog.sources.snapshots import (
     append_batch,
@@ -43,9 +42,6 @@ from playlog.streaming import pauses as PS
 from playlog.streaming.state import DeviceState
 
 
-DEVICE_REPORT_DDL = "device_name string, total_hours double, num_sessions bigint"
-
-
 def stream_source(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: the folder itself, or a glob naming exactly one file."""
     fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -210,10 +206,11 @@ def session_stream(
     session store then rebuilds the buckets and renumbers the media keys that
     the batch touches. A batch replayed after a restart is found in the
     segment and not added twice, and the refresh gives the same table again.
+    Returns the sessions or, ``with_device_report``, watch hours per device,
+    which come from the store's sums without reading sessions.
     """
     segment = f"{out}/log"
     store = SessionStore(spark, f"{out}/store")
-    report = PartTable(spark, f"{out}/watch_time_by_device", StructType.fromDDL(DEVICE_REPORT_DDL))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -222,10 +219,7 @@ def session_stream(
             append_snapshots(batch, segment, f"{batch_id:012d}")
             new_rows = read_batch(spark, segment, f"{batch_id:012d}")
             store.refresh(conform(read_store(spark, segment)), new_rows)
-            if with_device_report:
-                report.replace(R.watch_time_by_device(store.sessions()).withColumn("part", F.lit("all")))
         store.clean()
-        report.clean()
 
     run_until_caught_up(
         read_stream(spark, log, SNAPSHOT_SCHEMA, max_files)
@@ -233,5 +227,5 @@ def session_stream(
         .option("checkpointLocation", f"{out}/checkpoint")
     )
     if with_device_report:
-        return report.read()
+        return watch_time_by_device(store.sums())
     return store.sessions() if store.exists() else spark.createDataFrame([], SESSION_SCHEMA)
