@@ -9,7 +9,7 @@ way to cut a word counts by its share under a common starting distribution.
 
 Defined cases: null texts and texts without letters are ``und`` with score 0;
 without any labelled text every text is ``und``; ties go to the first language
-by name. Runs of letters beyond 32 characters are scored 32 at a time.
+by name. Runs of letters are scored whole, however long.
 """
 
 from __future__ import annotations
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from playlog.llm.pieces import Pieces, in_parts, lattice, load_pieces, remember
 
-WORD = re.compile(r"[^\W\d_]{1,32}")
+WORD = re.compile(r"[^\W\d_]+")
+#: Words of up to so many bytes are summed side by side: their probability stays within a double's range.
+SHORT_BYTES = 40
 UNDETERMINED = "und"
 #: Bound of the fit: labelled texts read per language.
 ROWS_PER_LANGUAGE = 1_000
@@ -74,6 +76,52 @@ def expected_counts(pieces: Pieces, words: list[bytes], times: np.ndarray, chanc
     return total
 
 
+def pieces_within(pieces: Pieces, word: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and id of every piece inside one long word, byte pieces included."""
+    text = np.frombuffer(word, dtype=np.uint8).astype(np.int32)
+    start, node, depth = np.arange(len(text)), np.zeros(len(text), dtype=np.int32), 0
+    found = [(start, start + 1, np.array(pieces.byte_ids)[text])]
+    while len(start):
+        inside = start + depth < len(text)
+        start, node = start[inside], node[inside]
+        child = pieces.base[node] + text[start + depth]
+        fits = pieces.check[child] == node
+        start, node, depth = start[fits], child[fits], depth + 1
+        whole = pieces.value[node] >= 0
+        found.append((start[whole], start[whole] + depth, pieces.value[node][whole]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def long_forward(start: np.ndarray, end: np.ndarray, piece: np.ndarray, size: int, chance: np.ndarray) -> Iterator[np.ndarray]:
+    """The logarithm of :func:`forward` for each position of one word, however long.
+
+    Only positions that pieces still reach are held, and they are scaled as the sum gets small.
+    """
+    order = np.argsort(start, kind="stable")
+    first = np.searchsorted(start[order], np.arange(size + 1)).tolist() + [len(order)]
+    end, piece = end[order].tolist(), piece[order].tolist()
+    reach, scale = {0: np.ones(chance.shape[1])}, np.zeros(chance.shape[1])
+    for i in range(size + 1):
+        if i % 16 == 0:
+            peak = np.max(list(reach.values()), axis=0)
+            reach, scale = {j: value / peak for j, value in reach.items()}, scale + np.log(peak)
+        here = reach.pop(i)
+        yield np.log(np.maximum(here, 1e-300)) + scale
+        for k in range(first[i], first[i + 1]):
+            reach[end[k]] = reach.get(end[k], 0.0) + here * chance[piece[k]]
+
+
+def long_expected_counts(pieces: Pieces, word: bytes, times: int, chance: np.ndarray) -> np.ndarray:
+    """:func:`expected_counts` of one long word."""
+    start, end, piece = pieces_within(pieces, word)
+    chance = chance[:, :1]
+    ahead = np.concatenate(list(long_forward(start, end, piece, len(word), chance)))
+    # Read from its end, a word has the same pieces the other way round.
+    behind = np.concatenate(list(long_forward(len(word) - end, len(word) - start, piece, len(word), chance)))[::-1]
+    used = times * np.exp(ahead[start] + np.log(chance[piece, 0]) + behind[end] - ahead[-1])
+    return np.bincount(piece, used, len(chance))
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -100,8 +148,11 @@ def fit_languages(labelled: DataFrame, path: str | None = None, rows_per_languag
             for lang, texts in batch.groupby("lang")["text"]:
                 for part in in_parts(texts):
                     words = Counter(unit(w) for t in part for w in words_of(t))
-                    order = sorted(words, key=len, reverse=True)
+                    order = sorted((w for w in words if len(w) <= SHORT_BYTES), key=len, reverse=True)
                     total = np.zeros(len(chance))
+                    for w in words:
+                        if len(w) > SHORT_BYTES:
+                            total += long_expected_counts(pieces, w, words[w], chance)
                     for start in range(0, len(order), TOGETHER):
                         some = order[start : start + TOGETHER]
                         total += expected_counts(pieces, some, np.array([words[w] for w in some]), chance)
@@ -130,10 +181,17 @@ def identify(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
             reach = forward(lattice(model.pieces, words), len(words), sizes[0], model.chances)
             return list(np.log(np.maximum(reach[np.arange(len(words)), sizes], 1e-300)))
 
+        def likelihood(word: bytes) -> np.ndarray:
+            if len(word) <= SHORT_BYTES:
+                return found[word]
+            for last in long_forward(*pieces_within(model.pieces, word), len(word), model.chances):
+                pass
+            return last
+
         def best(words: list[bytes]) -> tuple[str, float]:
             if not words or not model.languages:
                 return UNDETERMINED, 0.0
-            total = np.sum([found[w] for w in words], axis=0)
+            total = np.sum([likelihood(w) for w in words], axis=0)
             top = int(total.argmax())
             return model.languages[top], float(1 / np.exp(total - total[top]).sum())
 
@@ -142,7 +200,7 @@ def identify(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
             for part in in_parts(batch):
                 texts = [[unit(w) for w in words_of(t or "")] for t in part]
                 if model.languages:
-                    remember(found, {w for words in texts for w in words}, likelihoods, TOGETHER)
+                    remember(found, {w for words in texts for w in words if len(w) <= SHORT_BYTES}, likelihoods, TOGETHER)
                 out.extend(best(words) for words in texts)
             yield pd.DataFrame(out, columns=["lang", "score"])
 

@@ -44,6 +44,23 @@ def test_segmentation_is_as_good_as_the_library_s(vocabulary, data_root):
         assert total(ids) == pytest.approx(total(library.encode(text)), abs=0.01)
 
 
+def test_long_words_are_summed_whole(vocabulary):
+    chance = np.exp(np.array(vocabulary.scores))[:, None] * [1.0, 0.5]
+    words = [" überraschenderweise".encode(), " 日本語の文章".encode(), b" a"]
+    short = language.forward(pieces.lattice(vocabulary, sorted(words, key=len, reverse=True)), 3, max(map(len, words)), chance)
+    for row, word in enumerate(sorted(words, key=len, reverse=True)):
+        *_, last = language.long_forward(*language.pieces_within(vocabulary, word), len(word), chance)
+        assert last == pytest.approx(np.log(short[row, len(word)]))
+        counts = language.long_expected_counts(vocabulary, word, 3, chance)
+        assert counts == pytest.approx(language.expected_counts(vocabulary, [word], np.array([3]), chance))
+    # A run far beyond a double's range has a finite sum, and every byte lies in one piece.
+    word = " 日本語の文章".encode() * 2000
+    *_, last = language.long_forward(*language.pieces_within(vocabulary, word), len(word), chance)
+    assert np.isfinite(last).all()
+    lengths = np.array([len(t or b"-") for t in vocabulary.texts])
+    assert language.long_expected_counts(vocabulary, word, 1, chance) @ lengths == pytest.approx(len(word))
+
+
 def test_forward_sums_all_segmentations(vocabulary):
     chance = np.exp(np.array(vocabulary.scores))[:, None]
     known = {t: i for i, t in enumerate(vocabulary.texts) if t}
