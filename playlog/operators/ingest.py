@@ -264,16 +264,32 @@ def suppress_paused_merged(
     return prev.where(~drop).select(*cols)
 
 
+def without_old_rows(df: DataFrame, keys: list[str], groups: int = 1 << 20) -> DataFrame:
+    """The rows of ``df`` that may be the newest of their key: those, and few others.
+
+    Spark compares whole rows by sorting them, but times in a hash table that
+    holds one per key. So the times go first: keys are dealt to ``groups``, and
+    rows older than the newest of every key in their group are dropped. Each
+    task gets one time per group, however many keys there are.
+    """
+    group = F.pmod(F.xxhash64(*keys), F.lit(groups))
+    newest = df.groupBy(*keys).agg(F.max("ts").alias("_newest"))
+    since = newest.groupBy(group.alias("_group")).agg(F.min("_newest").alias("_since"))
+    recent = F.col("ts").isNull() | (F.col("ts") >= F.col("_since"))
+    return df.withColumn("_group", group).join(F.broadcast(since), "_group").where(recent).select(*df.columns)
+
+
 def latest_snapshot(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Newest row per key (default ``device_name``; NULL is a group), all columns as stored.
 
-    A partial-then-final ``max`` over ``struct(ts, ...)``: a hot key is combined
-    map-side, so no task ever holds all of its rows. Among rows sharing the
-    newest ``ts`` the one with the greatest remaining columns is returned.
+    A partial-then-final ``max`` over ``struct(ts, ...)`` of the rows that
+    :func:`without_old_rows` leaves: no task ever holds or sorts all rows of a
+    hot key. Among rows sharing the newest ``ts`` the one with the greatest
+    remaining columns is returned.
     """
     keys = keys or ["device_name"]
     rest = [c for c in SNAPSHOT_COLUMNS if c not in keys]
-    newest = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_row"))
+    newest = without_old_rows(df, keys).groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_row"))
     return newest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in SNAPSHOT_COLUMNS])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlog.operators.ingest import latest_snapshot
+from playlog.operators.ingest import latest_snapshot, without_old_rows
 from playlog.schemas import SNAPSHOT_SCHEMA
 from playlog.sources.snapshots import (
     append_snapshots,
@@ -91,7 +91,7 @@ class SnapshotLog:
         covered = set() if version is None else set(version_note(self.spark, version).splitlines())
         if version is None or live.keys() - covered:
             if version is None:
-                rows = conform(self.read())
+                rows = without_old_rows(conform(self.read()), keys)
             else:
                 since = [b for attempt, held in live.items() if attempt not in covered for b in held]
                 added = conform(read_batches(self.spark, self.store, store_schema(self.schema), since))
