@@ -179,7 +179,7 @@ def latest_snapshot_stream(spark: SparkSession, log: str, out: str, max_files: i
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with passing_stages(spark):
-            newest = stage(newest_per_device(batch))
+            newest = stage(I.latest_snapshot(batch))
             parts = state.parts_of(newest)
             state.save(newest_per_device(state.after(batch_id - 1, parts).unionByName(newest)), batch_id, parts)
 

@@ -158,3 +158,13 @@ def test_session_stream_absorbs_late_rows(spark, small):
     assert_same_rows(board.select("device_name", "ts"), I.latest_snapshot(log).select("device_name", "ts").toPandas())
     report = J.session_stream(spark, landing, f"{work}/report", max_files=1, with_device_report=True)
     assert_same_rows(report, R.watch_time_by_device(S.sessionize(log)).toPandas())
+
+
+def test_board_compares_only_rows_that_may_be_newest(spark, small, monkeypatch):
+    compared, reduce = [], J.I.without_old_rows
+    monkeypatch.setattr(J.I, "without_old_rows", lambda df, keys: compared.append(reduce(df, keys).count()) or reduce(df, keys))
+    log = f"{small}/now_playing.parquet"
+    board = J.latest_snapshot_stream(spark, log, new_work_dir(spark, "test_board"))
+    newest = spark.read.parquet(log).groupBy("device_name").agg(F.max("ts").alias("ts"))
+    assert_same_rows(board.select("device_name", "ts"), newest.toPandas())
+    assert len(compared) == 1 and compared[0] < 2 * newest.count()
