@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from playlog.sources.storage import COMMITS, list_matching, list_names, new_version_name, read_text_file, remove, write_text_file
 
@@ -61,16 +61,34 @@ class PartTable:
         version = version or new_version_name()
         if version in self.versions():
             return version
-        held = {} if parts is None else self.parts(base)
         parts = None if parts is None else set(parts)
+        return self.commit(self.write(rows) if parts is None or parts else [], parts, version, base)
+
+    def write(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to folders of their own, one per part, which no version holds before :meth:`commit`."""
         attempt = uuid.uuid4().hex[:12]
-        if parts is None or parts:
-            # Small parts share a task and a large one is split.
-            spread = self.spark.sql(f"SELECT /*+ REBALANCE(part) */ *, '{attempt}' AS attempt FROM {{rows}}", rows=rows)
-            columns = [*self.schema.fieldNames(), "part", "attempt"]
-            spread.select(*columns).write.mode("append").partitionBy("part", "attempt").parquet(self.root)
+        # Small parts share a task and a large one is split.
+        spread = self.spark.sql(f"SELECT /*+ REBALANCE(part) */ *, '{attempt}' AS attempt FROM {{rows}}", rows=rows)
+        columns = [*self.schema.fieldNames(), "part", "attempt"]
+        spread.select(*columns).write.mode("append").partitionBy("part", "attempt").parquet(self.root)
         written = list_matching(self.spark, self.root, f"part=*/attempt={attempt}")
         self.made.update(written)
+        return written
+
+    def written(self, folders: list[str]) -> DataFrame:
+        """The rows in ``folders``, with their ``part``."""
+        schema = StructType([*self.schema.fields, StructField("part", StringType())])
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.root)
+        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).select(*schema.fieldNames())
+
+    def commit(
+        self, written: list[str], parts: Iterable[str] | None = None, version: str | None = None, base: str | None = None
+    ) -> str:
+        """Commit a version in which ``parts`` hold what was ``written``; the rest is as in :meth:`replace`."""
+        version = version or new_version_name()
+        held = {} if parts is None else self.parts(base)
         folders = written + [folder for part, folder in held.items() if part not in parts]
         write_text_file(self.spark, f"{self.root}/{COMMITS}/{version}", "\n".join(sorted(folders)))
         self.made.add(f"{COMMITS}/{version}")

@@ -22,7 +22,7 @@ from playlog.operators import sessions as S
 from playlog.operators.report_sums import SUM_SCHEMA, session_sums
 from playlog.schemas import SESSION_COLUMNS, SESSION_SCHEMA, SNAPSHOT_SCHEMA
 from playlog.sources.parts import PartTable, part_schema
-from playlog.sources.storage import stage
+from playlog.sources.storage import passing_stages, stage
 
 #: Parts of the media keys, and days of a period. A stored table keeps those it was built with.
 KEY_PARTS, PERIOD_DAYS = 8, 7
@@ -75,26 +75,38 @@ class SessionStore:
     def rebuild(self, log_rows: DataFrame) -> DataFrame:
         """Build both tables from the whole log."""
         self.partial_table.replace(S.bucket_partials(log_rows).withColumn("part", self._bucket_part()))
-        sessions = stage(S.sessions_from_partials(self.partials()).withColumn("part", self._session_part()))
-        self.sum_table.replace(session_sums(sessions, "part"))
-        self.session_table.replace(sessions)
+        self._replace_sessions(S.sessions_from_partials(self.partials()).withColumn("part", self._session_part()))
         return self.sessions()
 
+    def _replace_sessions(self, rows: DataFrame, parts: list[str] | None = None) -> None:
+        """Write sessions once, add up their sums from the columns these need, and commit both, the sums first."""
+        if parts == []:
+            self.session_table.commit([], parts)
+            return
+        written = self.session_table.write(rows)
+        self.sum_table.replace(session_sums(self.session_table.written(written), "part"), parts)
+        self.session_table.commit(written, parts)
+
     def refresh(self, log_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
         """Bring both tables up to date after ``new_rows`` joined ``log_rows``."""
         if not self.exists():
             return self.rebuild(log_rows)
         self._add_missing_sums()
+        with passing_stages(self.spark):
+            self._refresh(log_rows, new_rows)
+        return self.sessions()
+
+    def _refresh(self, log_rows: DataFrame, new_rows: DataFrame) -> None:
         touched = stage(S.touched_buckets(new_rows).withColumn("part", self._bucket_part()))
         parts = [r.part for r in touched.select("part").distinct().collect()]
         if not parts:
-            return self.sessions()
+            return
         first, last = new_rows.agg(F.date_trunc("day", F.min("ts")), F.date_trunc("day", F.max("ts"))).first()
         near = log_rows.where(F.col("ts").between(F.lit(first), F.lit(last) + F.expr("INTERVAL 1 DAY")))
-        partials = S.refresh_partials(self.partial_table.read(only=parts), near, new_rows)
+        buckets = touched.select("_mk", "_b")
+        partials = S.refresh_partials(self.partial_table.read(only=parts), near, new_rows, touched=buckets)
         self.partial_table.replace(partials.withColumn("part", self._bucket_part()), parts)
         self._refresh_sessions(touched.select("_mk").distinct(), {p.split("-")[0] for p in parts})
-        return self.sessions()
 
     def _refresh_sessions(self, keys: DataFrame, key_parts: set[str]) -> None:
         """Number the sessions of ``keys`` anew, and write the parts in which that changes a row."""
@@ -114,10 +126,7 @@ class SessionStore:
         rows = others.withColumn("part", self._session_part()).drop("_mk").unionByName(
             renewed.where(F.col("part").isin(parts))
         )
-        if parts:
-            rows = stage(rows)
-            self.sum_table.replace(session_sums(rows, "part"), parts)
-        self.session_table.replace(rows, parts)
+        self._replace_sessions(rows, parts)
 
     def clean(self) -> None:
         """Remove files of versions before the last two, as far as this object wrote them."""

@@ -1,5 +1,6 @@
 """Tables in parts, and the session store that keeps to the parts a batch touches."""
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -81,3 +82,19 @@ def test_refresh_writes_only_parts_that_change(spark, data_root):
     assert_same_rows(store.sessions(), S.sessionize(log.unionByName(old)).toPandas())
     changed = {p.split("-")[0] for p, folder in store.session_table.parts().items() if before.get(p) != folder}
     assert len(changed) <= 1
+
+
+def test_written_rows_count_from_their_commit_on(spark):
+    t = PartTable(spark, new_work_dir(spark, "test_written"), SCHEMA)
+    t.replace(rows(spark, (0, "a"), (1, "b")))
+    folders = t.write(rows(spark, (1, "B"), (4, "e")))
+    assert sorted((r.k, r.v, r.part) for r in t.written(folders).collect()) == [(1, "B", "1"), (4, "e", "1")]
+    assert held(t.read()) == [(0, "a"), (1, "b")]
+    t.commit(folders, ["1"])
+    assert held(t.read()) == [(0, "a"), (1, "B"), (4, "e")]
+
+
+def test_sessions_are_stored_without_a_staged_copy(spark, odd, monkeypatch):
+    monkeypatch.setattr("playlog.sources.session_store.stage", lambda df: pytest.fail("a copy was staged"))
+    log = table(spark, odd, "now_playing")
+    assert_same_rows(SessionStore(spark, new_work_dir(spark, "test_store")).rebuild(log), S.sessionize(log).toPandas())
