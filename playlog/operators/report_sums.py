@@ -49,9 +49,11 @@ def session_sums(sessions: DataFrame, *by: str) -> DataFrame:
         row = F.struct(F.lit(kind).alias("kind"), *[value.alias(c) for c, value in zip(keys, held)])
         return F.when(counts[kind], row) if kind in counts else row
 
-    dated = sessions.withColumn("date", F.to_date("session_start"))
+    dated = sessions.withColumn("date", F.to_date("session_start")).withColumn(
+        "seconds", exact_seconds(F.col("watch_time_seconds"))
+    )
     entries = dated.select(
-        *by, exact_seconds(F.col("watch_time_seconds")).alias("seconds"),
+        *by, "seconds",
         F.explode(F.array_compact(F.array(*[entry(kind) for kind in SUM_KEYS]))).alias("entry"),
     ).select(*by, "entry.*", "seconds")
     return entries.groupBy(*by, "kind", *keys).agg(

@@ -26,6 +26,8 @@ from playlog.sources.storage import passing_stages, stage
 
 #: Parts of the media keys, and days of a period. A stored table keeps those it was built with.
 KEY_PARTS, PERIOD_DAYS = 8, 7
+#: From so many touched buckets on, their keys are looked up by hash in each partition, without sorting all partials.
+MANY_BUCKETS = 100_000
 BUCKETS_PER_DAY = 24 * 60 // S.DEFAULT_BUCKET_MINUTES
 
 
@@ -98,20 +100,23 @@ class SessionStore:
 
     def _refresh(self, log_rows: DataFrame, new_rows: DataFrame) -> None:
         touched = stage(S.touched_buckets(new_rows).withColumn("part", self._bucket_part()))
-        parts = [r.part for r in touched.select("part").distinct().collect()]
-        if not parts:
+        sizes = {r.part: r["count"] for r in touched.groupBy("part").count().collect()}
+        if not sizes:
             return
+        parts = list(sizes)
         first, last = new_rows.agg(F.date_trunc("day", F.min("ts")), F.date_trunc("day", F.max("ts"))).first()
         near = log_rows.where(F.col("ts").between(F.lit(first), F.lit(last) + F.expr("INTERVAL 1 DAY")))
         buckets = touched.select("_mk", "_b")
         partials = S.refresh_partials(self.partial_table.read(only=parts), near, new_rows, touched=buckets)
         self.partial_table.replace(partials.withColumn("part", self._bucket_part()), parts)
-        self._refresh_sessions(touched.select("_mk").distinct(), {p.split("-")[0] for p in parts})
+        many = sum(sizes.values()) >= MANY_BUCKETS
+        self._refresh_sessions(touched.select("_mk").distinct(), {p.split("-")[0] for p in parts}, many)
 
-    def _refresh_sessions(self, keys: DataFrame, key_parts: set[str]) -> None:
+    def _refresh_sessions(self, keys: DataFrame, key_parts: set[str], many: bool) -> None:
         """Number the sessions of ``keys`` anew, and write the parts in which that changes a row."""
         of_keys = lambda table: table.read(only=[p for p in table.parts() if p.split("-")[0] in key_parts])
-        partials = of_keys(self.partial_table).join(keys, "_mk", "left_semi")
+        wanted = keys.hint("shuffle_hash") if many else keys
+        partials = of_keys(self.partial_table).join(wanted, "_mk", "left_semi")
         renewed = stage(S.sessions_from_partials(partials).withColumn("part", self._session_part()))
         stored = of_keys(self.session_table).withColumn("_mk", S.media_key())
         before = stored.join(keys, "_mk", "left_semi").withColumn("part", self._session_part())

@@ -21,6 +21,13 @@ def test_sessionize_shuffles_rows_once_and_pushes_the_state_filter(spark, odd):
     assert "PushedFilters: [In(state, [Paused,Playing])]" in plan
 
 
+def test_log_rows_are_summed_up_by_hash_before_anything_is_sorted(spark, odd):
+    plan = _plan(S.bucket_partials(table(spark, odd, "now_playing")))
+    # The plan lists the last step first.
+    assert re.search(r"Window.*Sort.*HashAggregate.*Exchange", plan, re.DOTALL)
+    assert "Sort" not in plan[plan.rindex("HashAggregate"):]
+
+
 def test_report_reads_only_its_column(spark, odd):
     plan = _plan(Q.media_share(table(spark, odd, "now_playing")))
     assert "ReadSchema: struct<media_type:string>" in plan

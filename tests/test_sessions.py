@@ -180,6 +180,28 @@ def test_refresh_merges_and_renumbers(spark):
     assert_same_rows(after, S.sessionize(old.unionByName(late)).toPandas())
 
 
+def test_refresh_with_many_touched_buckets(spark, odd, monkeypatch):
+    from playlog.sources import session_store
+    from playlog.sources.storage import new_work_dir
+
+    monkeypatch.setattr(session_store, "MANY_BUCKETS", 1)
+    log = table(spark, odd, "now_playing")
+    late = F.coalesce(F.pmod(F.xxhash64("title", "ts"), F.lit(5)) == 0, F.lit(False))
+    store = session_store.SessionStore(spark, new_work_dir(spark, "test_refresh_many"))
+    store.rebuild(log.where(~late))
+    assert_same_rows(store.refresh(log, log.where(late)), S.sessionize(log).toPandas())
+
+
+def test_breaks_next_to_bins_and_before_1970(spark):
+    # Gaps of just over and exactly the threshold, within and across stretches of ten minutes.
+    times = [-601, 0, 599, 600, 1200, 1800.000001, 2400.000001, 3000.000002]
+    for start in (0, 301, -(at(0) - dt.datetime(1970, 1, 1)).total_seconds()):
+        rows = [{"ts": start + s, "device_name": "D", "title": "T", "state": "Playing", "app": "A"} for s in times]
+        for width in (7, 60):
+            found = S.session_metrics(snapshots(spark, rows), bucket_minutes=width).collect()
+            assert sorted((r.session_id, r.num_entries) for r in found) == [(1, 1), (2, 4), (3, 2), (4, 1)]
+
+
 def test_metrics_from_rollup_equal_session_metrics(spark, odd):
     log = table(spark, odd, "now_playing")
     assert_same_rows(S.metrics_from_rollup(S.session_rollup(log)), S.session_metrics(log).toPandas())
