@@ -6,6 +6,7 @@ from playlog.operators import ingest as I
 from playlog.operators import quality as Q
 from playlog.operators import sessions as S
 from playlog.plans.tables import table
+from tests.conftest import snapshots
 
 
 def _plan(df) -> str:
@@ -21,8 +22,9 @@ def test_sessionize_shuffles_rows_once_and_pushes_the_state_filter(spark, odd):
     assert "PushedFilters: [In(state, [Paused,Playing])]" in plan
 
 
-def test_log_rows_are_summed_up_by_hash_before_anything_is_sorted(spark, odd):
-    plan = _plan(S.bucket_partials(table(spark, odd, "now_playing")))
+def test_log_rows_are_summed_up_by_hash_before_anything_is_sorted(spark):
+    log = snapshots(spark, [{"ts": s, "device_name": "D", "title": "T", "state": "Playing"} for s in (0, 60)])
+    plan = _plan(S.bucket_partials(log))
     # The plan lists the last step first.
     assert re.search(r"Window.*Sort.*HashAggregate.*Exchange", plan, re.DOTALL)
     assert "Sort" not in plan[plan.rindex("HashAggregate"):]

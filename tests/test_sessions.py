@@ -180,16 +180,20 @@ def test_refresh_merges_and_renumbers(spark):
     assert_same_rows(after, S.sessionize(old.unionByName(late)).toPandas())
 
 
-def test_refresh_with_many_touched_buckets(spark, odd, monkeypatch):
+def test_refresh_with_many_touched_buckets(spark, monkeypatch):
     from playlog.sources import session_store
     from playlog.sources.storage import new_work_dir
 
     monkeypatch.setattr(session_store, "MANY_BUCKETS", 1)
-    log = table(spark, odd, "now_playing")
-    late = F.coalesce(F.pmod(F.xxhash64("title", "ts"), F.lit(5)) == 0, F.lit(False))
+    rows = [{"ts": 400 * i, "device_name": "D", "title": [None, "T", "U"][i % 3], "state": "Playing",
+             "media_type": ["Music", "Video"][i // 7 % 2], "app": ["A", None][i % 2], "position": i} for i in range(90)]
+    old, late = [snapshots(spark, [r for r in rows if (r["position"] % 5 == 0) == new]) for new in (False, True)]
     store = session_store.SessionStore(spark, new_work_dir(spark, "test_refresh_many"))
-    store.rebuild(log.where(~late))
-    assert_same_rows(store.refresh(log, log.where(late)), S.sessionize(log).toPandas())
+    store.rebuild(old)
+    log = old.unionByName(late)
+    expected = S.sessionize(log).toPandas()
+    assert len(expected) > 3
+    assert_same_rows(store.refresh(log, late), expected)
 
 
 def test_breaks_next_to_bins_and_before_1970(spark):
